@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quotelake.functions import calendar
 from quotelake.functions.expressions import minus_hours, ts_lit
 from quotelake.operators import bars as bar_ops
-from quotelake.operators import board, health, series
+from quotelake.operators import board, dims, health, quality, series, universe
 from quotelake.operators.silver import silver_records as build_silver
 from quotelake.sources.tables import load
 
@@ -253,3 +253,120 @@ def collection_hours_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows polled inside the collector's calendar."""
     staging = load(spark, data_dir, "staging_quotes")
     return calendar.in_collection_hours(staging, "time", load(spark, data_dir, "market_holidays"))
+
+
+# ---------------------------------------------------------------- dimensions and universe
+
+
+def load_watermark(spark: SparkSession, data_dir: str, state_key: str = "TS_TO_SF_BRONZE"):
+    """The load mark of one job key, fetched as a single value (None when absent or null)."""
+    row = (
+        load(spark, data_dir, "load_state")
+        .where(F.col("state_key") == state_key)
+        .agg(F.max("watermark").alias("wm"))
+        .first()
+    )
+    return row["wm"] if row else None
+
+
+def merge_dim_ticker_rows(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF) -> DataFrame:
+    """The ticker dimension grown by one current row per silver ticker that has none."""
+    return dims.merge_dim_ticker(load(spark, data_dir, "ticker_dim"), silver_records(spark, data_dir, as_of), as_of)
+
+
+def scd2_dim_ticker_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticker dimension after applying listing changes as type-2 history."""
+    return dims.scd2_dim_ticker(load(spark, data_dir, "ticker_dim"), load(spark, data_dir, "ticker_changes"))
+
+
+def restrict_to_universe(spark: SparkSession, data_dir: str, priority=None, cap: int = 30) -> DataFrame:
+    """Staging ticks of the collector's watchlist universe."""
+    return universe.restrict_to_universe(
+        load(spark, data_dir, "staging_quotes"), load(spark, data_dir, "watchlist_lines"), priority, cap
+    )
+
+
+def tickers_by_trend(spark: SparkSession, data_dir: str, as_of=STAGING_AS_OF, trend: str = "up") -> DataFrame:
+    """Active tickers whose latest tick-board move has the chosen sign."""
+    staging = load(spark, data_dir, "staging_quotes")
+    tickers = health.active_tickers(staging, as_of, 7, None)
+    board_rows = board.realtime_quotes(board.tick_quotes(staging, as_of), 500)
+    return universe.tickers_by_trend(tickers, board_rows, trend)
+
+
+def focus_tickers(spark: SparkSession, data_dir: str, as_of=STAGING_AS_OF, first_line: int = 2, last_line: int = 11) -> DataFrame:
+    """Active tickers restricted to a focus list (watchlist lines first_line..last_line)."""
+    staging = load(spark, data_dir, "staging_quotes")
+    tickers = health.active_tickers(staging, as_of, 7, None)
+    lines = load(spark, data_dir, "watchlist_lines")
+    focus = lines.where(F.col("position").between(first_line, last_line)).select(
+        universe.clean_symbol(F.col("line")).alias("entry")
+    )
+    return universe.focus_tickers(tickers, focus)
+
+
+# ---------------------------------------------------------------- quality reports
+
+
+def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-rule violations and pass rates over bronze."""
+    return quality.quality_gates(load(spark, data_dir, "bronze_quotes"))
+
+
+def completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily null rates and watchlist symbols without ticks, over bronze."""
+    return quality.completeness(load(spark, data_dir, "bronze_quotes"), load(spark, data_dir, "watchlist_lines"))
+
+
+def duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of bronze rows repeating an earlier key, per day and overall."""
+    return quality.duplicate_rate(load(spark, data_dir, "bronze_quotes"))
+
+
+def throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows landed per ingest minute in staging and bronze."""
+    return quality.throughput(
+        {"staging": load(spark, data_dir, "staging_quotes"), "bronze": load(spark, data_dir, "bronze_quotes")}
+    )
+
+
+def late_arrival_rate(spark: SparkSession, data_dir: str, grace_minutes: float = 1) -> DataFrame:
+    """Share of bronze ticks ingested after their minute plus a grace period, per day."""
+    return quality.late_arrival_rate(load(spark, data_dir, "bronze_quotes"), grace_minutes)
+
+
+def freshness_slo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily exact 95th-percentile ingest lag of staging in trading hours against the target."""
+    lags = quality.trading_lags(load(spark, data_dir, "staging_quotes"), load(spark, data_dir, "market_holidays"))
+    return quality.freshness_slo(lags)
+
+
+def freshness_slo_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily approximate 95th-percentile ingest lag, for data too large for the exact percentile."""
+    lags = quality.trading_lags(load(spark, data_dir, "staging_quotes"), load(spark, data_dir, "market_holidays"))
+    return quality.freshness_slo(lags, approximate=True)
+
+
+def orphan_facts(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF) -> DataFrame:
+    """Share of minute bars without a current ticker row or a date dimension row."""
+    return quality.orphan_facts(ohlcv_bars(spark, data_dir, as_of), load(spark, data_dir, "ticker_dim"))
+
+
+def reconcile_layers(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF) -> DataFrame:
+    """Staging and silver keys up to the load mark that disagree."""
+    watermark = load_watermark(spark, data_dir)
+    return quality.reconcile_layers(
+        load(spark, data_dir, "staging_quotes"), silver_records(spark, data_dir, as_of), watermark
+    )
+
+
+def layer_counts(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF) -> DataFrame:
+    """Row counts of bronze, silver, the ticker dimension and the minute fact."""
+    return quality.layer_counts(
+        {
+            "bronze": load(spark, data_dir, "bronze_quotes"),
+            "silver": silver_records(spark, data_dir, as_of),
+            "dim_ticker": merge_dim_ticker_rows(spark, data_dir, as_of),
+            "fact": ohlcv_bars(spark, data_dir, as_of),
+        }
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from decimal import Decimal
 
@@ -18,11 +19,21 @@ def normalise(df: pd.DataFrame) -> pd.DataFrame:
             s = s.astype("datetime64[us]")
             s = s.map(lambda v: None if pd.isna(v) else v.isoformat())
         elif s.dtype == object:
-            s = s.map(lambda v: float(v) if isinstance(v, Decimal) else v)
+            s = s.map(_plain)
         out[c] = s.astype(object).where(s.notna(), None)
     return out
 
 
+def _plain(v):
+    if isinstance(v, Decimal):
+        return float(v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat() if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None).isoformat()
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day).isoformat()
+    return v
+
+
 def _same(a, b, rel=1e-9, abs_=1e-6) -> bool:
     if a is None or b is None:
         return a is None and b is None
