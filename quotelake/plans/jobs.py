@@ -18,9 +18,16 @@ from pyspark.sql import functions as F
 from quotelake.functions import calendar
 from quotelake.functions.expressions import minus_hours, ts_lit
 from quotelake.operators import bars as bar_ops
-from quotelake.operators import board, dims, health, quality, series, universe
+from quotelake.operators import board, change, dims, health, quality, series, universe
 from quotelake.operators.silver import silver_records as build_silver
-from quotelake.sources.tables import load
+from quotelake.plans import warehouse
+from quotelake.schemas import BAR_COLUMNS, SILVER_COLUMNS, STAGING_COLUMNS
+from quotelake.session import scratch_root
+from quotelake.sources import envelopes, provider, sinks
+from quotelake.sources.tables import load, stream_table, table_path
+from quotelake.streaming import bars as stream_bars
+from quotelake.streaming import ingest, state
+from quotelake.streaming import warehouse as stream_wh
 
 WAREHOUSE_AS_OF = "2026-05-07 08:00:00"
 STAGING_AS_OF = "2026-05-11 08:00:00"
@@ -370,3 +377,192 @@ def layer_counts(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF) -> D
             "fact": ohlcv_bars(spark, data_dir, as_of),
         }
     )
+
+
+# ---------------------------------------------------------------- ingest and publishing
+
+
+def publish_provider_quotes(spark: SparkSession, data_dir: str, as_of=PROCESSING_AS_OF, sink_dir: str | None = None) -> DataFrame:
+    """Provider rows to wire quotes, published as keyed JSON envelopes to a file copy of the topic.
+
+    Returns the wire quotes as written.  On a cluster with the Kafka connector, the envelopes
+    from `encode_quotes` can go to `write.format("kafka")` instead of the file sink.
+    """
+    root = sink_dir or scratch_root(spark, "publish")
+    raw = load(spark, data_dir, "provider_quotes")
+    wire = change.derive_quote(change.infer_change(provider.normalize_provider(raw, as_of)))
+    wire.write.mode("overwrite").parquet(f"{root}/wire")
+    written = spark.read.parquet(f"{root}/wire")
+    envelopes.encode_quotes(written.drop("key")).write.mode("overwrite").parquet(f"{root}/topic")
+    return written.select(*change.WIRE_OUTPUT)
+
+
+def stream_infer_change(spark: SparkSession, data_dir: str, as_of=PROCESSING_AS_OF, root: str | None = None) -> DataFrame:
+    """Provider rows read as a stream, with each ticker's last price kept as checkpointed state."""
+    root = root or scratch_root(spark, "infer-change")
+    raw = stream_table(spark, data_dir, "provider_quotes")
+    query = (
+        state.stream_infer_change(raw, as_of)
+        .writeStream.format("parquet")
+        .option("path", f"{root}/out")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/out")
+
+
+def stream_ingest_quotes(spark: SparkSession, data_dir: str, as_of=PROCESSING_AS_OF, root: str | None = None) -> DataFrame:
+    """Envelopes read as a stream into staging (and rejects into quarantine); returns staging."""
+    root = root or scratch_root(spark, "ingest")
+    source = stream_table(spark, data_dir, "quote_envelopes")
+    query = ingest.stream_ingest(
+        source, f"{root}/staging", f"{root}/quarantine", f"{root}/log", f"{root}/checkpoint", as_of, available_now=True
+    )
+    query.awaitTermination()
+    return ingest.read_staging(spark, f"{root}/staging")
+
+
+def ingest_rejects(spark: SparkSession, data_dir: str, as_of=PROCESSING_AS_OF, root: str | None = None) -> DataFrame:
+    """Envelopes staging ingest rejects, with the first rule each fails, kept in a quarantine table."""
+    root = root or scratch_root(spark, "quarantine")
+    classified = envelopes.classify(load(spark, data_dir, "quote_envelopes"), as_of)
+    envelopes.to_rejects(classified).write.mode("overwrite").parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
+
+
+def land_envelopes_bronze(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every envelope appended to bronze with lineage and raw payload, nothing validated."""
+    root = root or scratch_root(spark, "bronze-landing")
+    envelopes.to_bronze(load(spark, data_dir, "quote_envelopes")).write.mode("append").parquet(f"{root}/bronze")
+    return spark.read.parquet(f"{root}/bronze")
+
+
+def write_clustered_ticks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Staging rewritten by market-local date, ordered by ticker and time inside each date."""
+    root = root or scratch_root(spark, "clustered")
+    sinks.write_clustered(load(spark, data_dir, "staging_quotes"), f"{root}/staging_by_date", "time", "ticker")
+    return spark.read.parquet(f"{root}/staging_by_date").select(*STAGING_COLUMNS, "trade_date")
+
+
+def export_ticks_csv(spark: SparkSession, data_dir: str, limit: int = 100, root: str | None = None) -> DataFrame:
+    """Each ticker's recent ticks exported as CSV with a header; returns the files read back as text."""
+    root = root or scratch_root(spark, "export")
+    ticks = series.recent_ticks(load(spark, data_dir, "staging_quotes"), limit)
+    return sinks.export_ticks_csv(ticks, f"{root}/ticks_csv")
+
+
+# ---------------------------------------------------------------- warehouse loads
+
+
+def _bronze_warehouse(spark, data_dir, as_of, build=True, with_state=True) -> warehouse.Warehouse:
+    return warehouse.create_warehouse(
+        spark,
+        table_path(data_dir, "bronze_quotes"),
+        load(spark, data_dir, "ticker_dim"),
+        load(spark, data_dir, "load_state") if with_state else None,
+        as_of,
+        build=build,
+    )
+
+
+def extract_increment(spark: SparkSession, data_dir: str, as_of=SYNC_AS_OF, limit: int = 5000, cursor: str = "time") -> DataFrame:
+    """The next bounded staging increment after the load watermark, ties at the cut-off included."""
+    mark = warehouse.load_mark(load(spark, data_dir, "load_state"), as_of)
+    return warehouse.extract_increment(load(spark, data_dir, "staging_quotes"), mark, as_of, limit, cursor)
+
+
+SYNC_RESULT_SCHEMA = (
+    "extracted bigint, bronze_appended bigint, silver_rows bigint, new_tickers bigint, bars_written bigint, "
+    "watermark timestamp"
+)
+
+
+def sync_increment(spark: SparkSession, data_dir: str, as_of=SYNC_AS_OF, limit: int = 5000, cursor: str = "ingest_time") -> DataFrame:
+    """One incremental load of staging into a warehouse built from bronze; one row of counts."""
+    wh = _bronze_warehouse(spark, data_dir, as_of)
+    result = warehouse.sync_increment(wh, load(spark, data_dir, "staging_quotes"), as_of, limit, cursor)
+    return spark.createDataFrame([result], SYNC_RESULT_SCHEMA)
+
+
+def catch_up_sync(spark: SparkSession, data_dir: str, as_of=SYNC_AS_OF, limit: int = 5000, cursor: str = "ingest_time") -> DataFrame:
+    """Incremental loads repeated until staging is exhausted; one row per round."""
+    wh = _bronze_warehouse(spark, data_dir, as_of)
+    rounds = warehouse.catch_up(wh, load(spark, data_dir, "staging_quotes"), as_of, limit, cursor)
+    return spark.createDataFrame(rounds, "round int, extracted bigint, watermark timestamp")
+
+
+CUT = "2026-05-01 00:00:00"
+
+
+def _split_bronze(spark, data_dir, cut):
+    bronze = load(spark, data_dir, "bronze_quotes")
+    earlier = F.col("ingest_time") < ts_lit(cut)
+    return bronze.where(earlier), bronze.where(~F.coalesce(earlier, F.lit(False)))
+
+
+def merge_silver(spark: SparkSession, data_dir: str, cut=CUT, as_of=WAREHOUSE_AS_OF) -> DataFrame:
+    """Silver built from bronze ingested before `cut`, then upserted with the later rows."""
+    target_rows, update_rows = _split_bronze(spark, data_dir, cut)
+    wh = warehouse.Warehouse(spark, scratch_root(spark, "merge-silver"))
+    warehouse.write_silver_full(build_silver(target_rows, cut), wh.silver_path)
+    warehouse.merge_silver(wh, build_silver(update_rows, as_of), as_of, incoming_wins=True)
+    return wh.silver().select(*SILVER_COLUMNS)
+
+
+def merge_fact(spark: SparkSession, data_dir: str, cut=CUT, as_of=WAREHOUSE_AS_OF) -> DataFrame:
+    """Bars built from bronze ingested before `cut`, then every minute touched by later rows
+    recomputed from all of silver and upserted."""
+    target_rows, update_rows = _split_bronze(spark, data_dir, cut)
+    wh = warehouse.Warehouse(spark, scratch_root(spark, "merge-fact"))
+    wh.write_dim(load(spark, data_dir, "ticker_dim"))
+    warehouse.write_silver_full(build_silver(target_rows, cut), wh.silver_path)
+    warehouse.fact_rows(bar_ops.ohlcv_bars(wh.silver()), wh.dim(), cut).write.mode("overwrite").partitionBy(
+        "date_sk"
+    ).parquet(wh.fact_path)
+    warehouse.apply_bronze_rows(wh, update_rows, as_of, incoming_wins=True)
+    return wh.fact().select(*BAR_COLUMNS)
+
+
+def merge_dim_ticker(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF) -> DataFrame:
+    """The ticker dimension grown by the silver tickers it lacks, written as a new version."""
+    wh = warehouse.Warehouse(spark, scratch_root(spark, "dim-ticker"))
+    wh.write_dim(merge_dim_ticker_rows(spark, data_dir, as_of))
+    return wh.dim()
+
+
+def scd2_dim_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticker dimension with listing changes applied as type-2 history, written as a new version."""
+    wh = warehouse.Warehouse(spark, scratch_root(spark, "dim-scd2"))
+    wh.write_dim(scd2_dim_ticker_rows(spark, data_dir))
+    return wh.dim()
+
+
+def backfill_range(spark: SparkSession, data_dir: str, start: str = "2026-04-27", end: str = "2026-04-29", as_of=WAREHOUSE_AS_OF) -> DataFrame:
+    """Silver and bars rebuilt from bronze for market-local dates start..end only."""
+    wh = _bronze_warehouse(spark, data_dir, as_of, with_state=False)
+    return warehouse.backfill(wh, load(spark, data_dir, "bronze_quotes"), start, end, as_of)
+
+
+def stream_warehouse(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF, root: str | None = None) -> DataFrame:
+    """Bronze read as a stream and fed through the silver, dimension and fact merges; returns the fact."""
+    wh = warehouse.create_warehouse(
+        spark, None, load(spark, data_dir, "ticker_dim"), None, as_of, root=root, build=False
+    )
+    source = stream_table(spark, data_dir, "bronze_quotes")
+    query = stream_wh.stream_warehouse(source, wh, f"{wh.root}/_checkpoint", as_of, available_now=True)
+    query.awaitTermination()
+    return wh.fact().select(*BAR_COLUMNS)
+
+
+def stream_ohlcv_bars(spark: SparkSession, data_dir: str, delay: str = "10 minutes", root: str | None = None) -> DataFrame:
+    """Staging ticks read as a stream into tumbling one-minute bars bounded by an event-time delay."""
+    root = root or scratch_root(spark, "stream-bars")
+    ticks = stream_table(spark, data_dir, "staging_quotes")
+    query = stream_bars.write_bars(
+        stream_bars.stream_ohlcv_bars(ticks, delay), f"{root}/bars", f"{root}/checkpoint", available_now=True
+    )
+    query.awaitTermination()
+    return stream_bars.read_bars(spark, f"{root}/bars")

@@ -27,3 +27,16 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table.  Column pruning and filters pushed down by later operators reach the scan."""
     configure(spark)
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+    """Read one table's files as a stream: new files appearing in the folder become new
+    micro-batches, at most `files_per_trigger` at a time.  The schema is fixed from the table."""
+    configure(spark)
+    schema = spark.read.parquet(table_path(data_dir, name)).schema
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}*.parquet")
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .parquet(data_dir.rstrip("/"))
+    )
