@@ -60,22 +60,39 @@ WIRE_OUTPUT = [
 ]
 
 
+EXACT = "decimal(38,12)"
+
+
+def half_up(value: Column, places: int = 2) -> Column:
+    """Round an exact decimal half-up and hand it back as a double."""
+    return F.round(value, places).cast("double")
+
+
 def derive_quote(changed: DataFrame) -> DataFrame:
     """Wire quotes: prices and changes rounded half-up to 2 places, high and low as a +-2% band,
-    open as the change base (the price when the base is 0), close as the unrounded price."""
+    open as the change base (the price when the base is 0), close as the unrounded price.
+
+    Rounding runs on exact decimals (a provider's 40.75 x 1.02 is 41.565, which rounds to
+    41.57), not on the nearest binary double, which may fall just below the tie.
+    """
     p = F.col("price")
+    price = p.cast(EXACT)
+    given = F.col("given_change").cast(EXACT)
+    base = F.when(F.col("given_change").isNotNull(), price - given).otherwise(F.col("base").cast(EXACT))
+    change = price - base
+    pct = F.when(base == 0, F.lit(0).cast(EXACT)).otherwise(F.try_divide(change * 100, base))
     key = F.when(F.col("ticker").isNull() | (F.col("ticker") == ""), F.lit("NA")).otherwise(F.col("ticker"))
-    open_price = F.when(F.col("base") == 0, p).otherwise(F.col("base"))
+    open_price = F.when(base == 0, price).otherwise(base)
     return changed.select(
         key.alias("key"),
         "ticker",
-        F.round(p, 2).alias("price"),
+        half_up(price).alias("price"),
         "volume",
-        F.round(F.col("change"), 2).alias("change"),
-        F.round(F.col("percent_change"), 2).alias("percent_change"),
-        F.round(p * HIGH_FACTOR, 2).alias("high"),
-        F.round(p * LOW_FACTOR, 2).alias("low"),
-        F.round(open_price, 2).alias("open_price"),
+        half_up(change).alias("change"),
+        half_up(pct).alias("percent_change"),
+        half_up(price * F.lit(HIGH_FACTOR).cast("decimal(4,2)")).alias("high"),
+        half_up(price * F.lit(LOW_FACTOR).cast("decimal(4,2)")).alias("low"),
+        half_up(open_price).alias("open_price"),
         p.alias("close_price"),
         "quote_time",
         F.col("fetched_at").alias("ingest_time"),
