@@ -33,10 +33,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigge
     """Read one table's files as a stream: new files appearing in the folder become new
     micro-batches, at most `files_per_trigger` at a time.  The schema is fixed from the table."""
     configure(spark)
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir.rstrip("/")).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
+        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(data_dir.rstrip("/"))
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -38,6 +39,12 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def scratch(spark) -> str:
+    """A fresh folder name under the session's checkpoint folder (created on first write)."""
+    return f"{spark.conf.get('spark.checkpoint.dir')}/test-{uuid.uuid4().hex[:10]}"
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return str(data_root() / "sf0.01")
