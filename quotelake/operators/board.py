@@ -10,11 +10,12 @@ low, open_price, close_price, ingest_time, price_trend - built in one of three m
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.expressions import PRICE_SCALE, minus_hours, trend, ts_lit
-from quotelake.operators.bars import intrabar_change
+from quotelake.operators.bars import enrich_bars, intrabar_change, ohlcv_bars
+from quotelake.operators.silver import dedup_ticks, to_silver, valid_bronze
 from quotelake.operators.windows import keep_first
 
 QUOTE_COLUMNS = [
@@ -58,6 +59,35 @@ def latest_bar_per_ticker(bars: DataFrame, as_of=None, hours: float | None = Non
     return keep_first(bars, ["ticker"], [F.col("bucket_minute").desc()])
 
 
+def rows_of_last_minutes(valid: DataFrame, minutes: int) -> DataFrame:
+    """Valid bronze rows in each ticker's last `minutes` distinct minutes that hold any row.
+
+    `dense_rank() <= n` plans as a WindowGroupLimit that already trims rows on the map side, so
+    only the newest minutes of each ticker cross the shuffle - never a ticker's history.
+    """
+    minute = F.date_trunc("minute", F.col("event_time"))
+    w = Window.partitionBy("ticker").orderBy(F.col("_minute").desc())
+    ranked = valid.withColumn("_minute", minute).withColumn("_minute_rank", F.dense_rank().over(w))
+    return ranked.where(F.col("_minute_rank") <= minutes).drop("_minute", "_minute_rank")
+
+
+def recent_bars(bronze: DataFrame, as_of, minutes: int) -> DataFrame:
+    """Each ticker's last `minutes` bars, built only from the bronze rows of those minutes.
+
+    A bar's rows all share its minute and every silver key lies inside one minute, so
+    validating, deduplicating and aggregating just these rows gives exactly the bars a full
+    build would give for those minutes.
+    """
+    rows = rows_of_last_minutes(valid_bronze(bronze), minutes)
+    return ohlcv_bars(to_silver(dedup_ticks(rows, as_of), as_of))
+
+
+def latest_enriched_bars(bronze: DataFrame, as_of) -> DataFrame:
+    """Each ticker's newest enriched bar over all history.  Only its previous bar is needed for
+    the previous close, so two bars per ticker are built instead of the whole history."""
+    return latest_bar_per_ticker(enrich_bars(recent_bars(bronze, as_of, 2)))
+
+
 def quotes_from_enriched(latest: DataFrame) -> DataFrame:
     return latest.select(
         "ticker",
@@ -111,6 +141,20 @@ def enriched_quotes(enriched: DataFrame, as_of, hours: float = 2) -> DataFrame:
     return quotes_from_enriched(latest_bar_per_ticker(enriched, as_of, hours))
 
 
+def enriched_quotes_from_bronze(bronze: DataFrame, as_of, hours: float = 2) -> DataFrame:
+    """The enriched board straight from bronze.  The lookback has no upper bound, so a ticker's
+    latest bar in it is its latest bar overall when that is recent enough."""
+    since = minus_hours(ts_lit(as_of), hours)
+    latest = latest_enriched_bars(bronze, as_of).where(F.col("bucket_minute") >= since)
+    return quotes_from_enriched(latest)
+
+
+def intrabar_quotes_from_bronze(bronze: DataFrame, as_of, hours: float = 2) -> DataFrame:
+    """The intrabar board straight from bronze: only each ticker's newest bar is built."""
+    since = minus_hours(ts_lit(as_of), hours)
+    return quotes_from_intrabar(recent_bars(bronze, as_of, 1).where(F.col("bucket_minute") >= since))
+
+
 def tick_quotes(staging: DataFrame, as_of) -> DataFrame:
     recent = staging.where(F.col("time") >= minus_hours(ts_lit(as_of), TICK_LOOKBACK_HOURS))
     return quotes_from_ticks(latest_tick_per_ticker(recent))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.calendar import local_date
 from quotelake.operators.windows import lag_across_chunks
 from quotelake.sources.envelopes import STAGING_DEFAULT_SOURCE
 
@@ -31,10 +30,10 @@ def infer_change(ticks: DataFrame) -> DataFrame:
     """Add base, change and percent_change to normalised provider rows.
 
     Without a given change the base is the ticker's previous price by fetch time (its own price
-    on its first row).  The lag runs per (ticker, market date) and bridges dates through a small
-    per-day summary, so one busy ticker does not become one task.
+    on its first row).  The lag runs per (ticker, hour) and bridges hours through a small
+    per-hour summary, so one busy ticker does not become one task.
     """
-    dated = ticks.withColumn("_day", local_date(F.col("fetched_at")))
+    dated = ticks.withColumn("_day", F.date_trunc("hour", F.col("fetched_at")))
     with_prev = lag_across_chunks(dated, "ticker", "_day", fetch_order(), "price", "_prev_price")
     prev = F.coalesce(F.col("_prev_price"), F.col("price"))
     base, change, pct = change_from_base(F.col("price"), F.col("given_change"), prev)

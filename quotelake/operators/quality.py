@@ -10,6 +10,7 @@ from quotelake.functions.calendar import local_date, market_status
 from quotelake.functions.expressions import MICROS_PER_MINUTE, seconds_between
 from quotelake.functions.validation import valid_ticker
 from quotelake.operators.dims import seed_dim_date
+from quotelake.operators.quantiles import exact_percentile
 from quotelake.operators.universe import clean_symbol, watchlist_symbols
 from quotelake.operators.windows import keep_first
 
@@ -159,15 +160,15 @@ def trading_lags(staging: DataFrame, holidays: DataFrame) -> DataFrame:
 def freshness_slo(lags: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Daily 95th-percentile lag against the target.
 
-    Exact mode interpolates linearly between the closest ranks (Spark's `percentile`, which keeps
-    a count per distinct lag of a date); approximate mode uses a mergeable quantile sketch whose
-    rank error is at most rows / accuracy, for dates too large to hold exactly.
+    Exact mode interpolates linearly between the closest ranks, via a histogram of one-second
+    buckets so no date is ever held in one task (see `quantiles.exact_percentile`); approximate
+    mode uses a mergeable quantile sketch whose rank error is at most rows / accuracy.
     """
     if approximate:
         p95 = F.percentile_approx(F.col("lag"), FRESHNESS_PERCENTILE, accuracy)
+        daily = lags.groupBy("trade_date").agg(F.count(F.lit(1)).alias("rows"), p95.cast("double").alias("p95"))
     else:
-        p95 = F.percentile(F.col("lag"), FRESHNESS_PERCENTILE)
-    daily = lags.groupBy("trade_date").agg(F.count(F.lit(1)).alias("rows"), p95.cast("double").alias("p95"))
+        daily = exact_percentile(lags, "trade_date", "lag", FRESHNESS_PERCENTILE, width=1.0, out="p95")
     return daily.select(
         "trade_date",
         F.col("rows").cast("bigint"),

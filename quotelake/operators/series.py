@@ -69,14 +69,49 @@ def tick_series(staging: DataFrame, as_of, days: float = 7, ticker: str | None =
     return series.orderBy("symbol", "datetime") if ordered else series
 
 
-def moving_averages(series: DataFrame, windows: tuple[int, ...] = (5, 20)) -> DataFrame:
+def moving_averages(series: DataFrame, windows: tuple[int, ...] = (5, 20), chunk: str = "hour") -> DataFrame:
     """Mean close of each row and up to n-1 rows before it, per symbol; windows count rows, not
-    minutes, and start afresh at the start of the series."""
-    w = Window.partitionBy("symbol").orderBy("datetime")
-    out = series.select("symbol", "datetime", "close")
+    minutes, and start afresh at the start of the series.
+
+    A per-symbol window would put a busy symbol's whole range in one task.  Instead rows are
+    windowed per (symbol, `chunk` of time), and each chunk receives a carry: the last
+    max(n)-1 closes before it, taken from a small per-chunk summary of tails.  Every non-empty
+    chunk holds at least one close, so the carry of a chunk lies within the tails of its
+    max(n)-1 predecessors; the summary has one row per symbol and chunk, not per tick.
+    """
+    longest = max(windows)
+    keep = longest - 1
+    rows = series.select("symbol", "datetime", "close").withColumn("_chunk", F.date_trunc(chunk, F.col("datetime")))
+    w = Window.partitionBy("symbol", "_chunk").orderBy("datetime", "close")
+    rows = rows.withColumn("_i", F.row_number().over(w))
     for n in windows:
-        out = out.withColumn(f"ma{n}", F.avg("close").over(w.rowsBetween(-(n - 1), 0)))
-    return out
+        frame = w.rowsBetween(-(n - 1), 0)
+        rows = rows.withColumn(f"_sum{n}", F.sum("close").over(frame)).withColumn(f"_cnt{n}", F.count("close").over(frame))
+    if keep == 0:
+        return rows.select("symbol", "datetime", "close", *[(F.col(f"_sum{n}") / F.col(f"_cnt{n}")).alias(f"ma{n}") for n in windows])
+
+    newest_first = [F.col("datetime").desc(), F.col("close").desc()]
+    tails = keep_top(rows.select("symbol", "_chunk", "datetime", "close"), ["symbol", "_chunk"], newest_first, keep, "_t")
+    tail_lists = tails.groupBy("symbol", "_chunk").agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("_t")).alias("pos"), F.col("close").alias("close")))).alias("_tail")
+    )
+    before = Window.partitionBy("symbol").orderBy("_chunk").rowsBetween(-keep, -1)
+    gathered = F.flatten(F.collect_list(F.transform(F.col("_tail"), lambda x: x["close"])).over(before))
+    carries = tail_lists.select(
+        F.col("symbol").alias("_s"), F.col("_chunk").alias("_c"), gathered.alias("_gathered")
+    ).select(
+        "_s", "_c",
+        F.slice("_gathered", F.greatest(F.size("_gathered") - F.lit(keep) + 1, F.lit(1)), keep).alias("_carry"),
+    )
+    joined = rows.join(carries, (rows["symbol"] == carries["_s"]) & (rows["_chunk"] == carries["_c"]), "left")
+    carry = F.coalesce(F.col("_carry"), F.array().cast("array<double>"))
+    outputs = []
+    for n in windows:
+        wanted = F.least(F.greatest(F.lit(n) - F.col("_i"), F.lit(0)), F.size(carry))
+        part = F.slice(carry, F.size(carry) - wanted + 1, wanted)
+        carried = F.when(wanted > 0, F.aggregate(part, F.lit(0.0), lambda acc, x: acc + x)).otherwise(F.lit(0.0))
+        outputs.append(((F.col(f"_sum{n}") + carried) / (F.col(f"_cnt{n}") + wanted)).alias(f"ma{n}"))
+    return joined.select("symbol", "datetime", "close", *outputs)
 
 
 def last_tick_change(series: DataFrame) -> DataFrame:

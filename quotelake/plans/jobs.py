@@ -67,7 +67,7 @@ def bar_history(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF, days:
 
 
 def _enriched_quotes(spark, data_dir, as_of, hours):
-    return board.enriched_quotes(enriched_bars(spark, data_dir, as_of), as_of, hours)
+    return board.enriched_quotes_from_bronze(load(spark, data_dir, "bronze_quotes"), as_of, hours)
 
 
 def realtime_quotes(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF, hours: float = 2, limit: int = 100) -> DataFrame:
@@ -79,7 +79,7 @@ def realtime_quotes_intrabar(
     spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF, hours: float = 2, limit: int = 100
 ) -> DataFrame:
     """The price board from plain bars, each move measured against the same bar's open."""
-    quotes = board.intrabar_quotes(ohlcv_bars(spark, data_dir, as_of), as_of, hours)
+    quotes = board.intrabar_quotes_from_bronze(load(spark, data_dir, "bronze_quotes"), as_of, hours)
     return board.realtime_quotes(quotes, limit)
 
 
@@ -150,7 +150,7 @@ def market_summary(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF, ho
 
 def market_summary_intrabar(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF, hours: float = 2) -> DataFrame:
     """Market breadth over each ticker's latest plain bar, moves against the bar's open."""
-    quotes = board.intrabar_quotes(ohlcv_bars(spark, data_dir, as_of), as_of, hours)
+    quotes = board.intrabar_quotes_from_bronze(load(spark, data_dir, "bronze_quotes"), as_of, hours)
     return board.market_summary(quotes, null_is_unchanged=False)
 
 
@@ -166,7 +166,7 @@ def market_summary_tick(spark: SparkSession, data_dir: str, as_of=STAGING_AS_OF)
 
 def current_quote(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF, ticker=None) -> DataFrame:
     """Every ticker's newest enriched bar over all history."""
-    latest = board.latest_bar_per_ticker(enriched_bars(spark, data_dir, as_of))
+    latest = board.latest_enriched_bars(load(spark, data_dir, "bronze_quotes"), as_of)
     return board.current_quote(board.quotes_from_enriched(latest), ticker)
 
 
