@@ -49,8 +49,13 @@ def ohlcv_bars(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF) -> Dat
 
 
 def enriched_bars(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF) -> DataFrame:
-    """Every bar with previous close, absolute and percent change: the view the boards read."""
-    return bar_ops.enrich_bars(ohlcv_bars(spark, data_dir, as_of))
+    """Every bar with previous close, absolute and percent change: the view the boards read.
+
+    The bars are checkpointed to the shared checkpoint folder first: the enrichment reads them
+    twice (rows and per-day summary), and reading written bars is far cheaper than building
+    them from bronze twice.
+    """
+    return bar_ops.enrich_bars(ohlcv_bars(spark, data_dir, as_of).checkpoint())
 
 
 def latest_bars(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF, limit: int = 50) -> DataFrame:
@@ -369,12 +374,13 @@ def reconcile_layers(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF)
 
 def layer_counts(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF) -> DataFrame:
     """Row counts of bronze, silver, the ticker dimension and the minute fact."""
+    silver = silver_records(spark, data_dir, as_of).checkpoint()
     return quality.layer_counts(
         {
             "bronze": load(spark, data_dir, "bronze_quotes"),
-            "silver": silver_records(spark, data_dir, as_of),
-            "dim_ticker": merge_dim_ticker_rows(spark, data_dir, as_of),
-            "fact": ohlcv_bars(spark, data_dir, as_of),
+            "silver": silver,
+            "dim_ticker": dims.merge_dim_ticker(load(spark, data_dir, "ticker_dim"), silver, as_of),
+            "fact": bar_ops.ohlcv_bars(silver),
         }
     )
 
@@ -428,7 +434,7 @@ def stream_ingest_quotes(spark: SparkSession, data_dir: str, as_of=PROCESSING_AS
 def ingest_rejects(spark: SparkSession, data_dir: str, as_of=PROCESSING_AS_OF, root: str | None = None) -> DataFrame:
     """Envelopes staging ingest rejects, with the first rule each fails, kept in a quarantine table."""
     root = root or scratch_root(spark, "quarantine")
-    classified = envelopes.classify(load(spark, data_dir, "quote_envelopes"), as_of)
+    classified = envelopes.classify(envelopes.spread(load(spark, data_dir, "quote_envelopes")), as_of)
     envelopes.to_rejects(classified).write.mode("overwrite").parquet(f"{root}/quarantine")
     return spark.read.parquet(f"{root}/quarantine")
 
@@ -436,7 +442,7 @@ def ingest_rejects(spark: SparkSession, data_dir: str, as_of=PROCESSING_AS_OF, r
 def land_envelopes_bronze(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every envelope appended to bronze with lineage and raw payload, nothing validated."""
     root = root or scratch_root(spark, "bronze-landing")
-    envelopes.to_bronze(load(spark, data_dir, "quote_envelopes")).write.mode("append").parquet(f"{root}/bronze")
+    envelopes.to_bronze(envelopes.spread(load(spark, data_dir, "quote_envelopes"))).write.mode("append").parquet(f"{root}/bronze")
     return spark.read.parquet(f"{root}/bronze")
 
 
@@ -519,9 +525,7 @@ def merge_fact(spark: SparkSession, data_dir: str, cut=CUT, as_of=WAREHOUSE_AS_O
     wh = warehouse.Warehouse(spark, scratch_root(spark, "merge-fact"))
     wh.write_dim(load(spark, data_dir, "ticker_dim"))
     warehouse.write_silver_full(build_silver(target_rows, cut), wh.silver_path)
-    warehouse.fact_rows(bar_ops.ohlcv_bars(wh.silver()), wh.dim(), cut).write.mode("overwrite").partitionBy(
-        "date_sk"
-    ).parquet(wh.fact_path)
+    warehouse.write_fact_full(warehouse.fact_rows(bar_ops.ohlcv_bars(wh.silver()), wh.dim(), cut), wh.fact_path)
     warehouse.apply_bronze_rows(wh, update_rows, as_of, incoming_wins=True)
     return wh.fact().select(*BAR_COLUMNS)
 

@@ -20,6 +20,7 @@ from quotelake.functions.calendar import local_date
 from quotelake.functions.expressions import MICROS_PER_HOUR, ts_lit
 from quotelake.operators.bars import ohlcv_bars
 from quotelake.operators.dims import merge_dim_ticker
+from quotelake.operators.dims import new_tickers as new_ticker_codes
 from quotelake.operators.silver import SILVER_KEY, silver_records, valid_bronze, version_order
 from quotelake.schemas import BAR_COLUMNS, BRONZE_COLUMNS, DIM_TICKER_COLUMNS, LOAD_STATE, SILVER_COLUMNS, STAGING_COLUMNS
 from quotelake.session import scratch_root
@@ -144,8 +145,7 @@ def create_warehouse(
     if build:
         silver = silver_records(wh.bronze(), as_of)
         write_silver_full(silver, wh.silver_path)
-        facts = fact_rows(ohlcv_bars(wh.silver()), wh.dim(), as_of)
-        facts.write.mode("overwrite").partitionBy("date_sk").parquet(wh.fact_path)
+        write_fact_full(fact_rows(ohlcv_bars(wh.silver()), wh.dim(), as_of), wh.fact_path)
     return wh
 
 
@@ -153,18 +153,31 @@ def with_trade_date(silver: DataFrame) -> DataFrame:
     return silver.withColumn("trade_date", local_date(F.col("event_time")))
 
 
-def write_silver_full(silver: DataFrame, path: str) -> None:
-    """Lay silver out by date, sorted by ticker and time within each file for data skipping."""
-    (
-        with_trade_date(silver)
-        .repartition("trade_date")
-        .sortWithinPartitions("ticker", "event_time")
-        .write.mode("overwrite")
-        .partitionBy("trade_date")
-        .parquet(path)
+def clustered_silver(silver: DataFrame) -> DataFrame:
+    """Silver ordered for writing: range-partitioned on (date, ticker, time) so a busy date - or a
+    busy ticker within it - spreads over several tasks and files, each sorted by ticker and time
+    so Parquet statistics let single-ticker reads skip row groups."""
+    return (
+        silver.repartitionByRange("trade_date", "ticker", "event_time")
+        .sortWithinPartitions("trade_date", "ticker", "event_time")
+    )
+
+
+def clustered_fact(fact: DataFrame) -> DataFrame:
+    return fact.repartitionByRange("date_sk", "ticker", "bucket_minute").sortWithinPartitions(
+        "date_sk", "ticker", "bucket_minute"
     )
 
 
+def write_silver_full(silver: DataFrame, path: str) -> None:
+    """Lay silver out by market-local date."""
+    clustered_silver(with_trade_date(silver)).write.mode("overwrite").partitionBy("trade_date").parquet(path)
+
+
+def write_fact_full(fact: DataFrame, path: str) -> None:
+    clustered_fact(fact).write.mode("overwrite").partitionBy("date_sk").parquet(path)
+
+
 def fact_rows(bars: DataFrame, dim: DataFrame, as_of) -> DataFrame:
     """Attach the current dimension key and a surrogate row key derived from the business key,
     so reloading a bar keeps its key.  Tickers without a current row keep a null key."""
@@ -183,8 +196,8 @@ def _touched_values(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect() if r[0] is not None]
 
 
-def merge_silver(wh: Warehouse, updates: DataFrame, as_of, incoming_wins: bool = True) -> int:
-    """Upsert cleaned rows into silver on (ticker, event_time); returns the rows written.
+def merge_silver(wh: Warehouse, updates: DataFrame, as_of, incoming_wins: bool = True) -> list:
+    """Upsert cleaned rows into silver on (ticker, event_time); returns the dates rewritten.
 
     With `incoming_wins` an update replaces the stored row; otherwise the version order of
     silver decides (latest ingest first), which makes the result independent of load order.
@@ -194,7 +207,7 @@ def merge_silver(wh: Warehouse, updates: DataFrame, as_of, incoming_wins: bool =
     updates = with_trade_date(updates.select(*SILVER_COLUMNS))
     dates = _touched_values(updates, "trade_date")
     if not dates:
-        return 0
+        return []
     if _exists(spark, wh.silver_path):
         existing = wh.silver().where(F.col("trade_date").isin(dates)).select(*SILVER_COLUMNS, "trade_date")
     else:
@@ -209,11 +222,9 @@ def merge_silver(wh: Warehouse, updates: DataFrame, as_of, incoming_wins: bool =
         "load_ts", F.coalesce(F.col("_stored_load"), F.col("load_ts"))
     ).select(*SILVER_COLUMNS, "trade_date")
     staged = wh.scratch("silver")
-    merged.repartition("trade_date").sortWithinPartitions("ticker", "event_time").write.mode(
-        "overwrite"
-    ).partitionBy("trade_date").parquet(staged)
+    clustered_silver(merged).write.mode("overwrite").partitionBy("trade_date").parquet(staged)
     publish_partitions(spark.read.parquet(staged), wh.silver_path, "trade_date")
-    return spark.read.parquet(staged).count()
+    return dates
 
 
 def touched_minutes(valid_rows: DataFrame) -> DataFrame:
@@ -230,7 +241,8 @@ def merge_fact(wh: Warehouse, touched: DataFrame, as_of) -> int:
     the number of bars written."""
     spark = wh.spark
     touched = touched.withColumn("_trade_date", local_date(F.col("bucket_minute")))
-    dates = _touched_values(touched, "_trade_date")
+    per_date = touched.groupBy("_trade_date").agg(F.count(F.lit(1)).alias("n")).collect()
+    dates = [r["_trade_date"] for r in per_date]
     if not dates:
         return 0
     silver = wh.silver().where(F.col("trade_date").isin(dates))
@@ -253,11 +265,9 @@ def merge_fact(wh: Warehouse, touched: DataFrame, as_of) -> int:
     else:
         merged = new_bars.select(*FACT_COLUMNS)
     staged = wh.scratch("fact")
-    merged.repartition("date_sk").sortWithinPartitions("ticker", "bucket_minute").write.mode(
-        "overwrite"
-    ).partitionBy("date_sk").parquet(staged)
+    clustered_fact(merged).write.mode("overwrite").partitionBy("date_sk").parquet(staged)
     publish_partitions(spark.read.parquet(staged), wh.fact_path, "date_sk")
-    return spark.read.parquet(staged).join(keys, ["ticker", "bucket_minute"], "left_semi").count()
+    return sum(r["n"] for r in per_date)
 
 
 def apply_bronze_rows(wh: Warehouse, bronze_rows: DataFrame, as_of, incoming_wins: bool = False) -> dict:
@@ -266,10 +276,9 @@ def apply_bronze_rows(wh: Warehouse, bronze_rows: DataFrame, as_of, incoming_win
     updates = silver_records(bronze_rows, as_of)
     merge_silver(wh, updates, as_of, incoming_wins=incoming_wins)
     before = wh.dim()
-    grown = merge_dim_ticker(before, wh.silver(), as_of)
-    new_tickers = grown.count() - before.count()
+    new_tickers = new_ticker_codes(before, wh.silver()).count()
     if new_tickers:
-        wh.write_dim(grown)
+        wh.write_dim(merge_dim_ticker(before, wh.silver(), as_of))
     bars = merge_fact(wh, touched_minutes(valid_bronze(bronze_rows)), as_of)
     return {"new_tickers": new_tickers, "bars_written": bars}
 
@@ -411,16 +420,12 @@ def backfill(wh: Warehouse, bronze: DataFrame, start: str, end: str, as_of) -> D
     in_range = local_date(F.col("event_time")).between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
     silver = with_trade_date(silver_records(bronze.where(in_range), as_of))
     staged = wh.scratch("backfill-silver")
-    silver.repartition("trade_date").sortWithinPartitions("ticker", "event_time").write.mode(
-        "overwrite"
-    ).partitionBy("trade_date").parquet(staged)
+    clustered_silver(silver).write.mode("overwrite").partitionBy("trade_date").parquet(staged)
     publish_partitions(spark.read.parquet(staged), wh.silver_path, "trade_date")
     rebuilt = spark.read.parquet(staged)
     bars = fact_rows(ohlcv_bars(rebuilt), wh.dim(), as_of)
     staged_fact = wh.scratch("backfill-fact")
-    bars.repartition("date_sk").sortWithinPartitions("ticker", "bucket_minute").write.mode(
-        "overwrite"
-    ).partitionBy("date_sk").parquet(staged_fact)
+    clustered_fact(bars).write.mode("overwrite").partitionBy("date_sk").parquet(staged_fact)
     publish_partitions(spark.read.parquet(staged_fact), wh.fact_path, "date_sk")
     lo, hi = (int(d.replace("-", "")) for d in (start, end))
     return wh.fact().where(F.col("date_sk").between(lo, hi)).select(*BAR_COLUMNS)

@@ -47,6 +47,17 @@ def read_quote_stream(spark: SparkSession, fmt: str = "kafka", path: str | None
     return reader.load(path) if path else reader.load()
 
 
+def spread(envelopes: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give JSON decoding at least one task per core.  A topic with few partitions (or one small
+    file) arrives as few Spark partitions, and decoding is the CPU-heavy step, so a round-robin
+    shuffle of the raw bytes pays for itself.  With Kafka, `minPartitions` does the same at the
+    source."""
+    target = min_partitions or envelopes.sparkSession.sparkContext.defaultParallelism
+    if envelopes.rdd.getNumPartitions() >= target:
+        return envelopes
+    return envelopes.repartition(target)
+
+
 def decode_quotes(envelopes: DataFrame) -> DataFrame:
     """Add `payload` (the value as text), the decoded wire fields and `_malformed`.
 

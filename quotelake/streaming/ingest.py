@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.schemas import STAGING_COLUMNS
-from quotelake.sources.envelopes import classify, to_rejects, to_staging
+from quotelake.sources.envelopes import classify, spread, to_rejects, to_staging
 
 DEFAULT_TRIGGER = "15 seconds"
 
 
 def write_batch(envelopes: DataFrame, batch_id: int, as_of, staging_path: str, quarantine_path: str, log_path: str) -> dict:
     """Classify one batch, append its accepted and rejected rows, and record how many each got."""
-    classified = classify(envelopes, as_of).persist()
+    classified = classify(spread(envelopes), as_of).persist()
     try:
         accepted_obs = Observation(f"accepted_{batch_id}")
         rejected_obs = Observation(f"rejected_{batch_id}")
