@@ -32,6 +32,8 @@ _DECODE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 # ISO 8601 instant with an explicit offset (or Z); the fraction of a second is optional.
 ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?([+-]\d{2}:?\d{2}|Z)$"
 
+TEXT_FIELDS = ("ticker", "quote_time", "ingest_time", "data_source")
+
 REJECT_REASONS = ["malformed", "bad_ingest_time", "bad_ticker", "bad_price", "bad_volume"]
 
 
@@ -69,15 +71,25 @@ def decode_quotes(envelopes: DataFrame) -> DataFrame:
     decoded = envelopes.withColumn("payload", payload).withColumn(
         "_wire", F.from_json(F.col("payload"), _DECODE_SCHEMA, _DECODE_OPTIONS)
     )
+    # Spark's JSON reader turns a number into text for a string field; a text field whose value
+    # is not a JSON string is a type mismatch, so it decodes to null and flags the message.
+    fields = []
+    mistyped = F.lit(False)
+    for f in WIRE_FIELDS:
+        value = F.col(f"_wire.{f}")
+        if f in TEXT_FIELDS:
+            is_string = F.col("payload").rlike(f'"{f}"\\s*:\\s*"')
+            mistyped = mistyped | (value.isNotNull() & ~is_string)
+            value = F.when(is_string, value)
+        fields.append(value.alias(f))
     malformed = (
         F.col("payload").isNull()
         | F.col("_wire").isNull()
         | F.col(f"_wire.{_CORRUPT}").isNotNull()
         | ~F.coalesce(F.ltrim(F.col("payload")).startswith("{"), F.lit(False))
+        | mistyped
     )
-    return decoded.select("*", *[F.col(f"_wire.{f}").alias(f) for f in WIRE_FIELDS]).withColumn(
-        "_malformed", malformed
-    ).drop("_wire")
+    return decoded.select("*", *fields, malformed.alias("_malformed")).drop("_wire")
 
 
 def _blank(c: Column) -> Column:

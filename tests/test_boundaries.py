@@ -67,6 +67,7 @@ def test_envelope_rules(spark):
         envelope('{"ticker": "aaa", "price": 10.5, "volume": 5}', 7),
         envelope('{"ticker": "AAA", "price": 10.5, "volume": -1}', 8),
         envelope('{"ticker": "AAA\\n", "price": 10.5, "volume": 5}', 9),
+        envelope('{"ticker": 12, "price": 10.5, "volume": 5}', 10),
     ]
     env = spark.createDataFrame(rows, ENVELOPE)
     as_of = "2024-01-05 00:00:00"
@@ -82,6 +83,7 @@ def test_envelope_rules(spark):
         7: "bad_ticker",
         8: "bad_volume",
         9: "bad_ticker",
+        10: "malformed",
     }
     staged = {r.time for r in envelopes.to_staging(classified, as_of).collect()}
     assert staged == {dt.datetime(2024, 1, 2, 2, 0), dt.datetime(2024, 1, 5, 0, 0)}
@@ -91,6 +93,7 @@ def test_envelope_rules(spark):
     assert by_offset[2].volume is None and by_offset[2].ticker == "AAA"
     assert by_offset[3].price is None and by_offset[3].volume == 5
     assert by_offset[1].ticker is None
+    assert by_offset[10].ticker is None and by_offset[10].price == 10.5
 
 
 def test_encode_then_decode_round_trip(spark):
