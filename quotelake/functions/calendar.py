@@ -91,10 +91,18 @@ def market_status(df: DataFrame, ts_col: str, holidays: DataFrame, out: str = "s
     return flagged.withColumn(out, status).drop("_local_date", "_is_holiday")
 
 
-def status_row(spark, as_of: str, holidays: DataFrame) -> DataFrame:
-    """A one-row DataFrame holding the market status of `as_of`."""
-    one = spark.range(1).select(F.to_timestamp(F.lit(as_of)).alias("_t"))
-    return market_status(one, "_t", holidays).select("status")
+def status_at(as_of: str, holidays: DataFrame) -> Column:
+    """The market status of one instant as a column; whether its date is a listed holiday is a
+    scalar subquery over the holiday table, evaluated once."""
+    local = local_time(F.to_timestamp(F.lit(as_of)))
+    day = F.to_date(local)
+    listed = holidays.where(F.col("holiday_date") == day).agg(F.count(F.lit(1)) > 0).scalar()
+    return (
+        F.when(listed | is_fixed_holiday(day), F.lit("holiday"))
+        .when(is_weekend(day), F.lit("weekend"))
+        .when(in_trading_session(local), F.lit("trading"))
+        .otherwise(F.lit("off_hours"))
+    )
 
 
 def in_collection_hours(df: DataFrame, ts_col: str, holidays: DataFrame) -> DataFrame:

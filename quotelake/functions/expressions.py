@@ -56,5 +56,34 @@ def trend(value: Column) -> Column:
     return F.when(value > 0, F.lit("up")).when(value < 0, F.lit("down")).otherwise(F.lit("neutral"))
 
 
-def scaled(col: Column, factor: int = PRICE_SCALE) -> Column:
-    return col * F.lit(factor)
+NUMERIC_TYPES = ("decimal", "double", "float")
+
+
+def scale_prices(df, columns, factor: int = PRICE_SCALE):
+    """Board units to currency units for the listed columns that exist; values that are not
+    numbers become null.  Numeric columns keep their type, text columns become doubles.  Volume
+    and percentages are never in the list."""
+    out = {}
+    for c in columns:
+        if c not in df.columns:
+            continue
+        kind = df.schema[c].dataType
+        target = kind if kind.typeName() in NUMERIC_TYPES else "double"
+        out[c] = (F.col(c).try_cast("decimal(38,10)") * F.lit(factor)).cast(target)
+    return df.withColumns(out)
+
+
+def to_market_time(df, column: str, offset: str = "+07:00", as_text: bool = False, missing: str = "N/A"):
+    """Show a time column as market wall-clock time.  Zoned text and timestamps are converted from
+    their instant; naive text is taken as already local; unreadable values become null, or
+    `missing` when shown as text."""
+    value = F.col(column)
+    if dict(df.dtypes)[column] in ("timestamp",):
+        local = F.from_utc_timestamp(value, offset)
+    else:
+        text = value.cast("string")
+        zoned = text.rlike(r"([+-]\d{2}:?\d{2}|Z)$")
+        local = F.when(zoned, F.from_utc_timestamp(F.try_to_timestamp(text), offset)).otherwise(F.try_to_timestamp(text))
+    if as_text:
+        return df.withColumn(column, F.coalesce(F.date_format(local, "yyyy-MM-dd HH:mm:ss"), F.lit(missing)))
+    return df.withColumn(column, local)

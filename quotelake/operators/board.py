@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.expressions import PRICE_SCALE, minus_hours, trend, ts_lit
+from quotelake.functions.expressions import PRICE_SCALE, minus_hours, scale_prices, trend, ts_lit
 from quotelake.operators.bars import enrich_bars, intrabar_change, ohlcv_bars
 from quotelake.operators.silver import dedup_ticks, to_silver, valid_bronze
 from quotelake.operators.windows import keep_first
@@ -182,23 +182,38 @@ SORTABLE = ("volume", "percent_change", "price")
 SCALED_PRICE_COLUMNS = ("price", "change", "high", "low", "open_price", "close_price")
 
 
+def search_tickers(quotes: DataFrame, pattern: str) -> DataFrame:
+    """Rows whose ticker contains a match of the upper-cased pattern as an unanchored regular
+    expression; null tickers never match and an empty pattern keeps everything."""
+    if not pattern:
+        return quotes
+    return quotes.where(F.coalesce(F.col("ticker").rlike(pattern.upper()), F.lit(False)))
+
+
+def screen_quotes(quotes: DataFrame, min_volume: int = 0, focus: list[str] | None = None, trend_filter: str | None = None) -> DataFrame:
+    """Optional screens: volume at least `min_volume`, tickers in a focus list ignoring case, and
+    the sign of the percent change ('up', 'down' or 'neutral')."""
+    pct = F.col("percent_change")
+    rows = quotes.where(F.col("volume") >= min_volume)
+    if focus:
+        rows = rows.where(F.upper(F.col("ticker")).isin([f.strip().upper() for f in focus]))
+    if trend_filter == "up":
+        rows = rows.where(pct > 0)
+    elif trend_filter == "down":
+        rows = rows.where(pct < 0)
+    elif trend_filter == "neutral":
+        rows = rows.where(pct == 0)
+    return rows
+
+
 def price_board(quotes: DataFrame, search: str = "", sort_by: str = "volume", limit: int | None = 50) -> DataFrame:
     """The searchable board: the board's first `limit` rows, then an unanchored regular-expression
     match of the upper-cased search on the ticker, re-sorted by `sort_by` descending, with prices
     shown in currency units.  A match outside the first rows is not shown, by design."""
     if sort_by not in SORTABLE:
         raise ValueError(f"sort_by must be one of {SORTABLE}")
-    rows = realtime_quotes(quotes, limit)
-    if search:
-        rows = rows.where(F.coalesce(F.col("ticker").rlike(search.upper()), F.lit(False)))
-    scaled = rows.select(
-        *[
-            (F.col(c) * F.lit(PRICE_SCALE)).cast(rows.schema[c].dataType).alias(c)
-            if c in SCALED_PRICE_COLUMNS
-            else F.col(c)
-            for c in QUOTE_COLUMNS
-        ]
-    )
+    rows = search_tickers(realtime_quotes(quotes, limit), search)
+    scaled = scale_prices(rows, SCALED_PRICE_COLUMNS, PRICE_SCALE).select(*QUOTE_COLUMNS)
     return scaled.orderBy(F.col(sort_by).desc_nulls_last(), F.col("ticker").asc_nulls_last())
 
 
@@ -237,15 +252,7 @@ def ranked_movers(
     by percent descending, losers by percent ascending and unchanged by ticker."""
     top = performers(quotes, max(100, 5 * top_n))
     pct = F.col("percent_change")
-    rows = top.where((F.col("volume") >= min_volume) & pct.isNotNull())
-    if focus:
-        rows = rows.where(F.upper(F.col("ticker")).isin([f.strip().upper() for f in focus]))
-    if trend_filter == "up":
-        rows = rows.where(pct > 0)
-    elif trend_filter == "down":
-        rows = rows.where(pct < 0)
-    elif trend_filter == "neutral":
-        rows = rows.where(pct == 0)
+    rows = screen_quotes(top, min_volume, focus, trend_filter).where(pct.isNotNull())
     group = trend_group(pct)
     rank = F.when(pct > 0, F.lit(0)).when(pct < 0, F.lit(1)).otherwise(F.lit(2))
     within = F.when(pct > 0, -pct).when(pct < 0, pct).otherwise(F.lit(0))

@@ -18,8 +18,9 @@ SCD2_TRACKED = ["exchange", "sector", "industry"]
 ATTRIBUTES = ["company_name", "exchange", "sector", "industry"]
 
 
-def _max_sk(dim: DataFrame) -> DataFrame:
-    return dim.agg(F.coalesce(F.max("ticker_sk"), F.lit(0)).cast("bigint").alias("_max_sk")).withColumn("_k", F.lit(1))
+def _max_sk(dim: DataFrame):
+    """The largest surrogate key (0 for an empty dimension) as a scalar subquery."""
+    return dim.agg(F.coalesce(F.max("ticker_sk"), F.lit(0)).cast("bigint").alias("_max_sk")).scalar()
 
 
 def new_tickers(dim: DataFrame, silver: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def merge_dim_ticker(dim: DataFrame, silver: DataFrame, as_of) -> DataFrame:
     nothing and keys do not depend on partitioning.  The numbering window runs over new tickers
     only - at most the number of listed symbols - never over ticks.
     """
-    fresh = new_tickers(dim, silver).withColumn("_k", F.lit(1)).join(F.broadcast(_max_sk(dim)), "_k")
+    fresh = new_tickers(dim, silver).withColumn("_max_sk", _max_sk(dim))
     numbered = fresh.withColumn("_rank", F.row_number().over(Window.orderBy("ticker")))
     added = numbered.select(
         (F.col("_max_sk") + F.col("_rank")).cast("bigint").alias("ticker_sk"),
@@ -105,13 +106,11 @@ def scd2_dim_ticker(dim: DataFrame, changes: DataFrame) -> DataFrame:
         differs = differs | ~F.col(c).eqNullSafe(before)
     applied = with_prev.where(differs)
 
-    max_sk = _max_sk(dim)
     w_next = Window.partitionBy("_code").orderBy("effective_at")
     opened = (
         applied.withColumn("_next_at", F.lead("effective_at").over(w_next))
         .withColumn("_rank", F.row_number().over(Window.orderBy("effective_at", "_code")))
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(max_sk), "_k")
+        .withColumn("_max_sk", _max_sk(dim))
     )
     new_rows = opened.select(
         (F.col("_max_sk") + F.col("_rank")).cast("bigint").alias("ticker_sk"),

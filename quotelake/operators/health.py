@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.calendar import status_row
+from quotelake.functions.calendar import status_at
 from quotelake.functions.expressions import minus_days, minus_hours, minutes_between, ts_lit
 
 # Health panel thresholds in minutes: good up to the first, watch up to the second, else delayed.
@@ -28,19 +28,14 @@ def active_tickers(staging: DataFrame, as_of, days: float = 7, limit: int | None
 def ingest_health(staging: DataFrame, holidays: DataFrame, as_of, hours: float = 2) -> DataFrame:
     """One row: last update, active tickers, rows in the lookback, minutes stale, whether the market
     is open at `as_of`, and a status: no_data, off_hours, good, watch or delayed."""
-    spark = staging.sparkSession
     as_of_ts = ts_lit(as_of)
-    stats = (
-        staging.where(F.col("time") >= minus_hours(as_of_ts, hours))
-        .agg(
-            F.max("time").alias("last_update"),
-            F.count_distinct("ticker").alias("active_tickers"),
-            F.count(F.lit(1)).alias("records_lookback"),
-        )
-        .withColumn("_k", F.lit(1))
+    stats = staging.where(F.col("time") >= minus_hours(as_of_ts, hours)).agg(
+        F.max("time").alias("last_update"),
+        F.count_distinct("ticker").alias("active_tickers"),
+        F.count(F.lit(1)).alias("records_lookback"),
     )
-    status = status_row(spark, as_of, holidays).withColumn("_k", F.lit(1))
-    joined = stats.join(F.broadcast(status), "_k")
+    # The market status of `as_of` is one value: a scalar subquery, evaluated once.
+    joined = stats.withColumn("status", status_at(as_of, holidays))
     has_rows = F.col("records_lookback") > 0
     stale = F.when(has_rows, F.greatest(F.lit(0.0), minutes_between(F.col("last_update"), as_of_ts)))
     market_open = has_rows & (F.col("status") == "trading")

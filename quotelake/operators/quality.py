@@ -75,8 +75,8 @@ def completeness(bronze: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("trade_date")
         .agg(F.count_distinct("symbol").alias("_present"))
     )
-    size = symbols.agg(F.count(F.lit(1)).alias("_universe")).withColumn("_k", F.lit(1))
-    out = daily.join(seen, "trade_date", "left").withColumn("_k", F.lit(1)).join(F.broadcast(size), "_k")
+    size = symbols.agg(F.count(F.lit(1)).alias("_universe")).scalar()
+    out = daily.join(seen, "trade_date", "left").withColumn("_universe", size)
     return out.select(
         "trade_date",
         F.col("rows").cast("bigint"),

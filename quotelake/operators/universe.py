@@ -56,13 +56,12 @@ def tickers_by_trend(tickers: DataFrame, board_rows: DataFrame, trend: str = "up
 def focus_tickers(tickers: DataFrame, focus: DataFrame) -> DataFrame:
     """Tickers equal to a focus entry ignoring case; every ticker when none matches.
 
-    `focus` has one column `entry`.  Whether anything matched is a one-row aggregate joined back
-    on a constant key, so nothing is collected to the driver.
+    `focus` has one column `entry`.  Whether anything matched is a scalar subquery over the match
+    flags, so nothing is collected to the driver.
     """
     entries = focus.select(F.upper(F.col("entry")).alias("_entry")).distinct()
     flagged = tickers.join(entries, F.upper(tickers["ticker"]) == entries["_entry"], "left").select(
         "ticker", F.col("_entry").isNotNull().alias("_hit")
     )
-    any_hit = flagged.agg(F.max(F.col("_hit").cast("int")).alias("_any")).withColumn("_k", F.lit(1))
-    out = flagged.withColumn("_k", F.lit(1)).join(F.broadcast(any_hit), "_k")
-    return out.where(F.col("_hit") | (F.coalesce(F.col("_any"), F.lit(0)) == 0)).select("ticker").orderBy("ticker")
+    any_hit = flagged.agg(F.max(F.col("_hit").cast("int")).alias("_any")).scalar()
+    return flagged.where(F.col("_hit") | (F.coalesce(any_hit, F.lit(0)) == 0)).select("ticker").orderBy("ticker")

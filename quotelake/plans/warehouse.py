@@ -191,6 +191,15 @@ def fact_rows(bars: DataFrame, dim: DataFrame, as_of) -> DataFrame:
     )
 
 
+def star_join(fact: DataFrame, dim: DataFrame, current_only: bool = True) -> DataFrame:
+    """Fact rows with their ticker code looked up by surrogate key.  The enriched view joins only
+    current dimension rows; history queries may join every version.  The dimension has one row
+    per ticker version, and Spark's size check decides whether to broadcast it."""
+    rows = dim.where(F.col("is_current")) if current_only else dim
+    codes = rows.select(F.col("ticker_sk").alias("_sk"), F.col("ticker_code"))
+    return fact.join(codes, fact["ticker_sk"] == codes["_sk"]).drop("_sk")
+
+
 def _touched_values(df: DataFrame, col: str) -> list:
     """The distinct partition values an increment touches: the only data a merge collects."""
     return [r[0] for r in df.select(col).distinct().collect() if r[0] is not None]
@@ -309,21 +318,14 @@ def extract_increment(staging: DataFrame, watermark, as_of, limit: int = SYNC_BA
     the `limit`-th smallest cursor above the mark, so rows tied at the cut-off all come.
 
     The cut-off is one top-k (TakeOrderedAndProject: each task keeps its `limit` smallest
-    cursors), then the increment is a plain range filter - no global sort of staging.
+    cursors) evaluated once as a scalar subquery, as is the candidate count; the increment is
+    then a plain range filter - no global sort of staging.
     """
     cur = cursor_expr(cursor, as_of)
     candidates = staging.where(cur > F.lit(watermark))
-    cutoff = (
-        candidates.select(cur.alias("_c")).orderBy("_c").limit(limit).agg(F.max("_c").alias("_cut")).withColumn("_k", F.lit(1))
-    )
-    counted = candidates.select(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
-    bound = cutoff.join(counted, "_k")
-    picked = (
-        candidates.withColumn("_k", F.lit(1))
-        .join(F.broadcast(bound), "_k")
-        .where((F.col("_n") < limit) | (cur <= F.col("_cut")))
-    )
-    return picked.select(*STAGING_COLUMNS)
+    cutoff = candidates.select(cur.alias("_c")).orderBy("_c").limit(limit).agg(F.max("_c")).scalar()
+    counted = candidates.agg(F.count(F.lit(1))).scalar()
+    return candidates.where((counted < limit) | (cur <= cutoff)).select(*STAGING_COLUMNS)
 
 
 def staging_as_bronze(rows: DataFrame) -> DataFrame:

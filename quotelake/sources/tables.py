@@ -41,3 +41,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigge
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(data_dir.rstrip("/"))
     )
+
+
+def query_layer(spark: SparkSession, data_dir: str, sql: str, args: dict | None = None, tables=TABLES) -> DataFrame:
+    """Run parameterised SQL over the tables of a folder, each visible as a view under its own
+    name, and lower-case the result's column names.  Parameters bind as named markers
+    (`:name`), never by string formatting."""
+    configure(spark)
+    for name in tables:
+        spark.read.parquet(table_path(data_dir, name)).createOrReplaceTempView(name)
+    result = spark.sql(sql, args=args or {})
+    return result.toDF(*[c.lower() for c in result.columns])

@@ -187,3 +187,18 @@ def test_date_dimension(spark):
     assert twice.count() == 5844
     sunday = seeded.where(F.col("calendar_date") == F.lit("2024-01-07").cast("date")).first()
     assert sunday.day_of_week == 7 and sunday.is_weekend and sunday.date_sk == 20240107
+
+
+def test_helpers_for_layers(spark, sf0001):
+    from quotelake.functions.expressions import scale_prices, to_market_time
+    from quotelake.sources.tables import query_layer
+
+    out = query_layer(spark, sf0001, "SELECT ticker AS TICKER, count(*) AS N FROM staging_quotes WHERE volume >= :v GROUP BY 1", {"v": 0})
+    assert out.columns == ["ticker", "n"] and out.count() > 0
+    # Values made up for the test: a price, a non-numeric text and a missing column.
+    df = spark.createDataFrame([("10.5", 2.0), ("x", None)], "price string, high double")
+    scaled = scale_prices(df, ["price", "high", "absent"]).collect()
+    assert scaled[0].price == 10500.0 and scaled[0].high == 2000.0 and scaled[1].price is None
+    times = spark.createDataFrame([("2024-01-02T02:00:00Z",), ("2024-01-02 09:00:00",), ("junk",)], "t string")
+    shown = [r.t for r in to_market_time(times, "t", as_text=True).collect()]
+    assert shown == ["2024-01-02 09:00:00", "2024-01-02 09:00:00", "N/A"]
