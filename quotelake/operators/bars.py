@@ -137,3 +137,34 @@ def bar_history(bars: DataFrame, as_of, days: float = 30, ticker: str | None = N
 def latest_bars(bars: DataFrame, limit: int = 50) -> DataFrame:
     """Newest bars across all tickers: a top-k, planned as TakeOrderedAndProject."""
     return bars.select(*BAR_COLUMNS).orderBy(F.col("bucket_minute").desc(), F.col("ticker")).limit(limit)
+
+
+def daily_bars(bars: DataFrame) -> DataFrame:
+    """One row per ticker and market-local date from minute bars: the day's open (first bar's
+    open), close (last bar's close), high, low, volume, turnover, volume-weighted average price
+    (null when nothing traded) and the number of minute bars.  Grouped by (ticker, date), so a
+    busy ticker spreads over its dates."""
+    day = bars.groupBy("ticker", "date_sk").agg(
+        F.min_by("open_price", "bucket_minute").alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", "bucket_minute").alias("close_price"),
+        F.sum("volume").alias("volume"),
+        F.sum("turnover").alias("turnover"),
+        F.count(F.lit(1)).alias("bars"),
+    )
+    # Divide at 18 places so rounding to 6 happens once, on (nearly) the exact quotient.
+    exact = F.col("turnover").cast("decimal(38,18)") / F.col("volume").cast("decimal(20,0)")
+    vwap = F.when(F.col("volume") > 0, F.round(exact, 6))
+    return day.select(
+        "ticker",
+        F.to_date(F.col("date_sk").cast("string"), "yyyyMMdd").alias("trade_date"),
+        F.col("open_price").cast(PRICE),
+        F.col("high_price").cast(PRICE),
+        F.col("low_price").cast(PRICE),
+        F.col("close_price").cast(PRICE),
+        F.col("volume").cast("bigint"),
+        F.col("turnover").cast(TURNOVER),
+        vwap.cast("decimal(18,6)").alias("vwap"),
+        F.col("bars").cast("bigint"),
+    )

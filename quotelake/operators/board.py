@@ -296,3 +296,28 @@ def current_quote(quotes: DataFrame, ticker: str | None = None) -> DataFrame:
         "ticker", "price", "change", "percent_change", "volume", "high", "low", F.col("ingest_time").alias("time")
     )
     return rows.where(F.col("ticker") == ticker) if ticker is not None else rows
+
+
+def sector_breadth(latest_quotes: DataFrame, dim_ticker: DataFrame) -> DataFrame:
+    """Breadth per sector and exchange of the current listing: tickers, gainers, losers, unchanged
+    (null moves included), summed latest-bar volume and mean percent change.  Tickers without a
+    current listing row, or with unknown attributes, fall under 'unknown'."""
+    current = dim_ticker.where(F.col("is_current")).select(
+        F.col("ticker_code").alias("_code"), F.col("sector").alias("_sector"), F.col("exchange").alias("_exchange")
+    )
+    joined = latest_quotes.join(current, latest_quotes["ticker"] == current["_code"], "left")
+    pct = F.col("percent_change")
+    return (
+        joined.groupBy(
+            F.coalesce(F.col("_sector"), F.lit("unknown")).alias("sector"),
+            F.coalesce(F.col("_exchange"), F.lit("unknown")).alias("exchange"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("tickers"),
+            F.count_if(pct > 0).alias("gainers"),
+            F.count_if(pct < 0).alias("losers"),
+            F.count_if(pct.isNull() | (pct == 0)).alias("unchanged"),
+            F.sum("volume").cast("bigint").alias("volume"),
+            F.avg(pct).cast("double").alias("avg_percent_change"),
+        )
+    )

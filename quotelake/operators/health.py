@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.calendar import status_at
+from quotelake.functions.calendar import local_time, market_status, status_at
 from quotelake.functions.expressions import minus_days, minus_hours, minutes_between, ts_lit
 
 # Health panel thresholds in minutes: good up to the first, watch up to the second, else delayed.
@@ -67,3 +67,40 @@ def freshness_gate(staging: DataFrame, as_of, max_lag_minutes: float = FRESHNESS
     return staging.agg(lag.alias("lag_minutes")).withColumn(
         "passed", F.col("lag_minutes") <= F.lit(float(max_lag_minutes))
     )
+
+
+# Trading sessions by name with their minute-of-day ranges, both end minutes included, as the
+# board's calendar defines them.
+SESSIONS = [("morning", 9 * 60, 11 * 60 + 30), ("afternoon", 13 * 60, 15 * 60)]
+
+
+def session_coverage(staging: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Per ticker, market-local date and trading session: how many of the session's minutes held at
+    least one tick, out of all its minutes.  Only ticks the market status labels 'trading'
+    count, and only (ticker, date) pairs with such a tick appear.  Ticks reduce to distinct
+    (ticker, minute) pairs with map-side combining before anything else."""
+    trading = market_status(staging.select("ticker", "time"), "time", holidays).where(F.col("status") == "trading")
+    local = local_time(F.col("time"))
+    minutes = trading.select(
+        "ticker",
+        F.to_date(local).alias("trade_date"),
+        (F.hour(local) * 60 + F.minute(local)).alias("_minute"),
+    ).distinct()
+    session = F.lit(None).cast("string")
+    length = F.lit(None).cast("int")
+    for name, start, end in reversed(SESSIONS):
+        inside = F.col("_minute").between(start, end)
+        session = F.when(inside, F.lit(name)).otherwise(session)
+        length = F.when(inside, F.lit(end - start + 1)).otherwise(length)
+    covered = minutes.select("ticker", "trade_date", session.alias("session"), length.alias("session_minutes"))
+    out = covered.groupBy("ticker", "trade_date", "session", "session_minutes").agg(
+        F.count(F.lit(1)).alias("minutes_with_ticks")
+    )
+    return out.select(
+        "ticker",
+        "trade_date",
+        "session",
+        F.col("minutes_with_ticks").cast("bigint"),
+        F.col("session_minutes").cast("bigint"),
+        (F.col("minutes_with_ticks") / F.col("session_minutes")).cast("double").alias("coverage"),
+    )

@@ -22,7 +22,7 @@ from quotelake.operators import board, change, dims, health, quality, series, un
 from quotelake.operators.silver import silver_records as build_silver
 from quotelake.plans import warehouse
 from quotelake.schemas import BAR_COLUMNS, SILVER_COLUMNS, STAGING_COLUMNS
-from quotelake.session import scratch_root
+from quotelake.session import checkpoint, scratch_root
 from quotelake.sources import envelopes, provider, sinks
 from quotelake.sources.tables import load, stream_table, table_path
 from quotelake.streaming import bars as stream_bars
@@ -55,7 +55,7 @@ def enriched_bars(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF) ->
     twice (rows and per-day summary), and reading written bars is far cheaper than building
     them from bronze twice.
     """
-    return bar_ops.enrich_bars(ohlcv_bars(spark, data_dir, as_of).checkpoint())
+    return bar_ops.enrich_bars(checkpoint(ohlcv_bars(spark, data_dir, as_of)))
 
 
 def latest_bars(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF, limit: int = 50) -> DataFrame:
@@ -374,7 +374,7 @@ def reconcile_layers(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF)
 
 def layer_counts(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF) -> DataFrame:
     """Row counts of bronze, silver, the ticker dimension and the minute fact."""
-    silver = silver_records(spark, data_dir, as_of).checkpoint()
+    silver = checkpoint(silver_records(spark, data_dir, as_of))
     return quality.layer_counts(
         {
             "bronze": load(spark, data_dir, "bronze_quotes"),
@@ -570,3 +570,22 @@ def stream_ohlcv_bars(spark: SparkSession, data_dir: str, delay: str = "10 minut
     )
     query.awaitTermination()
     return stream_bars.read_bars(spark, f"{root}/bars")
+
+
+# ---------------------------------------------------------------- further market reports
+
+
+def sector_breadth(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF, hours: float = 2) -> DataFrame:
+    """Market breadth per sector and exchange over each ticker's latest enriched bar in the lookback."""
+    quotes = _enriched_quotes(spark, data_dir, as_of, hours)
+    return board.sector_breadth(quotes, load(spark, data_dir, "ticker_dim"))
+
+
+def daily_vwap_bars(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF) -> DataFrame:
+    """Daily OHLCV bars with volume-weighted average price per ticker, from the minute bars."""
+    return bar_ops.daily_bars(ohlcv_bars(spark, data_dir, as_of))
+
+
+def session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each trading session's minutes in which a ticker had at least one staging tick."""
+    return health.session_coverage(load(spark, data_dir, "staging_quotes"), load(spark, data_dir, "market_holidays"))

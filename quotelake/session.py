@@ -44,3 +44,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_root(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run's written tables."""
     return f"{checkpoint_dir(spark)}/quotelake-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint(df):
+    """Reliably checkpoint a DataFrame into the shared checkpoint folder and cut its lineage."""
+    spark = df.sparkSession
+    path = checkpoint_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return df.checkpoint(eager=True)
