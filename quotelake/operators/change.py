@@ -30,16 +30,16 @@ def infer_change(ticks: DataFrame) -> DataFrame:
     """Add base, change and percent_change to normalised provider rows.
 
     Without a given change the base is the ticker's previous price by fetch time (its own price
-    on its first row).  The lag runs per (ticker, hour) and bridges hours through a small
-    per-hour summary, so one busy ticker does not become one task.
+    on its first row).  The lag runs per (ticker, minute) and bridges minutes through a small
+    per-minute summary, so one busy ticker does not become one task.
     """
-    dated = ticks.withColumn("_day", F.date_trunc("hour", F.col("fetched_at")))
-    with_prev = lag_across_chunks(dated, "ticker", "_day", fetch_order(), "price", "_prev_price")
+    chunked = ticks.withColumn("_chunk", F.date_trunc("minute", F.col("fetched_at")))
+    with_prev = lag_across_chunks(chunked, "ticker", "_chunk", fetch_order(), "price", "_prev_price")
     prev = F.coalesce(F.col("_prev_price"), F.col("price"))
     base, change, pct = change_from_base(F.col("price"), F.col("given_change"), prev)
     return with_prev.select(
         "*", base.alias("base"), change.alias("change"), pct.alias("percent_change")
-    ).drop("_day", "_prev_price")
+    ).drop("_chunk", "_prev_price")
 
 
 WIRE_OUTPUT = [

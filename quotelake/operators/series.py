@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.calendar import local_date
 from quotelake.functions.expressions import PRICE_SCALE, hours_between, minus_days, ts_lit
 from quotelake.operators.board import tick_order
+from quotelake.operators.quantiles import exact_percentile
 from quotelake.operators.windows import keep_top
 
 RECENT_TICK_COLUMNS = [
@@ -69,7 +70,13 @@ def tick_series(staging: DataFrame, as_of, days: float = 7, ticker: str | None =
     return series.orderBy("symbol", "datetime") if ordered else series
 
 
-def moving_averages(series: DataFrame, windows: tuple[int, ...] = (5, 20), chunk: str = "hour") -> DataFrame:
+# Time unit that splits a symbol's ticks into independently windowed chunks.  A minute of one
+# symbol's ticks stays small however busy the symbol; the carry summary has one row per symbol
+# and minute.
+TICK_CHUNK = "minute"
+
+
+def moving_averages(series: DataFrame, windows: tuple[int, ...] = (5, 20), chunk: str = TICK_CHUNK) -> DataFrame:
     """Mean close of each row and up to n-1 rows before it, per symbol; windows count rows, not
     minutes, and start afresh at the start of the series.
 
@@ -148,18 +155,21 @@ def series_volume(series: DataFrame) -> DataFrame:
 VOLUME_CAP_MIN_BARS = 10
 VOLUME_CAP_FACTOR = 1.5
 VOLUME_CAP_PERCENTILE = 0.99
+# Histogram bucket width for the exact volume percentile: at most this many distinct volumes are
+# ever counted together.
+VOLUME_BUCKET = 1000.0
 
 
 def volume_cap(bars: DataFrame) -> DataFrame:
     """Per ticker volume range for chart axes; with more than ten bars the maximum is capped at
     1.5 x the linearly interpolated 99th percentile so single spikes do not flatten the chart."""
     vol = F.coalesce(F.col("volume"), F.lit(0)).cast("bigint")
-    agg = bars.select("ticker", vol.alias("v")).groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("bars"),
-        F.min("v").alias("min_volume"),
-        F.max("v").alias("_max"),
-        F.percentile(F.col("v"), VOLUME_CAP_PERCENTILE).alias("_p99"),
+    volumes = bars.select("ticker", vol.alias("v"))
+    extremes = volumes.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("bars"), F.min("v").alias("min_volume"), F.max("v").alias("_max")
     )
+    p99 = exact_percentile(volumes, "ticker", "v", VOLUME_CAP_PERCENTILE, width=VOLUME_BUCKET, out="_p99")
+    agg = extremes.join(p99.drop("rows"), "ticker")
     capped = F.when(F.col("bars") <= VOLUME_CAP_MIN_BARS, F.col("_max").cast("double")).otherwise(
         F.least(F.col("_max").cast("double"), F.col("_p99") * VOLUME_CAP_FACTOR)
     )
