@@ -61,6 +61,9 @@ class Warehouse:
     base_bronze: str | None = None
     dim_version: int = 0
     state_version: int = 0
+    # True once every silver ticker is known to have a current dimension row; from then on only
+    # the tickers of new rows can be missing, so loads stop scanning all of silver for them.
+    dim_covers_silver: bool = False
     _scratch_seq: int = field(default=0, repr=False)
 
     @property
@@ -285,9 +288,11 @@ def apply_bronze_rows(wh: Warehouse, bronze_rows: DataFrame, as_of, incoming_win
     updates = silver_records(bronze_rows, as_of)
     merge_silver(wh, updates, as_of, incoming_wins=incoming_wins)
     before = wh.dim()
-    new_tickers = new_ticker_codes(before, wh.silver()).count()
+    candidates = updates if wh.dim_covers_silver else wh.silver()
+    new_tickers = new_ticker_codes(before, candidates).count()
     if new_tickers:
-        wh.write_dim(merge_dim_ticker(before, wh.silver(), as_of))
+        wh.write_dim(merge_dim_ticker(before, candidates, as_of))
+    wh.dim_covers_silver = True
     bars = merge_fact(wh, touched_minutes(valid_bronze(bronze_rows)), as_of)
     return {"new_tickers": new_tickers, "bars_written": bars}
 
