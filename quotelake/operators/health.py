@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.calendar import local_time, market_status, status_at
+from quotelake.functions.calendar import is_weekend, local_time, market_status, status_at, with_holiday_flag
 from quotelake.functions.expressions import minus_days, minus_hours, minutes_between, ts_lit
 
 # Health panel thresholds in minutes: good up to the first, watch up to the second, else delayed.
@@ -104,3 +104,57 @@ def session_coverage(staging: DataFrame, holidays: DataFrame) -> DataFrame:
         F.col("session_minutes").cast("bigint"),
         (F.col("minutes_with_ticks") / F.col("session_minutes")).cast("double").alias("coverage"),
     )
+
+
+def outage_windows(staging: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Runs of consecutive trading-session minutes in which no ticker landed any staging row,
+    between staging's first and last row (minutes after the newest row cannot be judged yet).
+
+    The minute grid (trading days x session minutes) is derived from staging's date range, so it
+    grows with days, not rows; ticks reduce to distinct (date, minute) pairs with map-side
+    combining; islands are numbered per (date, session) by `minute - row_number()`.
+    """
+    local = local_time(F.col("time"))
+    seen = (
+        market_status(staging.select("time"), "time", holidays)
+        .where(F.col("status") == "trading")
+        .select(F.to_date(local).alias("trade_date"), (F.hour(local) * 60 + F.minute(local)).alias("minute"))
+        .distinct()
+    )
+    span = staging.agg(
+        F.date_trunc("minute", F.min(local)).alias("_first_minute"), F.date_trunc("minute", F.max(local)).alias("_last_minute")
+    )
+    days = span.select(
+        "_first_minute", "_last_minute",
+        F.explode(F.sequence(F.to_date("_first_minute"), F.to_date("_last_minute"))).alias("trade_date"),
+    )
+    days = with_holiday_flag(days, "trade_date", holidays).where(~F.col("_is_holiday") & ~is_weekend(F.col("trade_date")))
+    sessions = [
+        F.struct(F.lit(name).alias("session"), F.sequence(F.lit(start), F.lit(end)).alias("minutes"))
+        for name, start, end in SESSIONS
+    ]
+    grid = (
+        days.select("trade_date", "_first_minute", "_last_minute", F.explode(F.array(*sessions)).alias("_s"))
+        .select("trade_date", "_first_minute", "_last_minute", F.col("_s.session").alias("session"),
+                F.explode("_s.minutes").alias("minute"))
+        .withColumn("_at", F.timestamp_add("MINUTE", F.col("minute"), F.col("trade_date").cast("timestamp")))
+        .where(F.col("_at").between(F.col("_first_minute"), F.col("_last_minute")))
+        .select("trade_date", "session", "minute")
+    )
+    empty = grid.join(seen, ["trade_date", "minute"], "left_anti")
+    w = Window.partitionBy("trade_date", "session").orderBy("minute")
+    islands = empty.withColumn("_island", F.col("minute") - F.row_number().over(w))
+    runs = islands.groupBy("trade_date", "session", "_island").agg(
+        F.min("minute").alias("_start"), F.max("minute").alias("_end"), F.count(F.lit(1)).alias("minutes")
+    )
+
+    def clock(m):
+        return F.format_string("%02d:%02d", (m / 60).cast("int"), m % 60)
+
+    return runs.select(
+        "trade_date",
+        "session",
+        clock(F.col("_start")).alias("start_minute"),
+        clock(F.col("_end")).alias("end_minute"),
+        F.col("minutes").cast("bigint"),
+    )

@@ -589,3 +589,8 @@ def daily_vwap_bars(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF) -
 def session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each trading session's minutes in which a ticker had at least one staging tick."""
     return health.session_coverage(load(spark, data_dir, "staging_quotes"), load(spark, data_dir, "market_holidays"))
+
+
+def outage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of trading minutes in which no ticker landed any staging row."""
+    return health.outage_windows(load(spark, data_dir, "staging_quotes"), load(spark, data_dir, "market_holidays"))
