@@ -1,9 +1,12 @@
 """The warehouse load: bronze -> silver -> ticker dimension -> one-minute fact, as Parquet tables.
 
-Silver is partitioned by market-local `trade_date` and the fact by `date_sk`.  Upserts compute
-the merged rows of the *touched* partitions only, write them to a scratch folder, then publish
-them with dynamic partition overwrite, so untouched dates are never rewritten and a reader
-never sees a half-written partition of the target.  The load watermark is written last: a run
+Silver is partitioned by market-local `trade_date` and `trade_hour`, the fact by `date_sk`.
+Upserts compute the merged rows of the *touched* partitions only, write them to a scratch
+folder, then publish them with dynamic partition overwrite, so untouched partitions are never
+rewritten and a reader never sees a half-written partition of the target.  Silver is split by
+hour because an increment is mostly the current hour plus a few late ticks: an upsert rewrites
+those hours, not whole days of ticks.  The fact holds one row per ticker and minute, so a whole
+date of it is small.  The load watermark is written last: a run
 that fails before it can simply be repeated (every write is keyed by the increment it holds).
 
 No MERGE statement is needed (plain Parquet has none); every step is a DataFrame plan.
@@ -16,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.calendar import local_date
+from quotelake.functions.calendar import local_date, local_time
 from quotelake.functions.expressions import MICROS_PER_HOUR, ts_lit
 from quotelake.operators.bars import ohlcv_bars
 from quotelake.operators.dims import merge_dim_ticker
@@ -41,12 +44,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def publish_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+def publish_partitions(df: DataFrame, path: str, partition_cols) -> None:
     """Replace exactly the partitions present in `df`, leaving every other partition as it is."""
+    cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*cols)
         .parquet(path)
     )
 
@@ -152,20 +156,33 @@ def create_warehouse(
     return wh
 
 
+SILVER_PARTITIONS = ["trade_date", "trade_hour"]
+
+
 def with_trade_date(silver: DataFrame) -> DataFrame:
-    return silver.withColumn("trade_date", local_date(F.col("event_time")))
+    """Add silver's partition columns: the market-local date and hour of the event."""
+    local = local_time(F.col("event_time"))
+    return silver.withColumn("trade_date", F.to_date(local)).withColumn("trade_hour", F.hour(local))
 
 
 def clustered_silver(silver: DataFrame) -> DataFrame:
-    """Silver ordered for writing: range-partitioned on (date, ticker, time) so a busy date - or a
-    busy ticker within it - spreads over several tasks and files, each sorted by ticker and time
-    so Parquet statistics let single-ticker reads skip row groups."""
+    """Silver ordered for writing: range-partitioned on (date, hour, ticker, time) so a busy hour -
+    or a busy ticker within it - spreads over several tasks and files, each sorted by ticker and
+    time so Parquet statistics let single-ticker reads skip row groups."""
     return (
-        silver.repartitionByRange("trade_date", "ticker", "event_time")
-        .sortWithinPartitions("trade_date", "ticker", "event_time")
+        silver.repartitionByRange(*SILVER_PARTITIONS, "ticker", "event_time")
+        .sortWithinPartitions(*SILVER_PARTITIONS, "ticker", "event_time")
     )
 
 
+def in_partitions(pairs: list) -> Column:
+    """A filter on (trade_date, trade_hour) that Spark prunes to exactly the listed partitions."""
+    cond = F.lit(False)
+    for day, hour in pairs:
+        cond = cond | ((F.col("trade_date") == F.lit(day)) & (F.col("trade_hour") == F.lit(hour)))
+    return cond
+
+
 def clustered_fact(fact: DataFrame) -> DataFrame:
     return fact.repartitionByRange("date_sk", "ticker", "bucket_minute").sortWithinPartitions(
         "date_sk", "ticker", "bucket_minute"
@@ -174,7 +191,7 @@ def clustered_fact(fact: DataFrame) -> DataFrame:
 
 def write_silver_full(silver: DataFrame, path: str) -> None:
     """Lay silver out by market-local date."""
-    clustered_silver(with_trade_date(silver)).write.mode("overwrite").partitionBy("trade_date").parquet(path)
+    clustered_silver(with_trade_date(silver)).write.mode("overwrite").partitionBy(*SILVER_PARTITIONS).parquet(path)
 
 
 def write_fact_full(fact: DataFrame, path: str) -> None:
@@ -203,13 +220,14 @@ def star_join(fact: DataFrame, dim: DataFrame, current_only: bool = True) -> Dat
     return fact.join(codes, fact["ticker_sk"] == codes["_sk"]).drop("_sk")
 
 
-def _touched_values(df: DataFrame, col: str) -> list:
+def _touched_partitions(df: DataFrame, cols: list[str]) -> list:
     """The distinct partition values an increment touches: the only data a merge collects."""
-    return [r[0] for r in df.select(col).distinct().collect() if r[0] is not None]
+    rows = df.select(*cols).distinct().collect()
+    return [tuple(r) for r in rows if all(v is not None for v in r)]
 
 
 def merge_silver(wh: Warehouse, updates: DataFrame, as_of, incoming_wins: bool = True) -> list:
-    """Upsert cleaned rows into silver on (ticker, event_time); returns the dates rewritten.
+    """Upsert cleaned rows into silver on (ticker, event_time); returns the partitions rewritten.
 
     With `incoming_wins` an update replaces the stored row; otherwise the version order of
     silver decides (latest ingest first), which makes the result independent of load order.
@@ -217,11 +235,11 @@ def merge_silver(wh: Warehouse, updates: DataFrame, as_of, incoming_wins: bool =
     """
     spark = wh.spark
     updates = with_trade_date(updates.select(*SILVER_COLUMNS))
-    dates = _touched_values(updates, "trade_date")
-    if not dates:
+    touched = _touched_partitions(updates, SILVER_PARTITIONS)
+    if not touched:
         return []
     if _exists(spark, wh.silver_path):
-        existing = wh.silver().where(F.col("trade_date").isin(dates)).select(*SILVER_COLUMNS, "trade_date")
+        existing = wh.silver().where(in_partitions(touched)).select(*SILVER_COLUMNS, *SILVER_PARTITIONS)
     else:
         existing = updates.limit(0)
     both = existing.withColumn("_incoming", F.lit(0)).unionByName(updates.withColumn("_incoming", F.lit(1)))
@@ -232,11 +250,11 @@ def merge_silver(wh: Warehouse, updates: DataFrame, as_of, incoming_wins: bool =
     ).withColumn("_rn", F.row_number().over(w.orderBy(*order, F.col("_incoming").desc())))
     merged = ranked.where(F.col("_rn") == 1).withColumn(
         "load_ts", F.coalesce(F.col("_stored_load"), F.col("load_ts"))
-    ).select(*SILVER_COLUMNS, "trade_date")
+    ).select(*SILVER_COLUMNS, *SILVER_PARTITIONS)
     staged = wh.scratch("silver")
-    clustered_silver(merged).write.mode("overwrite").partitionBy("trade_date").parquet(staged)
-    publish_partitions(spark.read.parquet(staged), wh.silver_path, "trade_date")
-    return dates
+    clustered_silver(merged).write.mode("overwrite").partitionBy(*SILVER_PARTITIONS).parquet(staged)
+    publish_partitions(spark.read.parquet(staged), wh.silver_path, SILVER_PARTITIONS)
+    return touched
 
 
 def touched_minutes(valid_rows: DataFrame) -> DataFrame:
@@ -252,12 +270,13 @@ def merge_fact(wh: Warehouse, touched: DataFrame, as_of) -> int:
     tick never leaves a partial bar; other bars of the touched dates stay as they are.  Returns
     the number of bars written."""
     spark = wh.spark
-    touched = touched.withColumn("_trade_date", local_date(F.col("bucket_minute")))
-    per_date = touched.groupBy("_trade_date").agg(F.count(F.lit(1)).alias("n")).collect()
-    dates = [r["_trade_date"] for r in per_date]
+    local = local_time(F.col("bucket_minute"))
+    touched = touched.withColumn("_trade_date", F.to_date(local)).withColumn("_trade_hour", F.hour(local))
+    per_hour = touched.groupBy("_trade_date", "_trade_hour").agg(F.count(F.lit(1)).alias("n")).collect()
+    dates = sorted({r["_trade_date"] for r in per_hour})
     if not dates:
         return 0
-    silver = wh.silver().where(F.col("trade_date").isin(dates))
+    silver = wh.silver().where(in_partitions([(r["_trade_date"], r["_trade_hour"]) for r in per_hour]))
     keys = touched.select("ticker", "bucket_minute")
     rows = silver.join(
         keys.withColumnRenamed("ticker", "_t").withColumnRenamed("bucket_minute", "_m"),
@@ -279,7 +298,7 @@ def merge_fact(wh: Warehouse, touched: DataFrame, as_of) -> int:
     staged = wh.scratch("fact")
     clustered_fact(merged).write.mode("overwrite").partitionBy("date_sk").parquet(staged)
     publish_partitions(spark.read.parquet(staged), wh.fact_path, "date_sk")
-    return sum(r["n"] for r in per_date)
+    return sum(r["n"] for r in per_hour)
 
 
 def apply_bronze_rows(wh: Warehouse, bronze_rows: DataFrame, as_of, incoming_wins: bool = False) -> dict:
@@ -427,8 +446,8 @@ def backfill(wh: Warehouse, bronze: DataFrame, start: str, end: str, as_of) -> D
     in_range = local_date(F.col("event_time")).between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
     silver = with_trade_date(silver_records(bronze.where(in_range), as_of))
     staged = wh.scratch("backfill-silver")
-    clustered_silver(silver).write.mode("overwrite").partitionBy("trade_date").parquet(staged)
-    publish_partitions(spark.read.parquet(staged), wh.silver_path, "trade_date")
+    clustered_silver(silver).write.mode("overwrite").partitionBy(*SILVER_PARTITIONS).parquet(staged)
+    publish_partitions(spark.read.parquet(staged), wh.silver_path, SILVER_PARTITIONS)
     rebuilt = spark.read.parquet(staged)
     bars = fact_rows(ohlcv_bars(rebuilt), wh.dim(), as_of)
     staged_fact = wh.scratch("backfill-fact")
