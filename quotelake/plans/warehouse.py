@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,10 +39,12 @@ FACT_COLUMNS = ["quote_1m_sk", "ticker_sk", *BAR_COLUMNS, "load_ts"]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+    """Whether a Parquet table has been written at `path` (reading its schema is enough)."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
 
 
 def publish_partitions(df: DataFrame, path: str, partition_cols) -> None:
@@ -88,6 +91,29 @@ class Warehouse:
     def state_path(self, version: int | None = None) -> str:
         return f"{self.root}/load_state/v{self.state_version if version is None else version}"
 
+    @property
+    def pointer_path(self) -> str:
+        return f"{self.root}/_current"
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, base_bronze: str | None = None) -> "Warehouse":
+        """Reopen a warehouse written by an earlier process: its pointer table names the current
+        dimension and state versions."""
+        wh = cls(spark, root, base_bronze=base_bronze)
+        if _exists(spark, wh.pointer_path):
+            row = spark.read.parquet(wh.pointer_path).first()
+            wh.dim_version, wh.state_version = row["dim_version"], row["state_version"]
+            wh.dim_covers_silver = row["dim_covers_silver"]
+        return wh
+
+    def save_pointer(self) -> None:
+        """Record the current versions.  Written after the version it names, so a reader never
+        follows the pointer to a half-written table."""
+        self.spark.createDataFrame(
+            [(self.dim_version, self.state_version, self.dim_covers_silver)],
+            "dim_version int, state_version int, dim_covers_silver boolean",
+        ).coalesce(1).write.mode("overwrite").parquet(self.pointer_path)
+
     def scratch(self, name: str) -> str:
         self._scratch_seq += 1
         return f"{self.root}/_scratch/{name}-{self._scratch_seq}"
@@ -125,6 +151,7 @@ class Warehouse:
         target = self.dim_version + 1
         dim.select(*DIM_TICKER_COLUMNS).coalesce(1).write.mode("overwrite").parquet(self.dim_path(target))
         self.dim_version = target
+        self.save_pointer()
 
     def write_state(self, state: DataFrame) -> None:
         target = self.state_version + 1
@@ -132,6 +159,7 @@ class Warehouse:
             self.state_path(target)
         )
         self.state_version = target
+        self.save_pointer()
 
 
 def create_warehouse(
@@ -311,7 +339,9 @@ def apply_bronze_rows(wh: Warehouse, bronze_rows: DataFrame, as_of, incoming_win
     new_tickers = new_ticker_codes(before, candidates).count()
     if new_tickers:
         wh.write_dim(merge_dim_ticker(before, candidates, as_of))
-    wh.dim_covers_silver = True
+    if not wh.dim_covers_silver:
+        wh.dim_covers_silver = True
+        wh.save_pointer()
     bars = merge_fact(wh, touched_minutes(valid_bronze(bronze_rows)), as_of)
     return {"new_tickers": new_tickers, "bars_written": bars}
 

@@ -26,7 +26,10 @@ def stream_warehouse(
     """Start the feed over a streaming bronze DataFrame."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_bronze_rows(wh, batch, as_of, incoming_wins=False)
+        # Reopen from the pointer table, so a query restarted in a new process continues from
+        # the versions the previous one wrote.
+        current = Warehouse.open(wh.spark, wh.root, wh.base_bronze)
+        apply_bronze_rows(current, batch, as_of, incoming_wins=False)
 
     writer = bronze.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load_batch)
     if available_now:

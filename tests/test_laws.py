@@ -81,12 +81,19 @@ def test_stream_ingest_equals_batch_and_keeps_every_envelope_once(spark, sf001,
     assert (log[0], log[1]) == (streamed.count(), rejected.count())
 
 
-def test_stream_warehouse_equals_one_batch_build(spark, sf001, scratch):
+def test_stream_warehouse_equals_one_batch_build_across_a_restart(spark, sf001, scratch):
     src = f"{scratch}/src"
-    split_table(sf001, "bronze_quotes", src, "ingest_time", 3)
-    wh = warehouse.create_warehouse(spark, None, load(spark, sf001, "ticker_dim"), None, AS_OF, root=f"{scratch}/wh", build=False)
-    query = stream_wh.stream_warehouse(stream_table(spark, src, "bronze_quotes"), wh, f"{scratch}/chk", AS_OF, available_now=True)
-    query.awaitTermination()
+    later = split_table(sf001, "bronze_quotes", src, "ingest_time", 3, first=1)
+    root, checkpoint = f"{scratch}/wh", f"{scratch}/chk"
+    warehouse.create_warehouse(spark, None, load(spark, sf001, "ticker_dim"), None, AS_OF, root=root, build=False)
+    for _ in range(2):
+        # Each run stands for a new process: the warehouse is reopened from its folder.
+        wh = warehouse.Warehouse.open(spark, root)
+        query = stream_wh.stream_warehouse(stream_table(spark, src, "bronze_quotes"), wh, checkpoint, AS_OF, available_now=True)
+        query.awaitTermination()
+        while later:
+            later.pop(0)()
+    wh = warehouse.Warehouse.open(spark, root)
     bronze = load(spark, sf001, "bronze_quotes")
     expected_silver = silver_records(bronze, AS_OF)
     cols = [c for c in SILVER_COLUMNS if c != "load_ts"]
