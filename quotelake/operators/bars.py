@@ -168,3 +168,44 @@ def daily_bars(bars: DataFrame) -> DataFrame:
         vwap.cast("decimal(18,6)").alias("vwap"),
         F.col("bars").cast("bigint"),
     )
+
+
+def intraday_returns(bars: DataFrame) -> DataFrame:
+    """Per ticker and market-local date, percent returns from minute bars inside the trading
+    sessions: morning (first open to last close, 09:00-11:30), afternoon (13:00-15:00), the
+    lunch-break gap (last morning close to first afternoon open) and the whole day.  Null when a
+    session has no bar or its base price is 0; rounded half-up to 6 places.  One aggregate per
+    (ticker, date) with conditional `min_by`/`max_by`, so no join and no per-ticker window."""
+    local = F.from_utc_timestamp(F.col("bucket_minute"), "+07:00")
+    minute = F.hour(local) * 60 + F.minute(local)
+    morning = minute.between(9 * 60, 11 * 60 + 30)
+    afternoon = minute.between(13 * 60, 15 * 60)
+    in_session = morning | afternoon
+
+    def first_open(cond):
+        return F.min_by("open_price", F.when(cond, F.col("bucket_minute")))
+
+    def last_close(cond):
+        return F.max_by("close_price", F.when(cond, F.col("bucket_minute")))
+
+    day = bars.groupBy("ticker", "date_sk").agg(
+        first_open(morning).alias("_m_open"),
+        last_close(morning).alias("_m_close"),
+        first_open(afternoon).alias("_a_open"),
+        last_close(afternoon).alias("_a_close"),
+        first_open(in_session).alias("_d_open"),
+        last_close(in_session).alias("_d_close"),
+    ).where(F.col("_d_open").isNotNull())
+
+    def ret(end: str, start: str):
+        base = F.col(start)
+        return F.when(base != 0, pct_of((F.col(end) - base).cast("decimal(19,4)"), base, 6))
+
+    return day.select(
+        "ticker",
+        F.to_date(F.col("date_sk").cast("string"), "yyyyMMdd").alias("trade_date"),
+        ret("_m_close", "_m_open").alias("morning_return"),
+        ret("_a_open", "_m_close").alias("lunch_gap"),
+        ret("_a_close", "_a_open").alias("afternoon_return"),
+        ret("_d_close", "_d_open").alias("day_return"),
+    )

@@ -594,3 +594,8 @@ def session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def outage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of trading minutes in which no ticker landed any staging row."""
     return health.outage_windows(load(spark, data_dir, "staging_quotes"), load(spark, data_dir, "market_holidays"))
+
+
+def intraday_returns(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF) -> DataFrame:
+    """Session returns and the lunch-break gap per ticker and market date, from minute bars."""
+    return bar_ops.intraday_returns(ohlcv_bars(spark, data_dir, as_of))
