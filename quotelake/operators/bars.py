@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.calendar import date_key
@@ -78,15 +78,21 @@ def enrich_from_previous(bars: DataFrame, prev_col: str) -> DataFrame:
     )
 
 
-def enrich_bars(bars: DataFrame) -> DataFrame:
+def enrich_bars(bars: DataFrame, few_per_ticker: bool = False) -> DataFrame:
     """Previous close across gaps and days, absolute and percent change for every bar.
 
-    The lag runs per (ticker, date) and bridges dates through a per-day summary, so a ticker
-    with years of minutes is not one task (see `lag_across_chunks`).
+    Over a bar history the lag runs per (ticker, date) and bridges dates through a per-day
+    summary, so a ticker with years of minutes is not one task (see `lag_across_chunks`).  When
+    the caller has already cut each ticker to a few bars (`few_per_ticker`), one plain window per
+    ticker is bounded and avoids reading the input twice.
     """
-    with_prev = lag_across_chunks(
-        bars, "ticker", "date_sk", [F.col("bucket_minute")], "close_price", "_prev"
-    )
+    if few_per_ticker:
+        w = Window.partitionBy("ticker").orderBy("bucket_minute")
+        with_prev = bars.withColumn("_prev", F.lag("close_price").over(w))
+    else:
+        with_prev = lag_across_chunks(
+            bars, "ticker", "date_sk", [F.col("bucket_minute")], "close_price", "_prev"
+        )
     return enrich_from_previous(with_prev, "_prev").select(*ENRICHED_COLUMNS)
 
 

@@ -85,7 +85,7 @@ def recent_bars(bronze: DataFrame, as_of, minutes: int) -> DataFrame:
 def latest_enriched_bars(bronze: DataFrame, as_of) -> DataFrame:
     """Each ticker's newest enriched bar over all history.  Only its previous bar is needed for
     the previous close, so two bars per ticker are built instead of the whole history."""
-    return latest_bar_per_ticker(enrich_bars(recent_bars(bronze, as_of, 2)))
+    return latest_bar_per_ticker(enrich_bars(recent_bars(bronze, as_of, 2), few_per_ticker=True))
 
 
 def quotes_from_enriched(latest: DataFrame) -> DataFrame:
