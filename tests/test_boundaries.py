@@ -202,3 +202,16 @@ def test_helpers_for_layers(spark, sf0001):
     times = spark.createDataFrame([("2024-01-02T02:00:00Z",), ("2024-01-02 09:00:00",), ("junk",)], "t string")
     shown = [r.t for r in to_market_time(times, "t", as_text=True).collect()]
     assert shown == ["2024-01-02 09:00:00", "2024-01-02 09:00:00", "N/A"]
+
+
+def test_star_join_by_surrogate_key(spark):
+    from quotelake.plans.warehouse import star_join
+
+    dim = spark.createDataFrame(
+        [(1, "AAA", True), (2, "BBB", False), (3, "BBB", True)], "ticker_sk bigint, ticker_code string, is_current boolean"
+    )
+    fact = spark.createDataFrame([(1, 10), (2, 20), (3, 30), (9, 90)], "ticker_sk bigint, volume bigint")
+    current = {(r.ticker_sk, r.ticker_code) for r in star_join(fact, dim).collect()}
+    every = {(r.ticker_sk, r.ticker_code) for r in star_join(fact, dim, current_only=False).collect()}
+    assert current == {(1, "AAA"), (3, "BBB")}
+    assert every == {(1, "AAA"), (2, "BBB"), (3, "BBB")}
