@@ -371,15 +371,15 @@ def extract_increment(staging: DataFrame, watermark, as_of, limit: int = SYNC_BA
     """The next increment after the watermark, oldest first: every row whose cursor is at most
     the `limit`-th smallest cursor above the mark, so rows tied at the cut-off all come.
 
-    The cut-off is one top-k (TakeOrderedAndProject: each task keeps its `limit` smallest
-    cursors) evaluated once as a scalar subquery, as is the candidate count; the increment is
-    then a plain range filter - no global sort of staging.
+    The cut-off is the largest of the `limit` smallest cursors: one top-k (TakeOrderedAndProject,
+    each task keeps its `limit` smallest) evaluated once as a scalar subquery.  With fewer
+    candidates than `limit` it is simply the largest candidate, so the same filter takes them
+    all.  The increment is then a plain range filter - no global sort of staging.
     """
     cur = cursor_expr(cursor, as_of)
     candidates = staging.where(cur > F.lit(watermark))
     cutoff = candidates.select(cur.alias("_c")).orderBy("_c").limit(limit).agg(F.max("_c")).scalar()
-    counted = candidates.agg(F.count(F.lit(1))).scalar()
-    return candidates.where((counted < limit) | (cur <= cutoff)).select(*STAGING_COLUMNS)
+    return candidates.where(cur <= cutoff).select(*STAGING_COLUMNS)
 
 
 def staging_as_bronze(rows: DataFrame) -> DataFrame:
