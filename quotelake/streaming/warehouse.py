@@ -29,7 +29,13 @@ def stream_warehouse(
         # Reopen from the pointer table, so a query restarted in a new process continues from
         # the versions the previous one wrote.
         current = Warehouse.open(wh.spark, wh.root, wh.base_bronze)
-        apply_bronze_rows(current, batch, as_of, incoming_wins=False)
+        # The batch is read by every step (silver, dimension, bars); keep it for the batch's
+        # duration instead of re-reading the source each time.
+        rows = batch.persist()
+        try:
+            apply_bronze_rows(current, rows, as_of, incoming_wins=False)
+        finally:
+            rows.unpersist()
 
     writer = bronze.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load_batch)
     if available_now:
