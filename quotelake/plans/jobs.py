@@ -476,7 +476,7 @@ def _bronze_warehouse(spark, data_dir, as_of, build=True, with_state=True) -> wa
 
 def extract_increment(spark: SparkSession, data_dir: str, as_of=SYNC_AS_OF, limit: int = 5000, cursor: str = "time") -> DataFrame:
     """The next bounded staging increment after the load watermark, ties at the cut-off included."""
-    mark = warehouse.load_mark(load(spark, data_dir, "load_state"), as_of)
+    mark = warehouse.load_mark(spark, load(spark, data_dir, "load_state"), as_of)
     return warehouse.extract_increment(load(spark, data_dir, "staging_quotes"), mark, as_of, limit, cursor)
 
 

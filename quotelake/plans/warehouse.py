@@ -349,9 +349,8 @@ def apply_bronze_rows(wh: Warehouse, bronze_rows: DataFrame, as_of, incoming_win
 # ------------------------------------------------------------------ incremental loads
 
 
-def load_mark(state: DataFrame | None, as_of, key: str = SYNC_STATE_KEY):
+def load_mark(spark: SparkSession, state: DataFrame | None, as_of, key: str = SYNC_STATE_KEY):
     """The stored mark for `key`, or `as_of` minus the bootstrap window when missing or null."""
-    spark = SparkSession.getActiveSession()
     default_expr = F.timestamp_micros(F.unix_micros(ts_lit(as_of)) - F.lit(BOOTSTRAP_HOURS * MICROS_PER_HOUR))
     default = spark.range(1).select(default_expr.alias("d")).first()["d"]
     if state is None:
@@ -422,7 +421,7 @@ def sync_increment(
     """
     spark = wh.spark
     state = wh.state() if wh.state_version else None
-    mark = load_mark(state, as_of, state_key)
+    mark = load_mark(spark, state, as_of, state_key)
     increment_path = wh.scratch("increment")
     extract_increment(staging, mark, as_of, limit, cursor).write.mode("overwrite").parquet(increment_path)
     increment = spark.read.parquet(increment_path)
