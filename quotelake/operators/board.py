@@ -321,3 +321,29 @@ def sector_breadth(latest_quotes: DataFrame, dim_ticker: DataFrame) -> DataFrame
             F.avg(pct).cast("double").alias("avg_percent_change"),
         )
     )
+
+
+def sector_rotation(bars: DataFrame, dim_ticker: DataFrame) -> DataFrame:
+    """Per sector of the current listing and market-local date: traded value (turnover), its share
+    of the day's total, and the change of that share from the sector's previous trading day.
+
+    Bars reduce to (ticker, date) totals with map-side combining before the listing join; the
+    windows then run over sector-day totals only - a handful of rows per date or sector.
+    """
+    daily = bars.groupBy("ticker", "date_sk").agg(F.sum("turnover").alias("_value"))
+    current = dim_ticker.where(F.col("is_current")).select(F.col("ticker_code").alias("_code"), F.col("sector").alias("_sector"))
+    joined = daily.join(current, daily["ticker"] == current["_code"], "left")
+    sectors = joined.groupBy(F.coalesce(F.col("_sector"), F.lit("unknown")).alias("sector"), "date_sk").agg(
+        F.sum("_value").alias("turnover")
+    )
+    day_total = F.sum("turnover").over(Window.partitionBy("date_sk"))
+    share = F.when(day_total > 0, F.round(F.col("turnover").cast("decimal(38,18)") / day_total * 100, 6))
+    with_share = sectors.withColumn("share_pct", share.cast("decimal(18,6)"))
+    previous = F.lag("share_pct").over(Window.partitionBy("sector").orderBy("date_sk"))
+    return with_share.select(
+        "sector",
+        F.to_date(F.col("date_sk").cast("string"), "yyyyMMdd").alias("trade_date"),
+        F.col("turnover").cast("decimal(24,4)").alias("turnover"),
+        "share_pct",
+        (F.col("share_pct") - previous).cast("decimal(18,6)").alias("share_change"),
+    )

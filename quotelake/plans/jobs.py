@@ -599,3 +599,8 @@ def outage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def intraday_returns(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF) -> DataFrame:
     """Session returns and the lunch-break gap per ticker and market date, from minute bars."""
     return bar_ops.intraday_returns(ohlcv_bars(spark, data_dir, as_of))
+
+
+def sector_rotation(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF) -> DataFrame:
+    """Each sector's share of the day's traded value and its change from the previous day."""
+    return board.sector_rotation(ohlcv_bars(spark, data_dir, as_of), load(spark, data_dir, "ticker_dim"))
