@@ -48,6 +48,7 @@ READ_ONLY_JOBS = [
     "session_coverage",
     "outage_windows",
     "intraday_returns",
+    "sector_rotation",
 ]
 
 
