@@ -53,7 +53,7 @@ def shingle_sets(column, words: int = SHINGLE_WORDS) -> Iterator[tuple[np.ndarra
         # Rows with fewer words are one shingle: the hash of a missing word is 0.
         shingle = np.zeros(len(word), np.uint64)
         for i in range(words):
-            same = np.flatnonzero(row[i:] == row[: len(row) - i])
+            same = np.flatnonzero(row[i:] == row[: max(0, len(row) - i)])
             shingle[same] += word[same + i] * np.uint64(pow(0x2545F4914F6CDD1D, i + 1, 1 << 64))
         position = np.arange(len(word)) - (np.cumsum(count) - count)[row]
         full = (position == 0) | (position + words <= count[row])
