@@ -38,8 +38,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.SentenceModel:
     """A model from the labelled documents outside the held-out fifth."""
-    labels = load(spark, data_dir, "labels").where(fold(F.col("doc_id"), 5) != 0).select("doc_id", "toxic")
-    return toxicity.fit_toxicity(load(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    labels = load(spark, data_dir, "labels").where(fold(F.col("doc_id"), 5) != 0)
+    return toxicity.fit_toxicity(load(spark, data_dir, "documents"), labels)
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quotelake.llm.batches import RangeHashes, binary_array, mix, one_array, ranges, row_chunks, utf8
 from quotelake.llm.suffixes import equal_prefixes
 
-GRAM_BYTES = 14
+GRAM_BYTES = 20
 PAGE_BYTES = 4 << 20
 _LAST = np.iinfo(np.int64).max
 

@@ -21,7 +21,7 @@ from quotelake.llm.batches import FOLDED_CODES, RangeHashes, mix, row_chunks, ut
 WEIGHT_BITS = 20
 SAMPLE_ROWS = 12_000
 #: Standard deviations by which a word must be more frequent in toxic documents than in others.
-LEAST_EXCESS = 4
+LEAST_EXCESS = 3.5
 LEAST_DOCUMENTS = 3
 #: Lengths in bytes of the word beginnings that count beside whole words.
 BEGINNINGS = (5, 6, 7, 8, 9)
@@ -73,26 +73,30 @@ def _softplus(x: np.ndarray) -> np.ndarray:
 def train(texts: pa.ChunkedArray, toxic: np.ndarray, rounds: int = 150) -> SentenceModel:
     """Weights that make the documents' labels likely, by gradient steps over all of `texts`."""
     size, start = 1 << WEIGHT_BITS, -4.0
-    words, sentences, documents, done = [], [], [], 0
+    weights = np.zeros(size, np.float32)
     _, offsets = utf8(texts)
+
+    # Only words that are clearly more frequent in toxic documents can explain a label.
+    held, bad = np.zeros(size), np.zeros(size)
+    for (first, last), (word, sentence, row, _, _) in zip(row_chunks(offsets), _words(texts), strict=True):
+        word, of = np.divmod(np.unique(word * (last - first) + row[sentence]), last - first)
+        held += np.bincount(word, minlength=size)
+        bad += np.bincount(word, toxic[first + of], size)
+    share = toxic.mean() if len(toxic) else 0.0
+    excess = (bad - share * held) / np.sqrt(np.maximum(share * (1 - share) * held, 1e-9))
+    telling = (excess >= LEAST_EXCESS) & (bad >= LEAST_DOCUMENTS)
+
+    words, sentences, documents, done = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
     for (first, _), (word, sentence, row, _, _) in zip(row_chunks(offsets), _words(texts), strict=True):
-        words.append(word)
-        sentences.append(sentence + done)
+        kept = telling[word]
+        words.append(word[kept])
+        sentences.append(sentence[kept] + done)
         documents.append(row + first)
         done += len(row)
-    weights = np.zeros(size, np.float32)
     if not done:
         return SentenceModel(weights, start)
-    word, sentence, document = map(np.concatenate, (words, sentences, documents))
-    # Only words that are clearly more frequent in toxic documents can explain a label.
-    pairs = np.unique(word * len(toxic) + document[sentence])
-    held, of = np.divmod(pairs, len(toxic))
-    n, bad = np.bincount(held, minlength=size), np.bincount(held, toxic[of], size)
-    share = toxic.mean()
-    excess = (bad - share * n) / np.sqrt(np.maximum(share * (1 - share) * n, 1e-9))
-    kept = ((excess >= LEAST_EXCESS) & (bad >= LEAST_DOCUMENTS))[word]
-    used, word = np.unique(word[kept], return_inverse=True)
-    sentence = sentence[kept]
+    sentence, document = np.concatenate(sentences), np.concatenate(documents)
+    used, word = np.unique(np.concatenate(words), return_inverse=True)
     w = np.append(np.zeros(len(used)), start)
     speed, pace = np.zeros(len(w)), np.zeros(len(w))
     for step in range(1, rounds + 1):
@@ -110,11 +114,14 @@ def train(texts: pa.ChunkedArray, toxic: np.ndarray, rounds: int = 150) -> Sente
     return SentenceModel(weights, float(w[-1]))
 
 
-def fit_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> SentenceModel:
-    """Train on `labelled` (text, toxic 0 or 1), on `sample_rows` of its rows at most, which are
-    drawn by hash.  Rows without a label are left out.  Without rows, every score is near 0."""
-    rows = labelled.where(F.col("toxic").isNotNull()).select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    sample = rows.orderBy(F.xxhash64("text"), "toxic").limit(sample_rows).toArrow()
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> SentenceModel:
+    """Train on the texts of `docs` (doc_id, text) that `labels` (doc_id, toxic 0 or 1) marks, on
+    `sample_rows` labels at most, which are drawn by hash.  The sample is small enough to broadcast,
+    so no document is shuffled.  Null labels are left out.  Without rows, every score is near 0."""
+    marked = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    drawn = marked.orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows)
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    sample = texts.join(F.broadcast(drawn), "doc_id").select("text", "toxic").orderBy(F.xxhash64("text"), "toxic").toArrow()
     return train(sample["text"], sample["toxic"].to_numpy() > 0)
 
 

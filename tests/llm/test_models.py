@@ -23,20 +23,20 @@ def test_toxicity_finds_documents_and_sentences(spark, make_docs):
         if toxic:
             own[rnd.randrange(len(own))] += f", you {rnd.choice(['grumblefoot', 'nogwit', 'snarkel'])}"
         rows.append((i, ". ".join(own).capitalize(), toxic))
-    train = spark.createDataFrame([r[1:] for r in rows[:600]] + [(None, 1), ("x", None)], "text string, toxic int")
-    model = fit_toxicity(train)
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows[:600]] + [(None, 1), (-1, None), (-2, 1)], "doc_id long, toxic int")
+    model = fit_toxicity(make_docs([r[:2] for r in rows] + [(-2, None)]), labels)
     tested = make_docs([r[:2] for r in rows[600:]] + [(None, None), (1, ""), (2, "?!")])
     got = score_toxicity(tested, model).collect()
     assert len(got) == 303
-    labels = {r[0]: r[2] for r in rows[600:]}
+    toxic_ids = {r[0] for r in rows[600:] if r[2]}
     for r in got:
-        toxic = labels.get(r.row.doc_id, 0)
-        assert (r.score >= 0.5) == bool(toxic)
+        toxic = r.row.doc_id in toxic_ids
+        assert (r.score >= 0.5) == toxic
         blamed = [r.row.text.encode()[s.start : s.end] for s in r.sentences]
-        assert bool(blamed) == bool(toxic)
+        assert bool(blamed) == toxic
         assert all(any(w in b for w in (b"grumblefoot", b"nogwit", b"snarkel")) for b in blamed)
     assert score_toxicity(make_docs([]), model).collect() == []
-    empty = fit_toxicity(train.limit(0))
+    empty = fit_toxicity(make_docs([]), labels)
     assert all(r.score < 0.5 for r in score_toxicity(make_docs([(1, "word")]), empty).collect())
 
 
