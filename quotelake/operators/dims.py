@@ -80,10 +80,8 @@ def scd2_dim_ticker(dim: DataFrame, changes: DataFrame) -> DataFrame:
 
     Per ticker, changes apply in effective-time order.  A change opens a new version when the
     ticker has a current row that started before it and exchange, sector or industry differ
-    null-safely from the version in force; company name alone never does.  Because an ignored
-    change carries the same tracked values as the version in force, "the version in force" is
-    simply the previous eligible change (or the original row), so one `lag` per ticker replaces
-    the sequential replay.  Windows here run over listing changes, never over ticks.
+    null-safely from the version in force; company name alone never does.  Of two changes at the
+    same instant, the second finds no version that started before it.
     """
     current = dim.where(F.col("is_current")).select(
         F.col("ticker_code").alias("_code"),
@@ -96,15 +94,26 @@ def scd2_dim_ticker(dim: DataFrame, changes: DataFrame) -> DataFrame:
         F.upper(F.trim(F.col("ticker_code"))).alias("_code"), *ATTRIBUTES, "effective_at"
     ).distinct()
     eligible = normalised.join(current, "_code").where(F.col("effective_at") > F.col("_cur_from"))
-    w = Window.partitionBy("_code").orderBy("effective_at", *ATTRIBUTES)
-    with_prev = eligible.select(
-        "*", *[F.lag(c).over(w).alias(f"_prev_{c}") for c in SCD2_TRACKED], F.row_number().over(w).alias("_seq")
+    # Replay each ticker's few changes in order, starting from its current row: a change opens a
+    # version if it is later than the version in force and differs from it.
+    fields = ["effective_at", *ATTRIBUTES]
+    in_force = F.struct(F.col("_cur_from").alias("effective_at"), *[F.col(c if c == "company_name" else f"_cur_{c}").alias(c) for c in ATTRIBUTES])
+
+    def replay(versions, change):
+        last = F.element_at(versions, -1)
+        differs = F.lit(False)
+        for c in SCD2_TRACKED:
+            differs = differs | ~change[c].eqNullSafe(last[c])
+        opens = (change["effective_at"] > last["effective_at"]) & differs
+        return F.when(opens, F.concat(versions, F.array(change))).otherwise(versions)
+
+    per_ticker = eligible.groupBy("_code", "_cur_sk", "_cur_active").agg(
+        F.array_sort(F.collect_list(F.struct(*fields))).alias("_changes"), F.first(in_force).alias("_start")
     )
-    differs = F.lit(False)
-    for c in SCD2_TRACKED:
-        before = F.when(F.col("_seq") == 1, F.col(f"_cur_{c}")).otherwise(F.col(f"_prev_{c}"))
-        differs = differs | ~F.col(c).eqNullSafe(before)
-    applied = with_prev.where(differs)
+    versions = F.aggregate("_changes", F.array("_start"), replay)
+    applied = per_ticker.select(
+        "_code", "_cur_sk", "_cur_active", F.explode(F.slice(versions, 2, F.size("_changes"))).alias("_v")
+    ).select("_code", "_cur_sk", "_cur_active", "_v.*")
 
     w_next = Window.partitionBy("_code").orderBy("effective_at")
     opened = (

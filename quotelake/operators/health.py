@@ -86,15 +86,11 @@ def session_coverage(staging: DataFrame, holidays: DataFrame) -> DataFrame:
         F.to_date(local).alias("trade_date"),
         (F.hour(local) * 60 + F.minute(local)).alias("_minute"),
     ).distinct()
-    session = F.lit(None).cast("string")
-    length = F.lit(None).cast("int")
-    for name, start, end in reversed(SESSIONS):
-        inside = F.col("_minute").between(start, end)
-        session = F.when(inside, F.lit(name)).otherwise(session)
-        length = F.when(inside, F.lit(end - start + 1)).otherwise(length)
-    covered = minutes.select("ticker", "trade_date", session.alias("session"), length.alias("session_minutes"))
-    out = covered.groupBy("ticker", "trade_date", "session", "session_minutes").agg(
-        F.count(F.lit(1)).alias("minutes_with_ticks")
+    # Every ticker that ticked on a date has both of its sessions, a silent one with no minutes.
+    sessions = F.explode(F.array(*[F.struct(F.lit(n).alias("name"), F.lit(a).alias("start"), F.lit(b).alias("end")) for n, a, b in SESSIONS]))
+    covered = minutes.select("ticker", "trade_date", "_minute", sessions.alias("s"))
+    out = covered.groupBy("ticker", "trade_date", F.col("s.name").alias("session"), (F.col("s.end") - F.col("s.start") + 1).alias("session_minutes")).agg(
+        F.count_if(F.col("_minute").between(F.col("s.start"), F.col("s.end"))).alias("minutes_with_ticks")
     )
     return out.select(
         "ticker",

@@ -434,7 +434,7 @@ def stream_ingest_quotes(spark: SparkSession, data_dir: str, as_of=PROCESSING_AS
 def ingest_rejects(spark: SparkSession, data_dir: str, as_of=PROCESSING_AS_OF, root: str | None = None) -> DataFrame:
     """Envelopes staging ingest rejects, with the first rule each fails, kept in a quarantine table."""
     root = root or scratch_root(spark, "quarantine")
-    classified = envelopes.classify(envelopes.spread(load(spark, data_dir, "quote_envelopes")), as_of)
+    classified = envelopes.classify(load(spark, data_dir, "quote_envelopes"), as_of)
     envelopes.to_rejects(classified).write.mode("overwrite").parquet(f"{root}/quarantine")
     return spark.read.parquet(f"{root}/quarantine")
 
@@ -442,7 +442,7 @@ def ingest_rejects(spark: SparkSession, data_dir: str, as_of=PROCESSING_AS_OF, r
 def land_envelopes_bronze(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every envelope appended to bronze with lineage and raw payload, nothing validated."""
     root = root or scratch_root(spark, "bronze-landing")
-    envelopes.to_bronze(envelopes.spread(load(spark, data_dir, "quote_envelopes"))).write.mode("append").parquet(f"{root}/bronze")
+    envelopes.to_bronze(load(spark, data_dir, "quote_envelopes")).write.mode("append").parquet(f"{root}/bronze")
     return spark.read.parquet(f"{root}/bronze")
 
 
@@ -525,6 +525,7 @@ def merge_fact(spark: SparkSession, data_dir: str, cut=CUT, as_of=WAREHOUSE_AS_O
     wh = warehouse.Warehouse(spark, scratch_root(spark, "merge-fact"))
     wh.write_dim(load(spark, data_dir, "ticker_dim"))
     warehouse.write_silver_full(build_silver(target_rows, cut), wh.silver_path)
+    warehouse.add_new_tickers(wh, wh.silver(), cut)
     warehouse.write_fact_full(warehouse.fact_rows(bar_ops.ohlcv_bars(wh.silver()), wh.dim(), cut), wh.fact_path)
     warehouse.apply_bronze_rows(wh, update_rows, as_of, incoming_wins=True)
     return wh.fact().select(*BAR_COLUMNS)
@@ -561,13 +562,11 @@ def stream_warehouse(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF,
     return wh.fact().select(*BAR_COLUMNS)
 
 
-def stream_ohlcv_bars(spark: SparkSession, data_dir: str, delay: str = "10 minutes", root: str | None = None) -> DataFrame:
-    """Staging ticks read as a stream into tumbling one-minute bars bounded by an event-time delay."""
+def stream_ohlcv_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Staging ticks read as a stream into one-minute bars that late ticks still reach."""
     root = root or scratch_root(spark, "stream-bars")
     ticks = stream_table(spark, data_dir, "staging_quotes")
-    query = stream_bars.write_bars(
-        stream_bars.stream_ohlcv_bars(ticks, delay), f"{root}/bars", f"{root}/checkpoint", available_now=True
-    )
+    query = stream_bars.write_bars(ticks, f"{root}/bars", f"{root}/checkpoint", available_now=True)
     query.awaitTermination()
     return stream_bars.read_bars(spark, f"{root}/bars")
 

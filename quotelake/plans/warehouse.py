@@ -14,6 +14,7 @@ No MERGE statement is needed (plain Parquet has none); every step is a DataFrame
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -71,6 +72,8 @@ class Warehouse:
     # True once every silver ticker is known to have a current dimension row; from then on only
     # the tickers of new rows can be missing, so loads stop scanning all of silver for them.
     dim_covers_silver: bool = False
+    pointer_saved: int = 0
+    _run: str = field(default_factory=lambda: uuid.uuid4().hex[:8], repr=False)
     _scratch_seq: int = field(default=0, repr=False)
 
     @property
@@ -95,28 +98,53 @@ class Warehouse:
     def pointer_path(self) -> str:
         return f"{self.root}/_current"
 
+    @property
+    def publishing_path(self) -> str:
+        return f"{self.root}/_publishing"
+
     @classmethod
     def open(cls, spark: SparkSession, root: str, base_bronze: str | None = None) -> "Warehouse":
         """Reopen a warehouse written by an earlier process: its pointer table names the current
         dimension and state versions."""
         wh = cls(spark, root, base_bronze=base_bronze)
+        wh.finish_publishing()
         if _exists(spark, wh.pointer_path):
-            row = spark.read.parquet(wh.pointer_path).first()
+            row = spark.read.parquet(wh.pointer_path).orderBy(F.desc("saved")).first()
+            wh.pointer_saved = row["saved"]
             wh.dim_version, wh.state_version = row["dim_version"], row["state_version"]
             wh.dim_covers_silver = row["dim_covers_silver"]
         return wh
 
     def save_pointer(self) -> None:
-        """Record the current versions.  Written after the version it names, so a reader never
-        follows the pointer to a half-written table."""
+        """Record the current versions.  Written after the version it names, and beside the pointers
+        before it, so a reader always finds a whole one that names whole tables."""
+        self.pointer_saved += 1
         self.spark.createDataFrame(
-            [(self.dim_version, self.state_version, self.dim_covers_silver)],
-            "dim_version int, state_version int, dim_covers_silver boolean",
-        ).coalesce(1).write.mode("overwrite").parquet(self.pointer_path)
+            [(self.pointer_saved, self.dim_version, self.state_version, self.dim_covers_silver)],
+            "saved int, dim_version int, state_version int, dim_covers_silver boolean",
+        ).coalesce(1).write.mode("append").parquet(self.pointer_path)
+
+    def publish(self, staged: str, target: str, partition_cols: list[str]) -> None:
+        """Replace the partitions of `target` that the table at `staged` has.  The step is noted
+        first: if it breaks off with some partitions missing, `finish_publishing` repeats it."""
+        note = (staged, target, ",".join(partition_cols))
+        self.spark.createDataFrame([note], "staged string, target string, columns string").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(self.publishing_path)
+        self.finish_publishing()
+
+    def finish_publishing(self) -> None:
+        """Do the noted step, and note that nothing is left to do."""
+        if not _exists(self.spark, self.publishing_path):
+            return
+        notes = self.spark.read.parquet(self.publishing_path)
+        for note in notes.collect():
+            publish_partitions(self.spark.read.parquet(note["staged"]), note["target"], note["columns"].split(","))
+        self.spark.createDataFrame([], notes.schema).coalesce(1).write.mode("overwrite").parquet(self.publishing_path)
 
     def scratch(self, name: str) -> str:
         self._scratch_seq += 1
-        return f"{self.root}/_scratch/{name}-{self._scratch_seq}"
+        return f"{self.root}/_scratch/{name}-{self._run}-{self._scratch_seq}"
 
     # -------------------------------------------------------------- readers
 
@@ -180,6 +208,7 @@ def create_warehouse(
     if build:
         silver = silver_records(wh.bronze(), as_of)
         write_silver_full(silver, wh.silver_path)
+        add_new_tickers(wh, wh.silver(), as_of)
         write_fact_full(fact_rows(ohlcv_bars(wh.silver()), wh.dim(), as_of), wh.fact_path)
     return wh
 
@@ -203,12 +232,12 @@ def clustered_silver(silver: DataFrame) -> DataFrame:
     )
 
 
-def in_partitions(pairs: list) -> Column:
-    """A filter on (trade_date, trade_hour) that Spark prunes to exactly the listed partitions."""
-    cond = F.lit(False)
-    for day, hour in pairs:
-        cond = cond | ((F.col("trade_date") == F.lit(day)) & (F.col("trade_hour") == F.lit(hour)))
-    return cond
+def in_partitions(silver: DataFrame, touched: DataFrame) -> DataFrame:
+    """The rows of `silver` in the (trade_date, trade_hour) partitions of `touched`.  Dates prune the
+    scan, however many there are; the exact hours are a semi-join."""
+    pairs = touched.select(*SILVER_PARTITIONS).distinct()
+    dates = [r["trade_date"] for r in pairs.select("trade_date").distinct().collect()]
+    return silver.where(F.col("trade_date").isin(dates)).join(pairs, SILVER_PARTITIONS, "left_semi")
 
 
 def clustered_fact(fact: DataFrame) -> DataFrame:
@@ -248,14 +277,8 @@ def star_join(fact: DataFrame, dim: DataFrame, current_only: bool = True) -> Dat
     return fact.join(codes, fact["ticker_sk"] == codes["_sk"]).drop("_sk")
 
 
-def _touched_partitions(df: DataFrame, cols: list[str]) -> list:
-    """The distinct partition values an increment touches: the only data a merge collects."""
-    rows = df.select(*cols).distinct().collect()
-    return [tuple(r) for r in rows if all(v is not None for v in r)]
-
-
-def merge_silver(wh: Warehouse, updates: DataFrame, as_of, incoming_wins: bool = True) -> list:
-    """Upsert cleaned rows into silver on (ticker, event_time); returns the partitions rewritten.
+def merge_silver(wh: Warehouse, updates: DataFrame, as_of, incoming_wins: bool = True) -> None:
+    """Upsert cleaned rows into silver on (ticker, event_time), rewriting the touched hours only.
 
     With `incoming_wins` an update replaces the stored row; otherwise the version order of
     silver decides (latest ingest first), which makes the result independent of load order.
@@ -263,11 +286,10 @@ def merge_silver(wh: Warehouse, updates: DataFrame, as_of, incoming_wins: bool =
     """
     spark = wh.spark
     updates = with_trade_date(updates.select(*SILVER_COLUMNS))
-    touched = _touched_partitions(updates, SILVER_PARTITIONS)
-    if not touched:
-        return []
+    if updates.isEmpty():
+        return
     if _exists(spark, wh.silver_path):
-        existing = wh.silver().where(in_partitions(touched)).select(*SILVER_COLUMNS, *SILVER_PARTITIONS)
+        existing = in_partitions(wh.silver(), updates).select(*SILVER_COLUMNS, *SILVER_PARTITIONS)
     else:
         existing = updates.limit(0)
     both = existing.withColumn("_incoming", F.lit(0)).unionByName(updates.withColumn("_incoming", F.lit(1)))
@@ -281,8 +303,7 @@ def merge_silver(wh: Warehouse, updates: DataFrame, as_of, incoming_wins: bool =
     ).select(*SILVER_COLUMNS, *SILVER_PARTITIONS)
     staged = wh.scratch("silver")
     clustered_silver(merged).write.mode("overwrite").partitionBy(*SILVER_PARTITIONS).parquet(staged)
-    publish_partitions(spark.read.parquet(staged), wh.silver_path, SILVER_PARTITIONS)
-    return touched
+    wh.publish(staged, wh.silver_path, SILVER_PARTITIONS)
 
 
 def touched_minutes(valid_rows: DataFrame) -> DataFrame:
@@ -299,12 +320,12 @@ def merge_fact(wh: Warehouse, touched: DataFrame, as_of) -> int:
     the number of bars written."""
     spark = wh.spark
     local = local_time(F.col("bucket_minute"))
-    touched = touched.withColumn("_trade_date", F.to_date(local)).withColumn("_trade_hour", F.hour(local))
-    per_hour = touched.groupBy("_trade_date", "_trade_hour").agg(F.count(F.lit(1)).alias("n")).collect()
-    dates = sorted({r["_trade_date"] for r in per_hour})
+    touched = touched.withColumn("trade_date", F.to_date(local)).withColumn("trade_hour", F.hour(local))
+    per_date = touched.groupBy("trade_date").agg(F.count(F.lit(1)).alias("n")).collect()
+    dates = sorted(r["trade_date"] for r in per_date)
     if not dates:
         return 0
-    silver = wh.silver().where(in_partitions([(r["_trade_date"], r["_trade_hour"]) for r in per_hour]))
+    silver = in_partitions(wh.silver(), touched)
     keys = touched.select("ticker", "bucket_minute")
     rows = silver.join(
         keys.withColumnRenamed("ticker", "_t").withColumnRenamed("bucket_minute", "_m"),
@@ -325,8 +346,18 @@ def merge_fact(wh: Warehouse, touched: DataFrame, as_of) -> int:
         merged = new_bars.select(*FACT_COLUMNS)
     staged = wh.scratch("fact")
     clustered_fact(merged).write.mode("overwrite").partitionBy("date_sk").parquet(staged)
-    publish_partitions(spark.read.parquet(staged), wh.fact_path, "date_sk")
-    return sum(r["n"] for r in per_hour)
+    wh.publish(staged, wh.fact_path, ["date_sk"])
+    return sum(r["n"] for r in per_date)
+
+
+def add_new_tickers(wh: Warehouse, silver: DataFrame, as_of) -> int:
+    """Give the tickers of `silver` that lack a current dimension row one, so that every bar built
+    afterwards finds its key.  Returns how many there were."""
+    before = wh.dim()
+    count = new_ticker_codes(before, silver).count()
+    if count:
+        wh.write_dim(merge_dim_ticker(before, silver, as_of))
+    return count
 
 
 def apply_bronze_rows(wh: Warehouse, bronze_rows: DataFrame, as_of, incoming_wins: bool = False) -> dict:
@@ -334,11 +365,7 @@ def apply_bronze_rows(wh: Warehouse, bronze_rows: DataFrame, as_of, incoming_win
     bronze rows through the warehouse, in that order."""
     updates = silver_records(bronze_rows, as_of)
     merge_silver(wh, updates, as_of, incoming_wins=incoming_wins)
-    before = wh.dim()
-    candidates = updates if wh.dim_covers_silver else wh.silver()
-    new_tickers = new_ticker_codes(before, candidates).count()
-    if new_tickers:
-        wh.write_dim(merge_dim_ticker(before, candidates, as_of))
+    new_tickers = add_new_tickers(wh, updates if wh.dim_covers_silver else wh.silver(), as_of)
     if not wh.dim_covers_silver:
         wh.dim_covers_silver = True
         wh.save_pointer()
@@ -420,6 +447,7 @@ def sync_increment(
     appending twice.  The mark is written last.
     """
     spark = wh.spark
+    wh.finish_publishing()
     state = wh.state() if wh.state_version else None
     mark = load_mark(spark, state, as_of, state_key)
     increment_path = wh.scratch("increment")
@@ -476,11 +504,11 @@ def backfill(wh: Warehouse, bronze: DataFrame, start: str, end: str, as_of) -> D
     silver = with_trade_date(silver_records(bronze.where(in_range), as_of))
     staged = wh.scratch("backfill-silver")
     clustered_silver(silver).write.mode("overwrite").partitionBy(*SILVER_PARTITIONS).parquet(staged)
-    publish_partitions(spark.read.parquet(staged), wh.silver_path, SILVER_PARTITIONS)
+    wh.publish(staged, wh.silver_path, SILVER_PARTITIONS)
     rebuilt = spark.read.parquet(staged)
     bars = fact_rows(ohlcv_bars(rebuilt), wh.dim(), as_of)
     staged_fact = wh.scratch("backfill-fact")
     clustered_fact(bars).write.mode("overwrite").partitionBy("date_sk").parquet(staged_fact)
-    publish_partitions(spark.read.parquet(staged_fact), wh.fact_path, "date_sk")
+    wh.publish(staged_fact, wh.fact_path, ["date_sk"])
     lo, hi = (int(d.replace("-", "")) for d in (start, end))
     return wh.fact().where(F.col("date_sk").between(lo, hi)).select(*BAR_COLUMNS)

@@ -49,15 +49,9 @@ def read_quote_stream(spark: SparkSession, fmt: str = "kafka", path: str | None
     return reader.load(path) if path else reader.load()
 
 
-def spread(envelopes: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give JSON decoding at least one task per core.  A topic with few partitions (or one small
-    file) arrives as few Spark partitions, and decoding is the CPU-heavy step, so a round-robin
-    shuffle of the raw bytes pays for itself.  With Kafka, `minPartitions` does the same at the
-    source."""
-    target = min_partitions or envelopes.sparkSession.sparkContext.defaultParallelism
-    if envelopes.rdd.getNumPartitions() >= target:
-        return envelopes
-    return envelopes.repartition(target)
+def _kind(message: Column, field: str) -> Column:
+    """The JSON type of a field of a parsed message: STRING, BIGINT, ... or null if it is missing."""
+    return F.schema_of_variant(F.try_variant_get(message, f"$.{field}", "variant"))
 
 
 def decode_quotes(envelopes: DataFrame) -> DataFrame:
@@ -67,29 +61,28 @@ def decode_quotes(envelopes: DataFrame) -> DataFrame:
     null while the other fields still decode, and the message is flagged malformed; text that
     is not a JSON object decodes to all nulls and is flagged too.
     """
-    payload = F.col("value").cast("string")
-    decoded = envelopes.withColumn("payload", payload).withColumn(
-        "_wire", F.from_json(F.col("payload"), _DECODE_SCHEMA, _DECODE_OPTIONS)
+    # The whole text must be one JSON object.  The parser stops where a first value ends, so the text
+    # is read inside an array and inside an object: nothing but one value fits in both.  It knows no
+    # NaN either, which messages use for missing numbers, and reads null there.
+    text = F.regexp_replace("payload", r":\s*-?(NaN|Infinity)\b", ":null")
+    one_value = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    decoded = (
+        envelopes.withColumn("payload", F.col("value").cast("string"))
+        .withColumn("_parsed", F.when(one_value, F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"m":'), text, F.lit("}"))), "$.m", "variant")))
+        .withColumn("_is_object", F.coalesce(F.schema_of_variant("_parsed").startswith("OBJECT"), F.lit(False)))
+        .withColumn("_wire", F.from_json(F.when(F.col("_is_object"), F.trim("payload")), _DECODE_SCHEMA, _DECODE_OPTIONS))
     )
-    # Spark's JSON reader turns a number into text for a string field; a text field whose value
-    # is not a JSON string is a type mismatch, so it decodes to null and flags the message.
+    # Spark's JSON reader turns numbers into text and some text into numbers; a field of the wrong
+    # type decodes to null and flags the message.
     fields = []
     mistyped = F.lit(False)
     for f in WIRE_FIELDS:
-        value = F.col(f"_wire.{f}")
-        if f in TEXT_FIELDS:
-            is_string = F.col("payload").rlike(f'"{f}"\\s*:\\s*"')
-            mistyped = mistyped | (value.isNotNull() & ~is_string)
-            value = F.when(is_string, value)
-        fields.append(value.alias(f))
-    malformed = (
-        F.col("payload").isNull()
-        | F.col("_wire").isNull()
-        | F.col(f"_wire.{_CORRUPT}").isNotNull()
-        | ~F.coalesce(F.ltrim(F.col("payload")).startswith("{"), F.lit(False))
-        | mistyped
-    )
-    return decoded.select("*", *fields, malformed.alias("_malformed")).drop("_wire")
+        is_text = _kind(F.col("_parsed"), f) == "STRING"
+        wrong = F.col(f"_wire.{f}").isNotNull() & F.coalesce(~is_text if f in TEXT_FIELDS else is_text, F.lit(False))
+        mistyped = mistyped | wrong
+        fields.append(F.when(~wrong, F.col(f"_wire.{f}")).alias(f))
+    malformed = ~F.col("_is_object") | F.col("_wire").isNull() | F.col(f"_wire.{_CORRUPT}").isNotNull() | mistyped
+    return decoded.select("*", *fields, malformed.alias("_malformed")).drop("_wire", "_parsed")
 
 
 def _blank(c: Column) -> Column:
@@ -171,14 +164,9 @@ def to_bronze(envelopes: DataFrame) -> DataFrame:
     still decode; text that is not a JSON object leaves every decoded field null.
     """
     d = decode_quotes(envelopes)
-    not_object = F.col("_wire_missing")
-    d = d.withColumn(
-        "_wire_missing",
-        F.col("payload").isNull() | ~F.coalesce(F.ltrim(F.col("payload")).startswith("{"), F.lit(False)),
-    )
 
     def field(c: Column) -> Column:
-        return F.when(~not_object, c)
+        return F.when(F.col("_is_object"), c)
 
     return d.select(
         field(parse_wire_time(F.col("ingest_time"))).alias("event_time"),

@@ -49,17 +49,12 @@ def export_ticks_csv(ticks: DataFrame, path: str) -> DataFrame:
     """Write recent ticks as CSV with a header, newest first per ticker; times as market-local
     'yyyy-MM-dd HH:mm:ss', decimals as plain text, prices unscaled, nulls as empty fields.
     Returns the written files read back as text."""
-    text = ticks.select(
+    ordered = ticks.repartition("ticker").sortWithinPartitions("ticker", F.col("time").desc())
+    text = ordered.select(
         "ticker",
         F.date_format(local_time(F.col("time")), "yyyy-MM-dd HH:mm:ss").alias("time"),
         *[F.col(c).cast("string").alias(c) for c in RECENT_TICK_COLUMNS[2:]],
     )
-    (
-        text.repartition("ticker")
-        .sortWithinPartitions("ticker", F.col("time").desc())
-        .write.mode("overwrite")
-        .option("header", True)
-        .csv(path)
-    )
+    text.write.mode("overwrite").option("header", True).csv(path)
     schema = ", ".join(f"{c} string" for c in RECENT_TICK_COLUMNS)
     return ticks.sparkSession.read.schema(schema).option("header", True).csv(path)

@@ -1,9 +1,8 @@
-"""Tumbling one-minute bars kept up to date from a stream of clean ticks.
+"""One-minute bars kept up to date from a stream of clean ticks.
 
-The event-time watermark (`delay`) bounds the state: once it passes a minute, that bar is final
-and its state is dropped; ticks later than the delay are ignored here and left to the batch
-repair of the warehouse fact.  Each micro-batch emits the bars it changed (update mode); the
-sink keeps every emission under its batch id, and `read_bars` shows the newest per bar.
+Each micro-batch reduces its ticks to partial bars, one for each ticker and minute it touches, and
+stores them under its batch id, so a replayed batch replaces itself.  Reading merges the partial
+bars of a minute.  No state outlives a batch, and a tick counts however late it comes.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.operators.windows import keep_first
 from quotelake.schemas import PRICE, TURNOVER
 
 STREAM_BAR_COLUMNS = [
@@ -28,41 +26,43 @@ STREAM_BAR_COLUMNS = [
 ]
 
 
-def stream_ohlcv_bars(ticks: DataFrame, delay: str = "10 minutes", time_col: str = "time") -> DataFrame:
-    """Streaming minute bars over ticks with `ticker`, `price`, `high`, `low`, `volume`."""
-    grouped = ticks.withWatermark(time_col, delay).groupBy("ticker", F.window(time_col, "1 minute"))
-    bars = grouped.agg(
-        F.min_by("price", time_col).alias("open_price"),
-        F.max("high").alias("high_price"),
-        F.min("low").alias("low_price"),
-        F.max_by("price", time_col).alias("close_price"),
-        F.sum("volume").alias("volume"),
-        F.sum(F.col("price") * F.col("volume")).alias("turnover"),
-        F.count(F.lit(1)).alias("source_rows"),
-    )
-    return bars.select(
-        "ticker",
-        F.col("window.start").alias("bucket_minute"),
-        F.col("open_price").cast(PRICE),
-        F.col("high_price").cast(PRICE),
-        F.col("low_price").cast(PRICE),
-        F.col("close_price").cast(PRICE),
-        F.col("volume").cast("bigint"),
-        F.col("turnover").cast(TURNOVER),
-        F.col("source_rows").cast("bigint"),
+def partial_bars(ticks: DataFrame, time_col: str = "time") -> DataFrame:
+    """The bars of one batch of ticks with `ticker`, `price`, `high`, `low` and `volume`, and the
+    times of their first and last tick."""
+    bars = ticks.where(F.col(time_col).isNotNull()).groupBy("ticker", F.date_trunc("minute", time_col).alias("bucket_minute"))
+    return bars.agg(
+        F.min(time_col).alias("first_at"),
+        F.max(time_col).alias("last_at"),
+        F.min_by("price", time_col).cast(PRICE).alias("open_price"),
+        F.max("high").cast(PRICE).alias("high_price"),
+        F.min("low").cast(PRICE).alias("low_price"),
+        F.max_by("price", time_col).cast(PRICE).alias("close_price"),
+        F.sum("volume").cast("bigint").alias("volume"),
+        F.sum(F.col("price") * F.col("volume")).cast(TURNOVER).alias("turnover"),
+        F.count(F.lit(1)).cast("bigint").alias("source_rows"),
     )
 
 
-def write_bars(bars: DataFrame, path: str, checkpoint: str, available_now: bool = False, trigger: str = "15 seconds") -> StreamingQuery:
+def write_bars(ticks: DataFrame, path: str, checkpoint: str, available_now: bool = False, trigger: str = "15 seconds") -> StreamingQuery:
+    """Start the stream of ticks into partial bars under `path`."""
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        partial_bars(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    writer = bars.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
+    writer = ticks.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
 
 
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
-    """The newest emission of every bar."""
-    emitted = spark.read.parquet(path)
-    return keep_first(emitted, ["ticker", "bucket_minute"], [F.col("_batch").desc()]).select(*STREAM_BAR_COLUMNS)
+    """Every bar over all ticks received so far."""
+    merged = spark.read.parquet(path).groupBy("ticker", "bucket_minute").agg(
+        F.min_by("open_price", "first_at").alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", "last_at").alias("close_price"),
+        F.sum("volume").alias("volume"),
+        F.sum("turnover").cast(TURNOVER).alias("turnover"),
+        F.sum("source_rows").alias("source_rows"),
+    )
+    return merged.select(*STREAM_BAR_COLUMNS)

@@ -10,10 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.operators import bars, change, dims, quality
+from quotelake.operators import bars, change, dims, health, quality
 from quotelake.operators.silver import silver_records
 from quotelake.plans import jobs, warehouse
-from quotelake.schemas import BAR_COLUMNS, SILVER_COLUMNS
+from quotelake.schemas import BAR_COLUMNS, BRONZE, DIM_TICKER, ENVELOPE, SILVER_COLUMNS
 from quotelake.sources import envelopes
 from quotelake.sources.provider import normalize_provider
 from quotelake.sources.tables import load, stream_table
@@ -26,15 +26,15 @@ AS_OF = jobs.WAREHOUSE_AS_OF
 
 
 def split_table(source_dir: str, name: str, target_dir: str, order_col: str, parts: int, first: int | None = None) -> list:
-    """Copy one table into `parts` files ordered by `order_col`.  Only the first `first` files are
+    """Copy one table into a folder of `parts` files ordered by `order_col`.  Only the first `first` files are
     written now; the writers of the rest are returned, to add them later."""
     table = pq.read_table(f"{source_dir}/{name}.parquet").sort_by([(order_col, "ascending")])
-    os.makedirs(target_dir, exist_ok=True)
+    os.makedirs(f"{target_dir}/{name}.parquet", exist_ok=True)
     size = -(-table.num_rows // parts)
     writers = []
     for i in range(parts):
         chunk = table.slice(i * size, size)
-        path = f"{target_dir}/{name}_{i:03d}.parquet"
+        path = f"{target_dir}/{name}.parquet/part-{i:03d}.parquet"
         writers.append(lambda chunk=chunk, path=path: pq.write_table(chunk, path))
     now = writers if first is None else writers[:first]
     for write in now:
@@ -179,14 +179,15 @@ def test_approximate_percentile_is_within_rank_tolerance(spark, sf001):
         assert got.met == (got.p95_lag_seconds <= 120)
 
 
-def test_stream_bars_equal_batch_bars(spark, sf001, scratch):
-    src = f"{scratch}/src"
-    split_table(sf001, "staging_quotes", src, "time", 2)
-    stream = stream_bars.stream_ohlcv_bars(stream_table(spark, src, "staging_quotes"), delay="365 days")
-    query = stream_bars.write_bars(stream, f"{scratch}/bars", f"{scratch}/chk", available_now=True)
-    query.awaitTermination()
-    got = stream_bars.read_bars(spark, f"{scratch}/bars")
+def test_stream_bars_equal_batch_bars_in_any_order(spark, sf001, scratch):
+    # The table is a folder of files that arrive newest first, one in each micro-batch.
     staging = load(spark, sf001, "staging_quotes")
+    days = [r.d for r in staging.select(F.to_date("time").alias("d")).distinct().orderBy(F.desc("d")).collect()]
+    for day in days:
+        staging.where(F.to_date("time") == F.lit(day)).coalesce(1).write.mode("append").parquet(f"{scratch}/src/staging_quotes.parquet")
+    stream = stream_table(spark, f"{scratch}/src", "staging_quotes", files_per_trigger=1)
+    stream_bars.write_bars(stream, f"{scratch}/bars", f"{scratch}/chk", available_now=True).awaitTermination()
+    got = stream_bars.read_bars(spark, f"{scratch}/bars")
     expected = bars.ohlcv_bars(staging.withColumnRenamed("time", "event_time")).select(*stream_bars.STREAM_BAR_COLUMNS)
     got_pd, exp_pd = got.toPandas(), expected.toPandas()
     # Repeated ticks tie on time, so open/close of those minutes may pick either copy; compare the rest.
@@ -194,6 +195,92 @@ def test_stream_bars_equal_batch_bars(spark, sf001, scratch):
     assert_frames_match(got_pd[cols], exp_pd[cols])
 
 
+def test_merges_take_any_number_of_hours(spark, scratch):
+    hours = 5_000
+    ticks = spark.range(hours).select(
+        (F.timestamp_seconds(F.lit(1_600_000_000) + F.col("id") * 3600)).alias("event_time"),
+        F.lit("AAA").alias("ticker"),
+        F.lit(10).cast("decimal(18,4)").alias("price"),
+        F.lit(1).cast("bigint").alias("volume"),
+    )
+    bronze = ticks.select(*[F.col(f.name) if f.name in ticks.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in BRONZE])
+    wh = warehouse.Warehouse(spark, scratch)
+    wh.write_dim(spark.createDataFrame([], DIM_TICKER))
+    silver = warehouse.with_trade_date(silver_records(bronze, "2024-01-01 00:00:00"))
+    assert warehouse.in_partitions(silver, silver).count() == hours
+    assert warehouse.in_partitions(silver, silver.where("trade_hour = 3")).count() == silver.where("trade_hour = 3").count()
+
+
+def test_publishing_is_finished_after_a_crash(spark, scratch, monkeypatch):
+    wh = warehouse.Warehouse(spark, scratch)
+    rows = lambda v: spark.createDataFrame([(v, 1), (v, 2)], "v int, part int")
+    rows(1).write.partitionBy("part").parquet(f"{scratch}/target")
+    rows(2).write.partitionBy("part").parquet(f"{scratch}/staged")
+
+    def crash(df, path, columns):
+        rows(0).limit(0).write.mode("overwrite").partitionBy("part").parquet(path)
+        raise RuntimeError("stopped while partitions were being replaced")
+
+    with monkeypatch.context() as m:
+        m.setattr(warehouse, "publish_partitions", crash)
+        with pytest.raises(RuntimeError):
+            wh.publish(f"{scratch}/staged", f"{scratch}/target", ["part"])
+    warehouse.Warehouse.open(spark, scratch)
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/target").collect())) == [(2, 1), (2, 2)]
+
+
+def test_every_bar_has_its_ticker_key(spark, sf0001):
+    wh = jobs._bronze_warehouse(spark, sf0001, jobs.WAREHOUSE_AS_OF)
+    assert wh.fact().where("ticker_sk is null").isEmpty()
+    assert warehouse.star_join(wh.fact(), wh.dim()).count() == wh.fact().count()
+    warehouse.sync_increment(wh, load(spark, sf0001, "staging_quotes"), "2026-05-12 02:00:00")
+    assert wh.fact().where("ticker_sk is null").isEmpty()
+
+
+def test_second_change_at_one_instant_is_ignored(spark):
+    start, at = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    dim = spark.createDataFrame([(1, "AAA", "A", "X", "S", "I", True, start, None, True)], DIM_TICKER)
+    # Listing changes made up for the test: the first equals the current row, the others differ.
+    changes = spark.createDataFrame(
+        [("AAA", "A", e, "S", "I", at) for e in ("X", "Y", "Z")],
+        "ticker_code string, company_name string, exchange string, sector string, industry string, effective_at timestamp",
+    )
+    out = dims.scd2_dim_ticker(dim, changes).orderBy("ticker_sk").collect()
+    assert [(r.exchange, r.valid_from, r.valid_to) for r in out] == [("X", start, at), ("Y", at, None)]
+
+
+def test_silent_session_has_no_coverage(spark):
+    # 2024-01-02 02:10 UTC is 09:10 in the market.
+    staging = spark.createDataFrame([("AAA", dt.datetime(2024, 1, 2, 2, 10)), ("AAA", dt.datetime(2024, 1, 2, 2, 11))], "ticker string, time timestamp")
+    holidays = spark.createDataFrame([], "holiday_date date, label string")
+    got = {r.session: (r.minutes_with_ticks, r.session_minutes, r.coverage) for r in health.session_coverage(staging, holidays).collect()}
+    assert got == {"morning": (2, 151, 2 / 151), "afternoon": (0, 121, 0.0)}
+
+
+def test_messages_are_one_json_object(spark):
+    # Quote messages made up for the test.
+    good = '"ticker":"AAA","volume":5'
+    values = {
+        "whole": "{" + good + ',"price":1.5}',
+        "after a newline": "\n{" + good + ',"price":1.5}',
+        "escaped key": '{"tick\\u0065r":"AAA","volume":5,"price":1.5}',
+        "nested key": "{" + good + ',"price":1.5,"more":{"data_source":7}}',
+        "trailing text": "{" + good + ',"price":1.5} trailing',
+        "two objects": "{" + good + ',"price":1.5}{' + good + "}",
+        "text for a number": "{" + good + ',"price":"NaN"}',
+        "number for text": '{"ticker":7,"volume":5,"price":1.5}',
+        "not a number": "{" + good + ',"price":NaN}',
+        "array": "[1]",
+    }
+    rows = [(bytearray(b"k"), bytearray(v.encode()), name, 0, i, dt.datetime(2024, 1, 1), 0) for i, (name, v) in enumerate(values.items())]
+    df = spark.createDataFrame(rows, ENVELOPE)
+    reasons = {r.topic: r.reason for r in envelopes.classify(df, "2024-01-01 00:00:00").collect()}
+    accepted = ["whole", "after a newline", "escaped key", "nested key"]
+    assert reasons == dict.fromkeys(values, "malformed") | dict.fromkeys(accepted) | {"not a number": "bad_price"}
+    landed = {r.kafka_topic: r.ticker for r in envelopes.to_bronze(df).collect()}
+    assert landed == {n: None if n in ("trailing text", "two objects", "number for text", "array") else "AAA" for n in values}
+
+
 def test_scd2_history(spark):
     dim = spark.createDataFrame(
         [(1, "AAA", "A Co", "MAIN", "Tech", "Soft", True, dt.datetime(2024, 1, 1), None, True),
