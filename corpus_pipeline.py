@@ -31,7 +31,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest doc_id."""
     groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    others = groups.where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(others.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ SHINGLE_WORDS = 5
 BANDS = 24
 BAND_PERMUTATIONS = 3
 HUB_MEMBERS = 500
+MORE_HUBS = 2
 
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, BANDS * BAND_PERMUTATIONS, dtype=np.uint64) * 2 + 1
 _IS_SPACE = np.zeros(256, bool)
@@ -194,7 +195,8 @@ def near_duplicate_groups(docs: DataFrame, threshold_percent: int = 85) -> DataF
     members = written(members.join(members.groupBy(*bands).agg(F.count("*").alias("size")).where("size > 1"), bands), "members")
     ties = members.groupBy("doc_id").agg(F.sum("size").alias("ties"))
     members = written(members.join(ties, "doc_id").select(*bands, "doc_id", "ties"), "members")
-    candidates = written(texts.join(ties.select("doc_id"), "doc_id", "left_semi").distinct(), "candidates")
+    # Nothing bounds the number of candidates, so they are never broadcast.
+    candidates = written(texts.join(ties.select("doc_id").hint("merge"), "doc_id", "left_semi").distinct(), "candidates")
 
     hubs, compared = 1, None
     while True:
@@ -218,6 +220,6 @@ def near_duplicate_groups(docs: DataFrame, threshold_percent: int = 85) -> DataF
         compared = pairs.select("both") if compared is None else compared.union(pairs.select("both"))
         groups = components(groups, written(_verified(pairs.select("hub", "doc_id"), candidates, threshold_percent), "links"))
         members = open_.join(chosen.withColumnRenamed("hub", "doc_id"), [*bands, "doc_id"], "left_anti").select(*members.columns)
-        hubs *= 2
+        hubs *= MORE_HUBS
 
     return sets.join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
