@@ -8,7 +8,10 @@ components.
 A band can hold any number of documents, so its pairs are never listed.  Each band first compares
 its members with one hub, the member that shares most bands with others; in a group of copies that
 is the text they stem from.  Members that this leaves in different components are compared with
-further hubs, twice as many each round, until no two components in a band remain uncompared.
+a few further hubs, and at last all that are still outside their band's largest component with all
+others.  Bands around the same component are compared together: a task holds a block of hubs and
+streams members past it, so the rows that travel grow with members times blocks, and only links
+come out.
 """
 
 from __future__ import annotations
@@ -26,8 +29,10 @@ from quotelake.llm.storage import written
 SHINGLE_WORDS = 5
 BANDS = 24
 BAND_PERMUTATIONS = 3
-HUB_MEMBERS = 500
-MORE_HUBS = 2
+#: One task compares this many members with this many hubs.
+MEMBERS, HUBS = 500, 256
+#: Hubs of each band, round by round; in the last round all members that may still miss a link.
+ROUNDS = (1, 32, None)
 
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, BANDS * BAND_PERMUTATIONS, dtype=np.uint64) * 2 + 1
 _IS_SPACE = np.zeros(256, bool)
@@ -86,14 +91,14 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = mix(bands + np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
             lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(full)]).astype(np.int32) * BANDS, pa.array(bands[full].ravel()))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(done, len(size)), pa.array(size), *(pa.array(x.view(np.int64)) for x in digests), lists],
-                names=["doc_id", "n_shingles", "high", "low", "bands"],
+                [*(batch[x].slice(done, len(size)) for x in ("doc_id", "text_key")), pa.array(size), *(pa.array(x.view(np.int64)) for x in digests), lists],
+                names=["doc_id", "text_key", "n_shingles", "high", "low", "bands"],
             )
             done += len(size)
 
 
 def _alike(one: np.ndarray, other: np.ndarray, threshold_percent: int) -> bool:
-    if not len(one) or not len(other):
+    if 100 * min(len(one), len(other)) < threshold_percent * max(len(one), len(other), 1):
         return False
     place = np.minimum(np.searchsorted(one, other), len(one) - 1)
     common = int(np.count_nonzero(one[place] == other))
@@ -101,22 +106,31 @@ def _alike(one: np.ndarray, other: np.ndarray, threshold_percent: int) -> bool:
 
 
 def _similar(threshold_percent: int):
-    """Stream members of hubs, the hub's own text first, and keep the pairs that are similar."""
+    """Stream the rows of each task's blocks, hubs first, and link members to hubs that are similar:
+    one link for each component that a member meets."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, hubs = None, []
+        block, hubs, bands = None, [], np.zeros((0, BANDS), np.int64)
         for batch in batches:
-            groups = list(zip(batch["hub"].to_pylist(), batch["part"].to_pylist(), strict=True))
-            ids, firsts = batch["doc_id"].to_pylist(), batch["is_hub"].to_pylist()
+            keys = list(zip(*(batch[x].to_pylist() for x in ("meeting", "block", "part")), strict=True))
+            ids, places, firsts = (batch[x].to_pylist() for x in ("doc_id", "component", "is_hub"))
+            signatures = batch["bands"].flatten().to_numpy().reshape(-1, BANDS)
             linked, at = [], 0
             for shingles, offsets in shingle_sets(batch["text"]):
                 for i, j in zip(offsets[:-1], offsets[1:], strict=True):
-                    if groups[at] != group:
-                        group, hubs = groups[at], []
+                    if keys[at] != block:
+                        block, hubs, bands = keys[at], [], bands[:0]
                     if firsts[at]:
-                        hubs.append(shingles[i:j].copy())
-                    elif any(_alike(hub, shingles[i:j], threshold_percent) for hub in hubs):
-                        linked.append((group[0], ids[at]))
+                        hubs.append((ids[at], places[at], signatures[at], shingles[i:j].copy()))
+                    else:
+                        if len(bands) != len(hubs):
+                            bands = np.stack([hub[2] for hub in hubs])
+                        met = {places[at]}
+                        for k in np.flatnonzero((bands == signatures[at]).any(axis=1)).tolist():
+                            hub, component, _, own = hubs[k]
+                            if component not in met and _alike(own, shingles[i:j], threshold_percent):
+                                met.add(component)
+                                linked.append((hub, ids[at]))
                     at += 1
             a, b = zip(*linked, strict=True) if linked else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
@@ -124,19 +138,25 @@ def _similar(threshold_percent: int):
     return work
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, threshold_percent: int) -> DataFrame:
-    """Those of `pairs` (hub, doc_id) whose full sets are similar.  A hub with many members is
-    compared in parts, each with its own copy of the hub's text."""
-    sizes = pairs.groupBy("hub").agg(F.count("*").alias("n"))
-    parted = pairs.join(sizes, "hub").select(
-        "hub", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / HUB_MEMBERS)).alias("part"), "doc_id", F.lit(False).alias("is_hub")
-    )
-    hubs = parted.select("hub", "part", F.col("hub").alias("doc_id"), F.lit(True).alias("is_hub")).distinct()
+def _links(members: DataFrame, hubs: DataFrame, texts: DataFrame, threshold_percent: int) -> DataFrame:
+    """Links (a, b) between `members` and `hubs` (meeting, doc_id, component) of the same meeting that
+    share a band.  Both sides are cut into blocks of bounded size, and every two blocks meet."""
+    counts = members.groupBy("meeting").agg(F.count("*").alias("n")).join(hubs.groupBy("meeting").agg(F.count("*").alias("h")), "meeting")
+    blocks = counts.select("meeting", F.ceil(F.col("n") / MEMBERS).alias("parts"), F.ceil(F.col("h") / HUBS).alias("blocks"))
+    hashed = F.xxhash64("doc_id")
+
+    def every(count: str):
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+
+    columns = ["meeting", "block", "part", "doc_id", "component", "is_hub"]
+    streamed = members.join(blocks, "meeting").select("*", F.pmod(hashed, "parts").alias("part"), every("blocks").alias("block"), F.lit(False).alias("is_hub"))
+    held = hubs.join(blocks, "meeting").select("*", F.pmod(hashed, "blocks").alias("block"), every("parts").alias("part"), F.lit(True).alias("is_hub"))
     return (
-        parted.unionByName(hubs)
+        streamed.select(*columns)
+        .union(held.select(*columns))
         .join(texts, "doc_id")
-        .repartition("hub", "part")
-        .sortWithinPartitions("hub", "part", F.desc("is_hub"))
+        .repartition("meeting", "block", "part")
+        .sortWithinPartitions("meeting", "block", "part", F.desc("is_hub"))
         .mapInArrow(_similar(threshold_percent), "a bigint, b bigint")
     )
 
@@ -178,9 +198,10 @@ def near_duplicate_groups(docs: DataFrame, threshold_percent: int = 85) -> DataF
     are compared under that id.  Rows without doc_id are their own component, null.  Other columns
     are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    text = F.col("text").cast("string")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     sets = written(
-        texts.mapInArrow(_signatures, "doc_id bigint, n_shingles bigint, high bigint, low bigint, bands array<bigint>"), "signatures"
+        texts.mapInArrow(_signatures, "doc_id bigint, text_key bigint, n_shingles bigint, high bigint, low bigint, bands array<bigint>"), "signatures"
     )
     # Equal sets are one member of their bands; the smallest id speaks for all that have the set.
     full = sets.where("n_shingles > 0 and doc_id is not null")
@@ -196,30 +217,30 @@ def near_duplicate_groups(docs: DataFrame, threshold_percent: int = 85) -> DataF
     ties = members.groupBy("doc_id").agg(F.sum("size").alias("ties"))
     members = written(members.join(ties, "doc_id").select(*bands, "doc_id", "ties"), "members")
     # Nothing bounds the number of candidates, so they are never broadcast.
-    candidates = written(texts.join(ties.select("doc_id").hint("merge"), "doc_id", "left_semi").distinct(), "candidates")
+    tied = full.join(ties.select("doc_id").hint("merge"), "doc_id", "left_semi").select("doc_id", "text_key", "bands").dropDuplicates(["doc_id", "text_key"])
+    candidates = written(texts.join(tied.hint("merge"), ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).drop("text_key"), "candidates")
 
-    hubs, compared = 1, None
-    while True:
+    for hubs in ROUNDS:
         # A link can only be missing between members in different components that were no hubs yet.
         placed = members.join(groups, "doc_id")
         parts = placed.groupBy(*bands, "component").agg(F.count("*").alias("n"))
         largest = parts.groupBy(*bands).agg(F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("largest"))
         open_ = written(placed.join(largest.where("parts > 1"), bands), "open")
-        eligible = open_ if compared is None else open_.where("component != largest")
-        rank = F.row_number().over(Window.partitionBy(*bands).orderBy(F.desc("ties"), "doc_id"))
-        chosen = written(
-            eligible.withColumn("rank", rank).where(F.col("rank") <= hubs).select(*bands, F.col("doc_id").alias("hub"), F.col("component").alias("from")), "hubs"
-        )
+        eligible = open_ if hubs == 1 else open_.where("component != largest")
+        if hubs is not None:
+            rank = F.row_number().over(Window.partitionBy(*bands).orderBy(F.desc("ties"), "doc_id"))
+            eligible = eligible.withColumn("rank", rank).where(F.col("rank") <= hubs)
+        chosen = written(eligible.select(*bands, "doc_id", "component", "largest"), "hubs")
         if chosen.isEmpty():
             break
-        both = F.array_sort(F.array("hub", "doc_id")).alias("both")
-        pairs = open_.join(chosen, bands).where(F.col("component") != F.col("from")).select("hub", "doc_id", both).dropDuplicates(["both"])
-        if compared is not None:
-            pairs = pairs.join(compared, "both", "left_anti")
-        pairs = written(pairs, "pairs")
-        compared = pairs.select("both") if compared is None else compared.union(pairs.select("both"))
-        groups = components(groups, written(_verified(pairs.select("hub", "doc_id"), candidates, threshold_percent), "links"))
-        members = open_.join(chosen.withColumnRenamed("hub", "doc_id"), [*bands, "doc_id"], "left_anti").select(*members.columns)
-        hubs *= MORE_HUBS
+        if hubs == 1:
+            meetings = open_.drop("largest").join(chosen.select(*bands, F.col("doc_id").alias("meeting")), bands)
+            asking = chosen.withColumn("meeting", F.col("doc_id"))
+        else:
+            meetings, asking = (x.withColumnRenamed("largest", "meeting") for x in (open_, chosen))
+        meetings, asking = (x.select("meeting", "doc_id", "component").distinct() for x in (meetings, asking))
+        found = _links(written(meetings, "meetings"), asking, candidates, threshold_percent)
+        groups = components(groups, written(found, "links"))
+        members = open_.join(chosen.select(*bands, "doc_id"), [*bands, "doc_id"], "left_anti").select(*members.columns)
 
     return sets.join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
+from quotelake.llm import near_duplicates
 from quotelake.llm.near_duplicates import near_duplicate_groups
 
 
@@ -41,7 +44,10 @@ def edited(rnd, words, times):
     return " ".join(words)
 
 
-def test_equals_all_pairs(make_docs, odd_texts):
+@pytest.mark.parametrize(("members", "hubs"), [(500, 256), (7, 3)])
+def test_equals_all_pairs(make_docs, odd_texts, monkeypatch, members, hubs):
+    monkeypatch.setattr(near_duplicates, "MEMBERS", members)
+    monkeypatch.setattr(near_duplicates, "HUBS", hubs)
     rnd = random.Random(4)
     rows = list(enumerate(odd_texts))
     for group in range(12):
