@@ -33,6 +33,14 @@ def local_date(ts: Column, offset: str = MARKET_UTC_OFFSET) -> Column:
     return F.to_date(local_time(ts, offset))
 
 
+def in_local_dates(ts: Column, start: str, end: str, offset: str = MARKET_UTC_OFFSET) -> Column:
+    """Whether an instant lies on the market-local dates start..end, as a plain range of `ts` that a
+    scan can prune by."""
+    first = F.to_utc_timestamp(F.lit(start).cast("timestamp"), offset)
+    after = F.to_utc_timestamp(F.date_add(F.lit(end).cast("date"), 1).cast("timestamp"), offset)
+    return (ts >= first) & (ts < after)
+
+
 def date_key(ts: Column, offset: str = MARKET_UTC_OFFSET) -> Column:
     """The market-local date as an integer yyyyMMdd, the date dimension's key."""
     d = local_date(ts, offset)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.calendar import date_key
@@ -140,6 +140,13 @@ def bar_history(bars: DataFrame, as_of, days: float = 30, ticker: str | None = N
     ).orderBy("ticker", "date")
 
 
+def newest_minutes(ticks: DataFrame, count: int) -> Column:
+    """The start of the `count`-th newest minute that holds a tick, or of the oldest one if there are
+    fewer.  Each such minute has a bar, so the newest `count` bars begin no earlier."""
+    minutes = ticks.select(F.date_trunc("minute", F.col("event_time")).alias("minute")).distinct()
+    return minutes.orderBy(F.desc("minute")).limit(count).agg(F.min("minute")).scalar()
+
+
 def latest_bars(bars: DataFrame, limit: int = 50) -> DataFrame:
     """Newest bars across all tickers: a top-k, planned as TakeOrderedAndProject."""
     return bars.select(*BAR_COLUMNS).orderBy(F.col("bucket_minute").desc(), F.col("ticker")).limit(limit)

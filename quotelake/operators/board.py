@@ -150,9 +150,11 @@ def enriched_quotes_from_bronze(bronze: DataFrame, as_of, hours: float = 2) -> D
 
 
 def intrabar_quotes_from_bronze(bronze: DataFrame, as_of, hours: float = 2) -> DataFrame:
-    """The intrabar board straight from bronze: only each ticker's newest bar is built."""
+    """The intrabar board straight from bronze: only each ticker's newest bar is built, from rows
+    of the lookback alone.  A minute that the lookback cuts in two is no bar of it."""
     since = minus_hours(ts_lit(as_of), hours)
-    return quotes_from_intrabar(recent_bars(bronze, as_of, 1).where(F.col("bucket_minute") >= since))
+    recent = bronze.where(F.col("event_time") >= since)
+    return quotes_from_intrabar(recent_bars(recent, as_of, 1).where(F.col("bucket_minute") >= since))
 
 
 def tick_quotes(staging: DataFrame, as_of) -> DataFrame:

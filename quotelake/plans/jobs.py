@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions import calendar
-from quotelake.functions.expressions import minus_hours, ts_lit
+from quotelake.functions.expressions import minus_days, minus_hours, ts_lit
 from quotelake.operators import bars as bar_ops
 from quotelake.operators import board, change, dims, health, quality, series, universe
 from quotelake.operators.silver import silver_records as build_silver
+from quotelake.operators.silver import valid_bronze
 from quotelake.plans import warehouse
 from quotelake.schemas import BAR_COLUMNS, SILVER_COLUMNS, STAGING_COLUMNS
 from quotelake.session import checkpoint, scratch_root
@@ -51,21 +52,25 @@ def ohlcv_bars(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF) -> Dat
 def enriched_bars(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF) -> DataFrame:
     """Every bar with previous close, absolute and percent change: the view the boards read.
 
-    The bars are checkpointed to the shared checkpoint folder first: the enrichment reads them
-    twice (rows and per-day summary), and reading written bars is far cheaper than building
-    them from bronze twice.
+    The bars are written to the shared checkpoint folder first: the enrichment reads them twice
+    (rows and per-day summary), and reading written bars is far cheaper than building them from
+    bronze twice.
     """
-    return bar_ops.enrich_bars(checkpoint(ohlcv_bars(spark, data_dir, as_of)))
+    return bar_ops.enrich_bars(checkpoint(ohlcv_bars(spark, data_dir, as_of), "bars"))
 
 
 def latest_bars(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF, limit: int = 50) -> DataFrame:
-    """The newest bars across all tickers."""
-    return bar_ops.latest_bars(ohlcv_bars(spark, data_dir, as_of), limit)
+    """The newest bars across all tickers, built from the newest minutes alone."""
+    bronze = load(spark, data_dir, "bronze_quotes")
+    recent = bronze.where(F.col("event_time") >= bar_ops.newest_minutes(valid_bronze(bronze), limit))
+    return bar_ops.latest_bars(bar_ops.ohlcv_bars(build_silver(recent, as_of)), limit)
 
 
 def bar_history(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF, days: float = 30, ticker=None) -> DataFrame:
-    """Minute bar history of every ticker (or one) over the lookback, oldest first."""
-    return bar_ops.bar_history(ohlcv_bars(spark, data_dir, as_of), as_of, days, ticker)
+    """Minute bar history of every ticker (or one) over the lookback, oldest first.  Bars of the
+    lookback hold no earlier ticks, so the scan skips those."""
+    recent = load(spark, data_dir, "bronze_quotes").where(F.col("event_time") >= minus_days(ts_lit(as_of), days))
+    return bar_ops.bar_history(bar_ops.ohlcv_bars(build_silver(recent, as_of)), as_of, days, ticker)
 
 
 # ---------------------------------------------------------------- boards over enriched bars
@@ -373,14 +378,16 @@ def reconcile_layers(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF)
 
 
 def layer_counts(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF) -> DataFrame:
-    """Row counts of bronze, silver, the ticker dimension and the minute fact."""
-    silver = checkpoint(silver_records(spark, data_dir, as_of))
+    """Row counts of bronze, silver, the ticker dimension and the minute fact.  The layers' keys are
+    counted in bronze; no layer is built."""
+    bronze = load(spark, data_dir, "bronze_quotes")
+    ticks = valid_bronze(bronze).select("ticker", "event_time")
     return quality.layer_counts(
         {
-            "bronze": load(spark, data_dir, "bronze_quotes"),
-            "silver": silver,
-            "dim_ticker": dims.merge_dim_ticker(load(spark, data_dir, "ticker_dim"), silver, as_of),
-            "fact": bar_ops.ohlcv_bars(silver),
+            "bronze": bronze,
+            "silver": ticks.distinct(),
+            "dim_ticker": dims.merge_dim_ticker(load(spark, data_dir, "ticker_dim"), ticks, as_of),
+            "fact": ticks.select("ticker", F.date_trunc("minute", F.col("event_time"))).distinct(),
         }
     )
 

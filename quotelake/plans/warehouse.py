@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.calendar import local_date, local_time
+from quotelake.functions.calendar import in_local_dates, local_date, local_time
 from quotelake.functions.expressions import MICROS_PER_HOUR, ts_lit
 from quotelake.operators.bars import ohlcv_bars
 from quotelake.operators.dims import merge_dim_ticker
@@ -500,7 +500,7 @@ def backfill(wh: Warehouse, bronze: DataFrame, start: str, end: str, as_of) -> D
     """Rebuild silver and the fact for market-local dates start..end from bronze, replacing only
     those date partitions; returns the rebuilt bars."""
     spark = wh.spark
-    in_range = local_date(F.col("event_time")).between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
+    in_range = in_local_dates(F.col("event_time"), start, end)
     silver = with_trade_date(silver_records(bronze.where(in_range), as_of))
     staged = wh.scratch("backfill-silver")
     clustered_silver(silver).write.mode("overwrite").partitionBy(*SILVER_PARTITIONS).parquet(staged)

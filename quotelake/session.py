@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Every timestamp is a UTC instant; market-local fields are derived with an explicit offset.
 SESSION_TIME_ZONE = "UTC"
@@ -46,10 +46,9 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/quotelake-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint(df):
-    """Reliably checkpoint a DataFrame into the shared checkpoint folder and cut its lineage."""
-    spark = df.sparkSession
-    path = checkpoint_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return df.checkpoint(eager=True)
+def checkpoint(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a DataFrame as Parquet under the shared checkpoint folder and read it back: its lineage
+    ends there, and each later use reads only the columns it needs."""
+    path = scratch_root(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
