@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words an encoder remembers before it starts anew; about 100 MB.
-CACHED_WORDS = 400_000
+#: Words an encoder remembers before it starts anew; about 25 MB in each Python worker.
+CACHED_WORDS = 100_000
 
 
 def _words_are_apart(spec: dict) -> bool:
@@ -40,16 +40,15 @@ class Encoder(dict):
 
     As a dict it remembers the ids of words, where words can be encoded one by one."""
 
-    def __init__(self, name: str, content: bytes):
+    def __init__(self, name: str, content: bytes, by_word: bool):
         super().__init__()
-        self.by_word = False
+        self.by_word = by_word
         if name.endswith(".json"):
             from tokenizers import Tokenizer
 
             tokenizer = Tokenizer.from_str(content.decode())
             tokenizer.no_truncation()
             tokenizer.no_padding()
-            self.by_word = _words_are_apart(json.loads(content))
             self._encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
         elif name.endswith(".model"):
             from sentencepiece import SentencePieceProcessor
@@ -84,11 +83,13 @@ class TokenizerFile:
         with open(path, "rb") as file:
             self.content = file.read()
         self.version = hashlib.sha256(self.content).hexdigest()
+        # Parsed here once, as the parsed file takes much memory in a worker.
+        self.by_word = self.name.endswith(".json") and _words_are_apart(json.loads(self.content))
 
     def encoder(self) -> Encoder:
         """The encoder of this Python worker."""
         if self.version not in _encoders:
-            _encoders[self.version] = Encoder(self.name, self.content)
+            _encoders[self.version] = Encoder(self.name, self.content, self.by_word)
         return _encoders[self.version]
 
 
