@@ -26,6 +26,9 @@ LEAST_DOCUMENTS = 3
 #: Lengths in bytes of the word beginnings that count beside whole words.
 BEGINNINGS = (5, 6, 7, 8, 9)
 SHRINKING = 1e-4
+#: Sentences less likely toxic than this add nothing to a score: thousands of them, each with a word
+#: that is slightly suspect by chance, would make any long document toxic.
+LEAST_CHANCE = 0.1
 _IS_WORD = np.zeros(256, bool)
 _IS_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _IS_END = np.zeros(256, bool)
@@ -35,7 +38,8 @@ _SENTENCES = "array<struct<start:bigint,end:bigint,score:double>>"
 
 @dataclass(frozen=True)
 class SentenceModel:
-    """A weight for each hashed word, and the weight that every sentence starts with."""
+    """A weight for each hashed word, and the weight that every sentence starts with, which is also
+    what speaks against a document before its words are looked at."""
 
     weights: np.ndarray
     start: float
@@ -66,10 +70,19 @@ def _words(column) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
         yield word, (np.cumsum(new) - 1)[np.concatenate(places)], row, starts[new] - own[row], final - own[row]
 
 
-def _softplus(x: np.ndarray) -> np.ndarray:
+def _softplus(x: np.ndarray | float) -> np.ndarray:
     return np.logaddexp(0, x)
 
 
+def _totals(z: np.ndarray, start: float, document: np.ndarray, count: int) -> np.ndarray:
+    """For each of `count` documents, minus the logarithm of the chance that no sentence is toxic.
+
+    `start` counts once for a document with sentences, and a sentence adds what its words raise it
+    by, so that length alone makes no document toxic."""
+    raised = np.bincount(document, np.maximum(_softplus(z) - _softplus(start), 0), count)
+    return raised + np.where(np.bincount(document, minlength=count) > 0, _softplus(start), 0)
+
+
 def train(texts: pa.ChunkedArray, toxic: np.ndarray, rounds: int = 150) -> SentenceModel:
     """Weights that make the documents' labels likely, by gradient steps over all of `texts`."""
     size, start = 1 << WEIGHT_BITS, -4.0
@@ -94,18 +107,19 @@ def train(texts: pa.ChunkedArray, toxic: np.ndarray, rounds: int = 150) -> Sente
         documents.append(row + first)
         done += len(row)
     if not done:
-        return SentenceModel(weights, start)
+        return SentenceModel(weights, -np.inf)
     sentence, document = np.concatenate(sentences), np.concatenate(documents)
     used, word = np.unique(np.concatenate(words), return_inverse=True)
     w = np.append(np.zeros(len(used)), start)
-    speed, pace = np.zeros(len(w)), np.zeros(len(w))
+    speed, pace, with_sentences = np.zeros(len(w)), np.zeros(len(w)), np.unique(document)
     for step in range(1, rounds + 1):
         z = w[-1] + np.bincount(sentence, w[word], done)
-        total = np.bincount(document, _softplus(z), len(toxic))
-        # The chance that no sentence is toxic is exp(-total).
+        total = _totals(z, w[-1], document, len(toxic))
         blame = np.where(toxic, -1 / np.expm1(np.clip(total, 1e-6, 50)), 1.0)
-        pull = blame[document] / (1 + np.exp(-z))
-        gradient = np.append(np.bincount(word, pull[sentence], len(used)), pull.sum()) / len(toxic)
+        raises, base = z >= w[-1], 1 / (1 + np.exp(-w[-1]))
+        pull = np.where(raises, blame[document] / (1 + np.exp(-z)), 0)
+        start_pull = pull.sum() + base * (blame[with_sentences].sum() - blame[document[raises]].sum())
+        gradient = np.append(np.bincount(word, pull[sentence], len(used)), start_pull) / len(toxic)
         gradient[:-1] += SHRINKING * np.sign(w[:-1])
         speed = 0.9 * speed + 0.1 * gradient
         pace = 0.99 * pace + 0.01 * gradient**2
@@ -117,7 +131,7 @@ def train(texts: pa.ChunkedArray, toxic: np.ndarray, rounds: int = 150) -> Sente
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> SentenceModel:
     """Train on the texts of `docs` (doc_id, text) that `labels` (doc_id, toxic 0 or 1) marks, on
     `sample_rows` labels at most, which are drawn by hash.  The sample is small enough to broadcast,
-    so no document is shuffled.  Null labels are left out.  Without rows, every score is near 0."""
+    so no document is shuffled.  Null labels are left out.  Without rows, every score is 0."""
     marked = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     drawn = marked.orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
@@ -140,8 +154,8 @@ def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
             _, offsets = utf8(batch["text"])
             for (first, last), (word, sentence, row, start, end) in zip(row_chunks(offsets), _words(batch["text"]), strict=True):
                 z = model.start + np.bincount(sentence, model.weights[word], len(row))
-                document = -np.expm1(-np.bincount(row, _softplus(z), last - first))
                 own = 1 / (1 + np.exp(-z))
+                document = -np.expm1(-_totals(np.where(own >= LEAST_CHANCE, z, model.start), model.start, row, last - first))
                 worst = np.zeros(last - first)
                 np.maximum.at(worst, row, own)
                 bad = (own >= 0.5) | ((document[row] >= 0.5) & (own == worst[row]))

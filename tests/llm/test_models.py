@@ -38,6 +38,10 @@ def test_toxicity_finds_documents_and_sentences(spark, make_docs):
     assert score_toxicity(make_docs([]), model).collect() == []
     empty = fit_toxicity(make_docs([]), labels)
     assert all(r.score < 0.5 for r in score_toxicity(make_docs([(1, "word")]), empty).collect())
+    # Length alone makes no document toxic.
+    long = make_docs([(1, ". ".join(sentences(rnd, 20_000))), (2, "Neutral. " * 20_000)])
+    assert all(r.score < 0.5 and not r.sentences for r in score_toxicity(long, model).collect())
+    assert [r.score for r in score_toxicity(long, empty).collect()] == [0, 0]
 
 
 def test_languages(spark, make_docs):
