@@ -29,8 +29,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest doc_id."""
-    groups = near_duplicates.near_duplicate_groups(docs)
+    """One document of each group of near-duplicates: the one with the smallest doc_id.  Documents
+    are linked if both hold at least 80 % of all their shingles."""
+    groups = near_duplicates.near_duplicate_groups(docs, threshold_percent=80, band_count=38)
     others = groups.where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(others.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 

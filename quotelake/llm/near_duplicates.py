@@ -34,7 +34,6 @@ MEMBERS, HUBS = 500, 256
 #: Hubs of each band, round by round; in the last round all members that may still miss a link.
 ROUNDS = (1, 32, None)
 
-_MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, BANDS * BAND_PERMUTATIONS, dtype=np.uint64) * 2 + 1
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
 
@@ -70,31 +69,36 @@ def shingle_sets(column, words: int = SHINGLE_WORDS) -> Iterator[tuple[np.ndarra
         yield shingle[fresh], np.searchsorted(row[fresh], np.arange(last - first + 1))
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size and digest of each row's set, and its band values; none for an empty set."""
-    for batch in batches:
-        done = 0
-        for shingles, offsets in shingle_sets(batch["text"]):
-            size = np.diff(offsets)
-            full = size > 0
-            at = offsets[:-1][full]
-            bands = np.zeros((len(size), BANDS), np.uint64)
-            digests = np.zeros((2, len(size)), np.uint64)
-            if len(at):
-                digests[0, full] = np.add.reduceat(shingles, at)
-                digests[1, full] = np.add.reduceat(mix(shingles), at)
-                for i, multiplier in enumerate(_MULTIPLIERS):
-                    permuted = shingles * multiplier
-                    band, turn = divmod(i, BAND_PERMUTATIONS)
-                    for j, extreme in enumerate((np.minimum, np.maximum)):
-                        bands[full, band] += extreme.reduceat(permuted, at) * _MULTIPLIERS[2 * turn + j]
-            bands = mix(bands + np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
-            lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(full)]).astype(np.int32) * BANDS, pa.array(bands[full].ravel()))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[x].slice(done, len(size)) for x in ("doc_id", "text_key")), pa.array(size), *(pa.array(x.view(np.int64)) for x in digests), lists],
-                names=["doc_id", "text_key", "n_shingles", "high", "low", "bands"],
-            )
-            done += len(size)
+def _signatures(count: int):
+    """Size and digest of each row's set, and its `count` band values; none for an empty set."""
+    multipliers = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, count * BAND_PERMUTATIONS, dtype=np.uint64) * 2 + 1
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for shingles, offsets in shingle_sets(batch["text"]):
+                size = np.diff(offsets)
+                full = size > 0
+                at = offsets[:-1][full]
+                bands = np.zeros((len(size), count), np.uint64)
+                digests = np.zeros((2, len(size)), np.uint64)
+                if len(at):
+                    digests[0, full] = np.add.reduceat(shingles, at)
+                    digests[1, full] = np.add.reduceat(mix(shingles), at)
+                    for i, multiplier in enumerate(multipliers):
+                        permuted = shingles * multiplier
+                        band, turn = divmod(i, BAND_PERMUTATIONS)
+                        for j, extreme in enumerate((np.minimum, np.maximum)):
+                            bands[full, band] += extreme.reduceat(permuted, at) * multipliers[2 * turn + j]
+                bands = mix(bands + np.arange(count, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+                lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(full)]).astype(np.int32) * count, pa.array(bands[full].ravel()))
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch[x].slice(done, len(size)) for x in ("doc_id", "text_key")), pa.array(size), *(pa.array(x.view(np.int64)) for x in digests), lists],
+                    names=["doc_id", "text_key", "n_shingles", "high", "low", "bands"],
+                )
+                done += len(size)
+
+    return work
 
 
 def _alike(one: np.ndarray, other: np.ndarray, threshold_percent: int) -> bool:
@@ -105,16 +109,16 @@ def _alike(one: np.ndarray, other: np.ndarray, threshold_percent: int) -> bool:
     return 100 * common >= threshold_percent * (len(one) + len(other) - common)
 
 
-def _similar(threshold_percent: int):
+def _similar(threshold_percent: int, count: int):
     """Stream the rows of each task's blocks, hubs first, and link members to hubs that are similar:
     one link for each component that a member meets."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, hubs, bands = None, [], np.zeros((0, BANDS), np.int64)
+        block, hubs, bands = None, [], np.zeros((0, count), np.int64)
         for batch in batches:
             keys = list(zip(*(batch[x].to_pylist() for x in ("meeting", "block", "part")), strict=True))
             ids, places, firsts = (batch[x].to_pylist() for x in ("doc_id", "component", "is_hub"))
-            signatures = batch["bands"].flatten().to_numpy().reshape(-1, BANDS)
+            signatures = batch["bands"].flatten().to_numpy().reshape(-1, count)
             linked, at = [], 0
             for shingles, offsets in shingle_sets(batch["text"]):
                 for i, j in zip(offsets[:-1], offsets[1:], strict=True):
@@ -138,9 +142,10 @@ def _similar(threshold_percent: int):
     return work
 
 
-def _links(members: DataFrame, hubs: DataFrame, texts: DataFrame, threshold_percent: int) -> DataFrame:
+def _links(members: DataFrame, hubs: DataFrame, texts: DataFrame, threshold_percent: int, count: int) -> DataFrame:
     """Links (a, b) between `members` and `hubs` (meeting, doc_id, component) of the same meeting that
-    share a band.  Both sides are cut into blocks of bounded size, and every two blocks meet."""
+    share one of `count` bands.  Both sides are cut into blocks of bounded size, and every two
+    blocks meet."""
     counts = members.groupBy("meeting").agg(F.count("*").alias("n")).join(hubs.groupBy("meeting").agg(F.count("*").alias("h")), "meeting")
     blocks = counts.select("meeting", F.ceil(F.col("n") / MEMBERS).alias("parts"), F.ceil(F.col("h") / HUBS).alias("blocks"))
     hashed = F.xxhash64("doc_id")
@@ -157,7 +162,7 @@ def _links(members: DataFrame, hubs: DataFrame, texts: DataFrame, threshold_perc
         .join(texts, "doc_id")
         .repartition("meeting", "block", "part")
         .sortWithinPartitions("meeting", "block", "part", F.desc("is_hub"))
-        .mapInArrow(_similar(threshold_percent), "a bigint, b bigint")
+        .mapInArrow(_similar(threshold_percent, count), "a bigint, b bigint")
     )
 
 
@@ -187,13 +192,14 @@ def components(vertices: DataFrame, links: DataFrame) -> DataFrame:
         )
 
 
-def near_duplicate_groups(docs: DataFrame, threshold_percent: int = 85) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, threshold_percent: int = 85, band_count: int = BANDS) -> DataFrame:
     """One row per row of `docs` (doc_id, text): doc_id, n_shingles and component_id.
 
     Shingles are runs of five words, A-Z lower-cased, parted by ASCII white space; a shorter text is
     one shingle.  Documents are linked if the intersection of their sets is at least
     `threshold_percent` of the union.  component_id is the smallest doc_id reachable over links.
-    Candidates agree on one of 24 bands, which a pair at 85 % misses once in about 80,000 times.
+    Candidates agree on one of `band_count` bands.  Of 24, a pair at 85 % misses all once in about
+    80,000 times; a pair at 80 % needs 38 for that.
     Null and blank texts have no shingles and no links.  Rows that share a doc_id and differ in text
     are compared under that id.  Rows without doc_id are their own component, null.  Other columns
     are ignored.
@@ -201,7 +207,7 @@ def near_duplicate_groups(docs: DataFrame, threshold_percent: int = 85) -> DataF
     text = F.col("text").cast("string")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     sets = written(
-        texts.mapInArrow(_signatures, "doc_id bigint, text_key bigint, n_shingles bigint, high bigint, low bigint, bands array<bigint>"), "signatures"
+        texts.mapInArrow(_signatures(band_count), "doc_id bigint, text_key bigint, n_shingles bigint, high bigint, low bigint, bands array<bigint>"), "signatures"
     )
     # Equal sets are one member of their bands; the smallest id speaks for all that have the set.
     full = sets.where("n_shingles > 0 and doc_id is not null")
@@ -239,7 +245,7 @@ def near_duplicate_groups(docs: DataFrame, threshold_percent: int = 85) -> DataF
         else:
             meetings, asking = (x.withColumnRenamed("largest", "meeting") for x in (open_, chosen))
         meetings, asking = (x.select("meeting", "doc_id", "component").distinct() for x in (meetings, asking))
-        found = _links(written(meetings, "meetings"), asking, candidates, threshold_percent)
+        found = _links(written(meetings, "meetings"), asking, candidates, threshold_percent, band_count)
         groups = components(groups, written(found, "links"))
         members = open_.join(chosen.select(*bands, "doc_id"), [*bands, "doc_id"], "left_anti").select(*members.columns)
 

@@ -27,3 +27,12 @@ def test_near_duplicates_leave_one(spark, make_docs, sf0001):
     text = " ".join(f"w{i}" for i in range(200))
     df = make_docs([(5, text), (3, text + " end"), (9, text), (4, "something else")])
     assert sorted(r.doc_id for r in corpus_pipeline.remove_near_duplicates(spark, df, sf0001).collect()) == [3, 4]
+
+
+def test_near_duplicates_link_from_80_percent(spark, make_docs, sf0001):
+    # With the last 19, 21 or 22 of 200 words changed, 82, 81 or 79.8 % of all shingles are common.
+    words = [f"w{i}" for i in range(200)]
+    for changed, left in ((19, [1]), (21, [1]), (22, [1, 2])):
+        other = words[:-changed] + [f"new{i}" for i in range(changed)]
+        df = make_docs([(1, " ".join(words)), (2, " ".join(other))])
+        assert sorted(r.doc_id for r in corpus_pipeline.remove_near_duplicates(spark, df, sf0001).collect()) == left
