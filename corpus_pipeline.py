@@ -30,10 +30,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest doc_id.  Documents
-    are linked if both hold at least 80 % of all their shingles."""
-    groups = near_duplicates.near_duplicate_groups(docs, threshold_percent=80, band_count=38)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    are linked if both hold at least 80 % of all their shingles.
+
+    Every row is judged by its own text.  Rows that share a doc_id stay if their texts differ enough.
+    Rows without doc_id go before all others of their group, and of equal ids one row stays.
+    """
+    columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = written(docs.select(F.monotonically_increasing_id().alias("number"), columns), "numbered")
+    texts = rows.select(F.col("number").alias("doc_id"), "row.text")
+    groups = near_duplicates.near_duplicate_groups(texts, threshold_percent=80, band_count=38)
+    placed = groups.withColumnRenamed("doc_id", "number").join(rows.select("number", "row.doc_id"), "number")
+    first = F.min_by("number", F.struct(F.col("doc_id").isNull(), "doc_id", "number"))
+    kept = placed.groupBy("component_id").agg(first.alias("number")).select("number")
+    return rows.join(kept.hint("merge"), "number", "left_semi").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

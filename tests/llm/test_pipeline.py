@@ -29,6 +29,14 @@ def test_near_duplicates_leave_one(spark, make_docs, sf0001):
     assert sorted(r.doc_id for r in corpus_pipeline.remove_near_duplicates(spark, df, sf0001).collect()) == [3, 4]
 
 
+def test_near_duplicates_are_judged_by_row(spark, make_docs, sf0001):
+    text, other = (" ".join(f"{x}{i}" for i in range(200)) for x in "wv")
+    rows = [(5, text), (3, text + " end"), (5, "unique text"), (None, text), (None, other), (None, other), (8, "twice"), (8, "twice"), (9, None), (9, None)]
+    kept = corpus_pipeline.remove_near_duplicates(spark, make_docs(rows), sf0001).collect()
+    want = [(3, text + " end"), (5, "unique text"), (None, other), (8, "twice"), (9, None), (9, None)]
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted(want, key=str)
+
+
 def test_near_duplicates_link_from_80_percent(spark, make_docs, sf0001):
     # With the last 19, 21 or 22 of 200 words changed, 82, 81 or 79.8 % of all shingles are common.
     words = [f"w{i}" for i in range(200)]
