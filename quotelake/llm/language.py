@@ -47,11 +47,13 @@ def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     letter = _letters()[codes]
     kept = letter | np.concatenate([[False], letter[:-1]])
     codes, owner = np.where(letter, codes, 32)[kept], owner[kept]
-    if len(codes) < 3:
+    if not len(codes):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     # A text starts after the space that ends the one before, which stands for its own first space.
     codes, owner = np.concatenate([[32], codes]), np.concatenate([owner[:1], owner])
-    return codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:], owner[1:-1]
+    # No trigram reaches into the next text, so that a text's answer does not depend on it.
+    own = owner[1:-1] == owner[2:]
+    return (codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:])[own], owner[1:-1][own]
 
 
 def learn_languages(labelled: DataFrame) -> dict[str, np.ndarray]:

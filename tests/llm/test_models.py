@@ -57,6 +57,9 @@ def test_languages(spark, make_docs):
     assert {r.row.doc_id: r.lang_pred for r in got} == want | {-1: "und", -2: "und", -3: "und"}
     assert all(0 <= r.score <= 1 for r in got)
     assert [r.lang_pred for r in identify_language(make_docs([(1, "kati")]), {}).collect()] == ["und"]
+    # A single letter gets the same language whatever other texts are beside it.
+    alone, beside = (identify_language(make_docs(x).coalesce(1), profiles).where("row.doc_id = 1").first() for x in ([(1, "ж")], [(1, "ж"), (2, "kati")]))
+    assert alone.lang_pred == beside.lang_pred == "xc" and abs(alone.score - beside.score) < 1e-6
     assert learn_languages(spark.createDataFrame([], "text string, lang string")) == {}
 
 
