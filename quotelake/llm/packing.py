@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -53,15 +54,13 @@ def best_fit(counts: dict[int, int], capacity: int) -> Plan:
     return [x for fills in rooms.values() for x in fills]
 
 
-def fillings(counts: dict[int, int], room: int, limit: int) -> list[tuple[int, ...]]:
-    """Undominated ways to fill `room`, least waste first.  A filling is dominated if a piece of it
-    can be exchanged for a longer one that still fits, or if one more piece fits."""
+def fillings(counts: dict[int, int], room: int) -> Iterator[tuple[int, ...] | None]:
+    """All undominated ways to fill `room`, and None after each step that finds none, so that the
+    caller can bound the steps.  A filling is dominated if a piece of it can be exchanged for a longer
+    one that still fits, or if one more piece fits."""
     lengths = sorted((x for x, n in counts.items() if n and x <= room), reverse=True)
-    found: list[tuple[int, tuple[int, ...]]] = []
     stack: list[tuple[int, int, tuple[int, ...]]] = [(0, room, ())]
-    steps = 0
-    while stack and len(found) < limit and steps < 50 * limit:
-        steps += 1
+    while stack:
         at, left, chosen = stack.pop()
         while at < len(lengths) and lengths[at] > left:
             at += 1
@@ -69,24 +68,51 @@ def fillings(counts: dict[int, int], room: int, limit: int) -> list[tuple[int, .
             spare = counts.copy()
             for x in chosen:
                 spare[x] -= 1
-            if not any(n and any(x < y <= x + left for x in (0, *chosen)) for y, n in spare.items()):
-                found.append((left, chosen))
-                if not left:
-                    break
+            dominated = any(n and any(x < y <= x + left for x in (0, *chosen)) for y, n in spare.items())
+            yield None if dominated else chosen
             continue
         length = lengths[at]
         stack.append((at + 1, left, chosen))
         if chosen.count(length) < counts[length]:
             stack.append((at, left - length, (*chosen, length)))
-    return [chosen for _, chosen in sorted(found, key=lambda x: (x[0], len(x[1])))]
+        yield None
+
+
+def tight_fillings(counts: dict[int, int], room: int, limit: int) -> list[tuple[int, ...]]:
+    """The first `limit` fillings, or those up to one without waste, least waste first."""
+    found: list[tuple[int, ...]] = []
+    for chosen in islice(fillings(counts, room), 50 * limit):
+        if chosen is not None:
+            found.append(chosen)
+            if len(found) == limit or sum(chosen) == room:
+                break
+    return sorted(found, key=lambda x: (room - sum(x), len(x)))
+
+
+def _without(counts: dict[int, int], fill: tuple[int, ...], times: int) -> dict[int, int]:
+    need = Counter(fill)
+    return {x: n - need[x] * times for x, n in counts.items() if n > need[x] * times}
+
+
+def _uses(counts: dict[int, int], capacity: int) -> Iterator[tuple[tuple[int, ...], int] | None]:
+    """Every filling around the longest piece, with every number of sequences that can have it."""
+    longest = max(counts)
+    for chosen in fillings(counts | {longest: counts[longest] - 1}, capacity - longest):
+        if chosen is None:
+            yield None
+            continue
+        fill = (longest, *chosen)
+        for times in range(min(counts[x] // n for x, n in Counter(fill).items()), 0, -1):
+            yield fill, times
 
 
 def bin_completion(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEPS) -> Plan:
     """Fill sequence after sequence around the longest piece left, and go back to another filling
     when the room wasted so far rules out a better plan than the best one known.
 
-    Best-fit decreasing gives the first plan.  The search ends when a plan meets the lower bound,
-    or after `steps` fillings with the best plan found.
+    Best-fit decreasing gives the first plan.  A quick search tries a few tight fillings, each as
+    often as it fits; a second one goes through all plans.  Both end when a plan meets the lower
+    bound.  Only if the second ends by its limit of `steps` can there be a better plan.
     """
     counts = {x: n for x, n in counts.items() if n}
     best = best_fit(counts, capacity)
@@ -94,9 +120,10 @@ def bin_completion(counts: dict[int, int], capacity: int, steps: int = SEARCH_ST
     total = sum(x * n for x, n in counts.items())
     lower = -(-total // capacity)
     stack: list[tuple[dict[int, int], int, Plan]] = [(counts, 0, [])]
-    while stack and size > lower and steps > 0:
+    quick_steps = steps
+    while stack and size > lower and quick_steps > 0:
         left, waste, plan = stack.pop()
-        steps -= 1
+        quick_steps -= 1
         if waste > (size - 1) * capacity - total:
             continue
         if not left:
@@ -104,12 +131,33 @@ def bin_completion(counts: dict[int, int], capacity: int, steps: int = SEARCH_ST
             continue
         longest = max(left)
         rest = left | {longest: left[longest] - 1}
-        for chosen in reversed(fillings(rest, capacity - longest, 8) or [()]):
+        for chosen in reversed(tight_fillings(rest, capacity - longest, 8) or [()]):
             fill = (longest, *chosen)
-            need = Counter(fill)
-            times = min(left[x] // n for x, n in need.items())
-            after = {x: n - need[x] * times for x, n in left.items() if n > need[x] * times}
-            stack.append((after, waste + times * (capacity - sum(fill)), [*plan, (fill, times)]))
+            times = min(left[x] // n for x, n in Counter(fill).items())
+            stack.append((_without(left, fill, times), waste + times * (capacity - sum(fill)), [*plan, (fill, times)]))
+
+    # The path to the plan in hand: what is left, the waste so far, the next uses, and the last one.
+    path = [(counts, 0, _uses(counts, capacity), None)] if size > lower else []
+    while path and size > lower and steps > 0:
+        steps -= 1
+        left, waste, uses, _ = path[-1]
+        try:
+            use = next(uses)
+        except StopIteration:
+            path.pop()
+            continue
+        if use is None:
+            continue
+        fill, times = use
+        waste += times * (capacity - sum(fill))
+        if waste > (size - 1) * capacity - total:
+            continue
+        after = _without(left, fill, times)
+        if after:
+            path.append((after, waste, _uses(after, capacity), use))
+        else:
+            best = [*(x for *_, x in path[1:]), use]
+            size = sum(n for _, n in best)
     return best
 
 

@@ -92,3 +92,8 @@ def test_search_beats_best_fit():
         for x in fill:
             used[x] = used.get(x, 0) + times
     assert used == counts
+
+
+def test_search_covers_all_plans():
+    # Three full sequences exist, 4+3+3 twice and 3+3+2+2, but no tight filling used as often as it fits leads there.
+    assert sum(n for _, n in bin_completion({4: 2, 3: 6, 2: 2}, 10)) == 3
