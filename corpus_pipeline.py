@@ -33,7 +33,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     are linked if both hold at least 80 % of all their shingles.
 
     Every row is judged by its own text.  Rows that share a doc_id stay if their texts differ enough.
-    Rows without doc_id go before all others of their group, and of equal ids one row stays.
+    Rows without doc_id stay only if no row of their group has one; of equal ids one row stays.
     """
     columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     rows = written(docs.select(F.monotonically_increasing_id().alias("number"), columns), "numbered")
