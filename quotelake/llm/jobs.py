@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import language, lines, mixing, near_duplicates, neighbours, packing, substrings, tokens, toxicity
+from quotelake.llm import language, lines, mixing, near_duplicates, neighbours, packing, phrases, quality, search, substrings, tokens, toxicity
 from quotelake.session import scratch_root
 from quotelake.sources.tables import load
 
@@ -87,3 +87,21 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth embedding."""
     vectors = load(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learnt from the labels outside the held-out quarter."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    labels = load(spark, data_dir, "labels").where(fold(F.col("doc_id"), 4) != 2)
+    scored = quality.score_quality(docs, quality.fit_quality(docs, labels))
+    return scored.select("row.doc_id", (fold(F.col("row.doc_id"), 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than chance."""
+    return phrases.collocations(load(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
