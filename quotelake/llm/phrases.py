@@ -1,8 +1,8 @@
 """Frequent phrases whose parts occur together more often than chance.
 
 Every n-gram of words has a 64-bit fingerprint, computed for all positions at once from prefix
-polynomials.  Fingerprints are counted, each with a pointer to one occurrence, and only frequent
-ones are turned back into text.  An n-gram can only be frequent if all shorter ones inside it are, so
+polynomials.  Fingerprints are counted first; frequent ones get a pointer to one occurrence, where
+they are turned back into text.  An n-gram can only be frequent if all shorter ones inside it are, so
 what was frequent before is kept as a bitmap of fixed size, and n-grams that miss it are not counted.
 The bitmap never hides a frequent n-gram; when it fills up it only saves less.
 """
@@ -10,7 +10,6 @@ The bitmap never hides a frequent n-gram; when it fills up it only saves less.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +24,13 @@ LONGEST = 5
 #: Size of the bitmap of frequent fingerprints: 8 MB.
 FILTER_BITS = 26
 FINGERPRINT_BITS = 64
-#: Rows are worked on in chunks of about this many bytes.
-_CHUNK = 4 << 20
 _GAPS, _ENDS = b"\t ", b".,;:!?\n\x0b\x0c\r"
 _CLASSES = np.ones(256, np.uint8)
 _CLASSES[list(_GAPS + _ENDS)] = 0
 _IS_END = np.zeros(256, np.int32)
 _IS_END[list(_ENDS)] = 1
 _STEP, _SECOND = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x9E6C63D0876A9A99)
-_COUNTS = "fingerprint bigint, low_check bigint, high_check bigint, n bigint, pointer struct<doc_id:bigint,text_key:bigint,start:bigint,end:bigint>"
+_LOCATED = "fingerprint bigint, low_check bigint, high_check bigint, n bigint, pointer struct<doc_id:bigint,text_key:bigint,start:bigint,end:bigint>"
 
 _A_TO_Z, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -83,6 +80,11 @@ def _grams(chunk: Words, languages: np.ndarray, sizes: range, frequent: np.ndarr
             yield *fingerprint(place, size), place, size
 
 
+def _levels(longest: int) -> list[range]:
+    """Sizes that are counted together, once the words or pairs in them are known."""
+    return [x for x in (range(1, min(longest, 2) + 1), range(3, longest + 1)) if len(x)]
+
+
 def _groups(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that brings equal fingerprints together, where each group starts, and its size."""
     order = np.argsort(fingerprints)
@@ -90,42 +92,45 @@ def _groups(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return order, first, np.diff(np.append(first, len(order)))
 
 
-def _count_words(narrow: int):
-    """Count the words of each chunk of rows (language, text)."""
+def _count(sizes: range, frequent: np.ndarray | None, narrow: int):
+    """Count the n-grams of each chunk of rows (language, text)."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages = batch["language"].to_numpy().view(np.uint64)
-            for chunk in words(batch["text"], _CLASSES, FOLDED_CODES, _CHUNK):
-                for fingerprints, _, _, _ in _grams(chunk, languages, range(1, 2), None, narrow):
+            for chunk in words(batch["text"], _CLASSES, FOLDED_CODES):
+                for fingerprints, _, _, _ in _grams(chunk, languages, sizes, frequent, narrow):
                     order, first, count = _groups(fingerprints)
                     yield pa.RecordBatch.from_arrays([pa.array(fingerprints[order[first]].view(np.int64)), pa.array(count)], names=["fingerprint", "n"])
 
     return work
 
 
-def _count(sizes: range, frequent: np.ndarray, narrow: int):
-    """Count the n-grams of each chunk of rows (doc_id, text_key, language, text), with a pointer to one
-    of each, and the least and greatest second hash, which differ if different n-grams met."""
+def _locate(longest: int, frequent: np.ndarray, narrow: int):
+    """Count the n-grams in `frequent` of each chunk of rows (doc_id, text_key, language, text), with a
+    pointer to one of each, and the least and greatest second hash, which differ if different n-grams
+    share a fingerprint."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages = batch["language"].to_numpy().view(np.uint64)
-            for chunk in words(batch["text"], _CLASSES, FOLDED_CODES, _CHUNK):
-                for fingerprints, checks, place, size in _grams(chunk, languages, sizes, frequent, narrow):
-                    if not len(place):
-                        continue
-                    order, first, count = _groups(fingerprints)
-                    checks, place = checks[order].view(np.int64), place[order[first]]
-                    row = chunk.row[place]
-                    spans = [pa.array(x) for x in (chunk.starts[place] - chunk.offsets[row], chunk.ends[place + size - 1] - chunk.offsets[row])]
-                    own = [batch[x].take(pa.array(chunk.first + row)) for x in ("doc_id", "text_key")]
-                    pointer = pa.StructArray.from_arrays([*own, *spans], ["doc_id", "text_key", "start", "end"])
-                    extremes = [pa.array(x.reduceat(checks, first)) for x in (np.minimum, np.maximum)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(fingerprints[order[first]].view(np.int64)), *extremes, pa.array(count), pointer],
-                        names=["fingerprint", "low_check", "high_check", "n", "pointer"],
-                    )
+            for chunk in words(batch["text"], _CLASSES, FOLDED_CODES):
+                for sizes in _levels(longest):
+                    for fingerprints, checks, place, size in _grams(chunk, languages, sizes, frequent, narrow):
+                        met = _in_filter(frequent, fingerprints)
+                        if not met.any():
+                            continue
+                        order, first, count = _groups(fingerprints[met])
+                        checks, place = checks[met][order].view(np.int64), place[met][order[first]]
+                        row = chunk.row[place]
+                        spans = [pa.array(x) for x in (chunk.starts[place] - chunk.offsets[row], chunk.ends[place + size - 1] - chunk.offsets[row])]
+                        own = [batch[x].take(pa.array(chunk.first + row)) for x in ("doc_id", "text_key")]
+                        pointer = pa.StructArray.from_arrays([*own, *spans], ["doc_id", "text_key", "start", "end"])
+                        extremes = [pa.array(x.reduceat(checks, first)) for x in (np.minimum, np.maximum)]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(fingerprints[met][order[first]].view(np.int64)), *extremes, pa.array(count), pointer],
+                            names=["fingerprint", "low_check", "high_check", "n", "pointer"],
+                        )
 
     return work
 
@@ -136,7 +141,7 @@ def _recount(sizes: range, frequent: np.ndarray, narrow: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages = batch["language"].to_numpy().view(np.uint64)
-            for chunk in words(batch["text"], _CLASSES, FOLDED_CODES, _CHUNK):
+            for chunk in words(batch["text"], _CLASSES, FOLDED_CODES):
                 for fingerprints, _, place, size in _grams(chunk, languages, sizes, None, narrow):
                     met = np.flatnonzero(_in_filter(frequent, fingerprints))
                     first = place[met]
@@ -163,18 +168,16 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = LONGEST,
     """
     text, lang = F.col("text").cast("string"), F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text, lang).alias("text_key"), F.xxhash64(lang).alias("language"), lang.alias("lang"), text.alias("text"))
-    hashed = texts.drop("lang")
-
-    counts = texts.select("language", "text").mapInArrow(_count_words(fingerprint_bits), "fingerprint bigint, n bigint")
-    known = written(counts.groupBy("fingerprint").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "frequent-words")
-    levels = []
-    for sizes in (range(1, min(longest, 2) + 1), range(3, longest + 1)):
-        if len(sizes):
-            found = hashed.mapInArrow(_count(sizes, _filter(known), fingerprint_bits), _COUNTS)
-            extremes = [F.min("low_check").alias("low_check"), F.max("high_check").alias("high_check"), F.min("pointer").alias("pointer")]
-            known = written(found.groupBy("fingerprint").agg(F.sum("n").alias("n"), *extremes).where(F.col("n") >= least), "frequent")
-            levels.append(known)
-    found = reduce(DataFrame.unionAll, levels)
+    hashed = texts.select("language", "text")
+
+    known = None
+    for sizes in (range(1, 2), *_levels(longest)):
+        counts = hashed.mapInArrow(_count(sizes, None if known is None else _filter(known), fingerprint_bits), "fingerprint bigint, n bigint")
+        new = counts.groupBy("fingerprint").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        known = written(new, "frequent") if known is None else known.unionAll(written(new, "frequent"))
+    located = texts.drop("lang").mapInArrow(_locate(longest, _filter(known), fingerprint_bits), _LOCATED)
+    extremes = [F.min("low_check").alias("low_check"), F.max("high_check").alias("high_check"), F.min("pointer").alias("pointer")]
+    found = written(located.groupBy("fingerprint").agg(F.sum("n").alias("n"), *extremes).where(F.col("n") >= least), "located")
 
     # One hash for all occurrences: the phrase is read where its pointer says.
     single = found.where("low_check = high_check")
