@@ -9,14 +9,14 @@ they fell before.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType, StringType
 
-from quotelake.llm.batches import RangeHashes, row_chunks, utf8
+from quotelake.llm.batches import CHUNK_BYTES, RangeHashes, row_chunks, utf8
 
 LEAST, USUAL, MOST = 8, 32, 128
 RARE_MARK, FREQUENT_MARK = 0xFC00, 0xF000
@@ -29,8 +29,8 @@ def _next_mark(marked: np.ndarray) -> np.ndarray:
     return np.append(np.minimum.accumulate(at[::-1])[::-1], len(marked))
 
 
-def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where chunks begin in texts that lie one after the other; every text begins one."""
+def chunk_starts(data: np.ndarray, offsets: np.ndarray, begin: int = 0) -> np.ndarray:
+    """Where chunks begin in texts that lie one after the other, from `begin` on; every text begins one."""
     n = len(data)
     gear, span = _GEAR[data], 1
     while span < 16:
@@ -45,13 +45,34 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     following = np.where(rare <= at + USUAL, rare, np.minimum(frequent, at + MOST))
     ends = np.repeat(offsets[1:], np.diff(offsets))
     following = np.minimum(following, ends).tolist()
-    starts, position = [], 0
+    starts, position = [], begin
     while position < n:
         starts.append(position)
         position = following[position]
     return np.array(starts, np.int64)
 
 
+def _values(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """40 bits of each chunk's digest, and its length."""
+    return RangeHashes(data).of(starts, ends) & np.uint64(0xFFFFFFFFFF00) | (ends - starts).astype(np.uint64)
+
+
+def _long_text_values(data: np.ndarray) -> Iterator[np.ndarray]:
+    """The values of one text's chunks, walked in blocks so that memory stays bounded."""
+    position = 0
+    while position < len(data):
+        # A mark looks back 15 bytes.
+        first = max(0, position - 15)
+        block = data[first : position + CHUNK_BYTES]
+        starts = chunk_starts(block, np.array([0, len(block)]), position - first)
+        ends = np.append(starts[1:], len(block))
+        if first + len(block) < len(data):
+            # The block may have cut the last chunk; the next one begins with it.
+            starts, ends = starts[:-1], ends[:-1]
+        yield _values(block, starts, ends)
+        position = first + int(ends[-1])
+
+
 def fingerprint_texts(texts: pa.Array) -> list[str]:
     """Fingerprints as text: eight characters for each distinct chunk, sorted, which hold 40 bits of
     digest and the chunk's length.  Null and empty texts have an empty fingerprint."""
@@ -60,15 +81,17 @@ def fingerprint_texts(texts: pa.Array) -> list[str]:
     for first, last in row_chunks(offsets):
         own = offsets[first : last + 1] - offsets[first]
         part = data[offsets[first] : offsets[last]]
-        starts = chunk_starts(part, own)
-        ends = np.append(starts[1:], len(part)) if len(starts) else starts
-        row = np.searchsorted(own, starts, "right") - 1
-        digest = RangeHashes(part).of(starts, ends) & np.uint64(0xFFFFFFFFFF00)
-        value = digest | (ends - starts).astype(np.uint64)
-        order = np.lexsort((value, row))
-        value, row = value[order], row[order]
-        fresh = np.concatenate([[True], (np.diff(value) != 0) | (np.diff(row) != 0)])[: len(row)]
-        value, row = value[fresh], row[fresh]
+        if len(part) > CHUNK_BYTES and last == first + 1:
+            value = np.unique(np.concatenate(list(_long_text_values(part))))
+            row = np.zeros(len(value), np.int64)
+        else:
+            starts = chunk_starts(part, own)
+            value = _values(part, starts, np.append(starts[1:], len(part)) if len(starts) else starts)
+            row = np.searchsorted(own, starts, "right") - 1
+            order = np.lexsort((value, row))
+            value, row = value[order], row[order]
+            fresh = np.concatenate([[True], (np.diff(value) != 0) | (np.diff(row) != 0)])[: len(row)]
+            value, row = value[fresh], row[fresh]
         packed = np.ascontiguousarray(value.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 2:])
         text = base64.b64encode(packed.tobytes()).decode()
         edges = 8 * np.searchsorted(row, np.arange(last - first + 1))
@@ -89,13 +112,13 @@ def fingerprint_likeness(one: str | None, other: str | None) -> float:
     return weigh(common) / max(weigh(a), weigh(b)) if common else 0.0
 
 
-@pandas_udf(StringType())
-def fingerprint(text: pd.Series) -> pd.Series:
+@arrow_udf(StringType())
+def fingerprint(text: pa.Array) -> pa.Array:
     """`fingerprint_texts` for a column."""
-    return pd.Series(fingerprint_texts(pa.array(text, pa.string(), from_pandas=True)), dtype=object)
+    return pa.array(fingerprint_texts(text), pa.string())
 
 
-@pandas_udf(DoubleType())
-def likeness(one: pd.Series, other: pd.Series) -> pd.Series:
+@arrow_udf(DoubleType())
+def likeness(one: pa.Array, other: pa.Array) -> pa.Array:
     """`fingerprint_likeness` for two columns of fingerprints."""
-    return pd.Series([fingerprint_likeness(a, b) for a, b in zip(one, other, strict=True)], dtype=float)
+    return pa.array([fingerprint_likeness(a.as_py(), b.as_py()) for a, b in zip(one, other, strict=True)], pa.float64())

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quotelake.llm import batches, fingerprints
 from quotelake.llm.fingerprints import fingerprint, fingerprint_likeness, fingerprint_texts, likeness
 
 
@@ -30,6 +31,16 @@ def test_edits_shift_nothing_else():
     assert fingerprint_likeness("", a) == 0 and fingerprint_likeness("", "") == 1
 
 
+def test_long_texts_are_walked_in_blocks(monkeypatch):
+    rnd = random.Random(8)
+    text = "".join(rnd.choices("abcdeéf gh", k=60_000)) + "same " * 3_000
+    whole = fingerprint_texts(pa.array([text], pa.string()))
+    monkeypatch.setattr(fingerprints, "CHUNK_BYTES", 1_000)
+    assert fingerprint_texts(pa.array(["a", text, None], pa.string()).slice(1, 1)) == whole
+    monkeypatch.setattr(batches.row_chunks, "__defaults__", (1_000,))
+    assert fingerprint_texts(pa.array(["a", text, None], pa.string()))[1:] == [*whole, ""]
+
+
 def test_columns(make_docs, odd_texts):
     df = make_docs(list(enumerate(odd_texts))).withColumn("mark", fingerprint("text"))
     rows = df.select("mark", likeness("mark", F.lead("mark").over(Window.orderBy("doc_id"))).alias("near")).collect()
