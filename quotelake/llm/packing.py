@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.llm.batches import binary_array, ranges
 from quotelake.llm.storage import written
 from quotelake.llm.tokens import TokenizerFile
 
@@ -164,28 +165,24 @@ def bin_completion(counts: dict[int, int], capacity: int, steps: int = SEARCH_ST
 def token_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id: int = 0) -> DataFrame:
     """The token ids of each row's whole text and `end_id`, cut only where they exceed `capacity`:
     doc_id, piece (from 0), start, length and `ids` as little-endian 32-bit bytes."""
-    end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
-    schema = pa.schema(
-        [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
-    )
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer.encoder()
         for batch in batches:
-            rows, numbers, ids = [], [], []
-            for row, text in enumerate(batch["text"].to_pylist()):
-                encoded = encoder.ids(text) + end
-                for number, start in enumerate(range(0, len(encoded), step)):
-                    rows.append(row)
-                    numbers.append(number)
-                    ids.append(encoded[start : start + step])
-            starts = [capacity * x for x in numbers]
-            lengths = [len(x) // 4 for x in ids]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(rows, pa.int64()))]
-                + [pa.array(x, f.type) for x, f in zip((numbers, starts, lengths, ids), list(schema)[1:], strict=True)],
-                schema=schema,
-            )
+            first = 0
+            for ids, offsets in encoder.encode(batch["text"]):
+                rows = len(offsets) - 1
+                ids = np.insert(ids, offsets[1:], end_id)
+                offsets = offsets + np.arange(rows + 1)
+                pieces = -(-np.diff(offsets) // capacity)
+                row = np.repeat(np.arange(rows), pieces)
+                number = ranges(np.zeros(rows, np.int64), pieces)
+                starts = offsets[row] + capacity * number
+                ends = np.minimum(starts + capacity, offsets[row + 1])
+                content = binary_array(ids.astype("<u4").view(np.uint8), 4 * np.append(starts, len(ids)))
+                columns = [pa.array(x) for x in (number.astype(np.int32), capacity * number, ends - starts)]
+                own = batch["doc_id"].take(pa.array(first + row))
+                yield pa.RecordBatch.from_arrays([own, *columns, content], names=["doc_id", "piece", "start", "length", "ids"])
+                first += rows
 
     columns = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return columns.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words an encoder remembers before it starts anew; about 25 MB in each Python worker.
-CACHED_WORDS = 100_000
+from quotelake.llm.batches import CHUNK_BYTES, one_array, ranges, row_chunks, utf8
+
+#: Equal words are encoded once within about this much text.
+VOCABULARY_BYTES = 32 << 20
 
 
 def _words_are_apart(spec: dict) -> bool:
@@ -34,42 +39,58 @@ def _words_are_apart(spec: dict) -> bool:
     )
 
 
-class Encoder(dict):
-    """Ids of texts as little-endian 32-bit bytes, by the library that the file is made for:
-    tokenizers for .json, sentencepiece for .model.  No special tokens are added.
-
-    As a dict it remembers the ids of words, where words can be encoded one by one."""
+class Encoder:
+    """Ids of texts by the library that the file is made for: tokenizers for .json, sentencepiece for
+    .model.  No special tokens are added."""
 
     def __init__(self, name: str, content: bytes, by_word: bool):
-        super().__init__()
         self.by_word = by_word
         if name.endswith(".json"):
+            # Spark already keeps every core busy.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             from tokenizers import Tokenizer
 
             tokenizer = Tokenizer.from_str(content.decode())
             tokenizer.no_truncation()
             tokenizer.no_padding()
-            self._encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+            self._encode = lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         elif name.endswith(".model"):
             from sentencepiece import SentencePieceProcessor
 
             model = SentencePieceProcessor(model_proto=content)
-            self._encode = model.encode
+            self._encode = lambda texts: [model.encode(x) for x in texts]
         else:
             raise ValueError(f"no library for tokenizer file {name}")
 
-    def __missing__(self, word: str) -> bytes:
-        self[word] = ids = np.array(self._encode(word), "<u4").tobytes()
-        return ids
-
-    def ids(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if not self.by_word:
-            return np.array(self._encode(text), "<u4").tobytes()
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+    def _each(self, texts: pa.Array, at_once: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after the other, and where each text's begin."""
+        parts, sizes = [np.zeros(0, np.uint32)], [0]
+        for first in range(0, len(texts), at_once):
+            ids = self._encode(texts.slice(first, at_once).to_pylist())
+            sizes += map(len, ids)
+            parts.append(np.fromiter(chain.from_iterable(ids), np.uint32, sum(sizes[-len(ids) :])))
+        return np.concatenate(parts), np.cumsum(sizes)
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For chunks of whole rows: the ids of all rows one after the other and where each row's begin.
+        Where words can be encoded one by one, equal ones are encoded once.  Null counts as empty."""
+        texts = one_array(texts).fill_null("")
+        _, sizes = utf8(texts)
+        for first, last in row_chunks(sizes, VOCABULARY_BYTES if self.by_word else CHUNK_BYTES):
+            part = texts.slice(first, last - first)
+            if not self.by_word:
+                yield self._each(part, 1)
+                continue
+            lists = pc.split_pattern(pc.replace_substring(part, "\n", " "), " ")
+            edges = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+            coded = lists.flatten().dictionary_encode()
+            del lists
+            ids, starts = self._each(coded.dictionary, 10_000)
+            word = coded.indices.to_numpy()
+            for i, j in row_chunks(edges, CHUNK_BYTES // 4):
+                own = word[edges[i] : edges[j]]
+                lengths = starts[own + 1] - starts[own]
+                yield ids[ranges(starts[own], lengths)], np.concatenate([[0], np.cumsum(lengths)])[edges[i : j + 1] - edges[i]]
 
 
 _encoders: dict[bytes, Encoder] = {}
@@ -114,8 +135,8 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: str) -> DataF
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer.encoder()
         for batch in batches:
-            counts = [len(encoder.ids(x)) // 4 for x in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["digest"], pa.array(counts, pa.int64())], names=["digest", "n_tokens"])
+            counts = [np.diff(offsets) for _, offsets in encoder.encode(batch["text"])]
+            yield pa.RecordBatch.from_arrays([batch["digest"], pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))], names=["digest", "n_tokens"])
 
     misses = keyed.select("digest", "text").join(stored(), "digest", "left_anti").dropDuplicates(["digest"])
     (
