@@ -247,6 +247,6 @@ def near_duplicate_groups(docs: DataFrame, threshold_percent: int = 85, band_cou
         meetings, asking = (x.select("meeting", "doc_id", "component").distinct() for x in (meetings, asking))
         found = _links(written(meetings, "meetings"), asking, candidates, threshold_percent, band_count)
         groups = components(groups, written(found, "links"))
-        members = open_.join(chosen.select(*bands, "doc_id"), [*bands, "doc_id"], "left_anti").select(*members.columns)
+        members = written(open_.join(chosen.select(*bands, "doc_id"), [*bands, "doc_id"], "left_anti").select(*members.columns), "members")
 
     return sets.join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

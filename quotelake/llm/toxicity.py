@@ -135,8 +135,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     marked = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     drawn = marked.orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    sample = texts.join(F.broadcast(drawn), "doc_id").select("text", "toxic").orderBy(F.xxhash64("text"), "toxic").toArrow()
-    return train(sample["text"], sample["toxic"].to_numpy() > 0)
+    sample = texts.join(F.broadcast(drawn), "doc_id").select("text", "toxic").repartition(1).sortWithinPartitions(F.xxhash64("text"), "toxic")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())]))
+        model = train(table["text"], table["toxic"].to_numpy() > 0)
+        used = np.flatnonzero(model.weights)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(model.weights[used], model.start))], names=["place", "weight"])
+
+    # One task trains, so that the sample never reaches the driver; the weights in use are few.
+    learnt = {r["place"]: r["weight"] for r in sample.mapInArrow(fit, "place bigint, weight double").collect()}
+    start, weights = learnt.pop(-1, -np.inf), np.zeros(1 << WEIGHT_BITS, np.float32)
+    weights[np.fromiter(learnt, np.int64, len(learnt))] = np.fromiter(learnt.values(), np.float32, len(learnt))
+    return SentenceModel(weights, start)
 
 
 def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
