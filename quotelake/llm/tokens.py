@@ -91,6 +91,8 @@ class Encoder:
                 own = word[edges[i] : edges[j]]
                 lengths = starts[own + 1] - starts[own]
                 yield ids[ranges(starts[own], lengths)], np.concatenate([[0], np.cumsum(lengths)])[edges[i : j + 1] - edges[i]]
+            del coded, word, ids, starts
+            pa.default_memory_pool().release_unused()
 
 
 _encoders: dict[bytes, Encoder] = {}

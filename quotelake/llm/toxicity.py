@@ -140,6 +140,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())]))
         model = train(table["text"], table["toxic"].to_numpy() > 0)
+        del table
+        pa.default_memory_pool().release_unused()
         used = np.flatnonzero(model.weights)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(model.weights[used], model.start))], names=["place", "weight"])
 
