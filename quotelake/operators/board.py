@@ -82,10 +82,10 @@ def recent_bars(bronze: DataFrame, as_of, minutes: int) -> DataFrame:
     return ohlcv_bars(to_silver(dedup_ticks(rows, as_of), as_of))
 
 
-def latest_enriched_bars(bronze: DataFrame, as_of) -> DataFrame:
-    """Each ticker's newest enriched bar over all history.  Only its previous bar is needed for
-    the previous close, so two bars per ticker are built instead of the whole history."""
-    return latest_bar_per_ticker(enrich_bars(recent_bars(bronze, as_of, 2), few_per_ticker=True))
+def latest_enriched_bars(newest_bars: DataFrame) -> DataFrame:
+    """Each ticker's newest enriched bar, from a table that holds at least its last two bars: only the
+    bar before is needed for the previous close."""
+    return latest_bar_per_ticker(enrich_bars(newest_bars, few_per_ticker=True))
 
 
 def quotes_from_enriched(latest: DataFrame) -> DataFrame:
@@ -141,12 +141,11 @@ def enriched_quotes(enriched: DataFrame, as_of, hours: float = 2) -> DataFrame:
     return quotes_from_enriched(latest_bar_per_ticker(enriched, as_of, hours))
 
 
-def enriched_quotes_from_bronze(bronze: DataFrame, as_of, hours: float = 2) -> DataFrame:
-    """The enriched board straight from bronze.  The lookback has no upper bound, so a ticker's
-    latest bar in it is its latest bar overall when that is recent enough."""
+def enriched_quotes_from_newest(newest_bars: DataFrame, as_of, hours: float = 2) -> DataFrame:
+    """The enriched board from each ticker's last two bars.  The lookback has no upper bound, so a
+    ticker's latest bar in it is its latest bar overall when that is recent enough."""
     since = minus_hours(ts_lit(as_of), hours)
-    latest = latest_enriched_bars(bronze, as_of).where(F.col("bucket_minute") >= since)
-    return quotes_from_enriched(latest)
+    return quotes_from_enriched(latest_enriched_bars(newest_bars).where(F.col("bucket_minute") >= since))
 
 
 def intrabar_quotes_from_bronze(bronze: DataFrame, as_of, hours: float = 2) -> DataFrame:

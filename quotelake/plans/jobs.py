@@ -21,11 +21,11 @@ from quotelake.operators import bars as bar_ops
 from quotelake.operators import board, change, dims, health, quality, series, universe
 from quotelake.operators.silver import silver_records as build_silver
 from quotelake.operators.silver import valid_bronze
-from quotelake.plans import warehouse
+from quotelake.plans import serving, warehouse
 from quotelake.schemas import BAR_COLUMNS, SILVER_COLUMNS, STAGING_COLUMNS
 from quotelake.session import checkpoint, scratch_root
 from quotelake.sources import envelopes, provider, sinks
-from quotelake.sources.tables import load, stream_table, table_path
+from quotelake.sources.tables import load, stream_path, stream_table, table_path
 from quotelake.streaming import bars as stream_bars
 from quotelake.streaming import ingest, state
 from quotelake.streaming import warehouse as stream_wh
@@ -77,7 +77,8 @@ def bar_history(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF, days:
 
 
 def _enriched_quotes(spark, data_dir, as_of, hours):
-    return board.enriched_quotes_from_bronze(load(spark, data_dir, "bronze_quotes"), as_of, hours)
+    newest = serving.board_warehouse(spark, data_dir, as_of).newest_bars()
+    return board.enriched_quotes_from_newest(newest, as_of, hours)
 
 
 def realtime_quotes(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF, hours: float = 2, limit: int = 100) -> DataFrame:
@@ -176,7 +177,7 @@ def market_summary_tick(spark: SparkSession, data_dir: str, as_of=STAGING_AS_OF)
 
 def current_quote(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF, ticker=None) -> DataFrame:
     """Every ticker's newest enriched bar over all history."""
-    latest = board.latest_enriched_bars(load(spark, data_dir, "bronze_quotes"), as_of)
+    latest = board.latest_enriched_bars(serving.board_warehouse(spark, data_dir, as_of).newest_bars())
     return board.current_quote(board.quotes_from_enriched(latest), ticker)
 
 
@@ -520,7 +521,7 @@ def merge_silver(spark: SparkSession, data_dir: str, cut=CUT, as_of=WAREHOUSE_AS
     """Silver built from bronze ingested before `cut`, then upserted with the later rows."""
     target_rows, update_rows = _split_bronze(spark, data_dir, cut)
     wh = warehouse.Warehouse(spark, scratch_root(spark, "merge-silver"))
-    warehouse.write_silver_full(build_silver(target_rows, cut), wh.silver_path)
+    wh.write_silver(build_silver(target_rows, cut))
     warehouse.merge_silver(wh, build_silver(update_rows, as_of), as_of, incoming_wins=True)
     return wh.silver().select(*SILVER_COLUMNS)
 
@@ -531,9 +532,9 @@ def merge_fact(spark: SparkSession, data_dir: str, cut=CUT, as_of=WAREHOUSE_AS_O
     target_rows, update_rows = _split_bronze(spark, data_dir, cut)
     wh = warehouse.Warehouse(spark, scratch_root(spark, "merge-fact"))
     wh.write_dim(load(spark, data_dir, "ticker_dim"))
-    warehouse.write_silver_full(build_silver(target_rows, cut), wh.silver_path)
+    wh.write_silver(build_silver(target_rows, cut))
     warehouse.add_new_tickers(wh, wh.silver(), cut)
-    warehouse.write_fact_full(warehouse.fact_rows(bar_ops.ohlcv_bars(wh.silver()), wh.dim(), cut), wh.fact_path)
+    wh.write_fact(warehouse.fact_rows(bar_ops.ohlcv_bars(wh.silver()), wh.dim(), cut))
     warehouse.apply_bronze_rows(wh, update_rows, as_of, incoming_wins=True)
     return wh.fact().select(*BAR_COLUMNS)
 
@@ -566,7 +567,45 @@ def stream_warehouse(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF,
     source = stream_table(spark, data_dir, "bronze_quotes")
     query = stream_wh.stream_warehouse(source, wh, f"{wh.root}/_checkpoint", as_of, available_now=True)
     query.awaitTermination()
-    return wh.fact().select(*BAR_COLUMNS)
+    return warehouse.Warehouse(spark, wh.root).fact().select(*BAR_COLUMNS)
+
+
+def build_warehouse(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF, root: str | None = None) -> DataFrame:
+    """The whole star schema built from bronze, every layer visible to SQL by its name, and each minute
+    bar with its listing and calendar attributes."""
+    bronze = table_path(data_dir, "bronze_quotes")
+    wh = warehouse.Warehouse(spark, root or scratch_root(spark, "warehouse"), bronze)
+    if wh.tables.number:
+        warehouse.build_layers(wh, as_of)
+        wh.commit()
+    else:
+        wh = warehouse.create_warehouse(spark, bronze, load(spark, data_dir, "ticker_dim"), None, as_of, wh.root)
+    serving.register_views(wh)
+    return spark.sql(serving.BARS_WITH_LISTINGS)
+
+
+BOARD_AS_OF = "2026-05-15 08:00:00"
+
+
+def topic_to_board(
+    spark: SparkSession, data_dir: str, as_of=PROCESSING_AS_OF, board_as_of=BOARD_AS_OF, hours: float = 2, root: str | None = None, limit: int = 1_000_000
+) -> DataFrame:
+    """Unread messages of the quote topic taken through staging into the warehouse, and the price board
+    served from it.  Run it again with the same `root` to go on after a stop or with new messages."""
+    root = root or scratch_root(spark, "topic-to-board")
+    bronze = table_path(data_dir, "bronze_quotes")
+    wh = warehouse.Warehouse(spark, f"{root}/warehouse", bronze)
+    if not wh.tables.number:
+        wh = warehouse.create_warehouse(
+            spark, bronze, load(spark, data_dir, "ticker_dim"), load(spark, data_dir, "load_state"), as_of, wh.root
+        )
+    topic = envelopes.read_quote_stream(spark, "parquet", stream_path(data_dir, "quote_envelopes"))
+    ingest.stream_ingest(
+        topic, f"{root}/staging", f"{root}/quarantine", f"{root}/log", f"{root}/checkpoint", as_of, available_now=True
+    ).awaitTermination()
+    warehouse.catch_up(wh, load(spark, data_dir, "staging_quotes"), as_of, limit)
+    serving.load_staged_batches(wh, f"{root}/staging", as_of)
+    return board.realtime_quotes(board.enriched_quotes_from_newest(wh.newest_bars(), board_as_of, hours), None)
 
 
 def stream_ohlcv_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

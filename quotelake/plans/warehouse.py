@@ -1,34 +1,30 @@
-"""The warehouse load: bronze -> silver -> ticker dimension -> one-minute fact, as Parquet tables.
-
-Silver is partitioned by market-local `trade_date` and `trade_hour`, the fact by `date_sk`.
-Upserts compute the merged rows of the *touched* partitions only, write them to a scratch
-folder, then publish them with dynamic partition overwrite, so untouched partitions are never
-rewritten and a reader never sees a half-written partition of the target.  Silver is split by
-hour because an increment is mostly the current hour plus a few late ticks: an upsert rewrites
-those hours, not whole days of ticks.  The fact holds one row per ticker and minute, so a whole
-date of it is small.  The load watermark is written last: a run
-that fails before it can simply be repeated (every write is keyed by the increment it holds).
-
-No MERGE statement is needed (plain Parquet has none); every step is a DataFrame plan.
+"""The warehouse load: bronze -> silver -> ticker dimension -> one-minute fact -> newest bars.
+
+Silver is partitioned by market-local `trade_date` and `trade_hour`, the fact by `date_sk`.  An
+upsert rewrites the partitions it touches: for silver mostly the current hour and those of a few
+late ticks; the fact holds one row per ticker and minute, so a whole date of it is small.  Each
+ticker's last two bars are kept as a table of their own, from which boards are served.
+
+All tables of a load, the load mark among them, become visible by one commit.  A load that fails
+before it leaves no trace and is simply repeated.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.calendar import in_local_dates, local_date, local_time
 from quotelake.functions.expressions import MICROS_PER_HOUR, ts_lit
 from quotelake.operators.bars import ohlcv_bars
-from quotelake.operators.dims import merge_dim_ticker
+from quotelake.operators.dims import add_missing_dates, merge_dim_ticker, seed_dim_date
 from quotelake.operators.dims import new_tickers as new_ticker_codes
 from quotelake.operators.silver import SILVER_KEY, silver_records, valid_bronze, version_order
 from quotelake.schemas import BAR_COLUMNS, BRONZE_COLUMNS, DIM_TICKER_COLUMNS, LOAD_STATE, SILVER_COLUMNS, STAGING_COLUMNS
-from quotelake.session import scratch_root
+from quotelake.plans.snapshots import Snapshots, exists
+from quotelake.session import checkpoint, scratch_root
 
 # Key of the staging-to-warehouse load in the state table.
 SYNC_STATE_KEY = "TS_TO_SF_BRONZE"
@@ -39,160 +35,66 @@ BOOTSTRAP_HOURS = 6
 FACT_COLUMNS = ["quote_1m_sk", "ticker_sk", *BAR_COLUMNS, "load_ts"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at `path` (reading its schema is enough)."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
-
-
-def publish_partitions(df: DataFrame, path: str, partition_cols) -> None:
-    """Replace exactly the partitions present in `df`, leaving every other partition as it is."""
-    cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .parquet(path)
-    )
-
-
-@dataclass
 class Warehouse:
-    """Folder layout of one warehouse.  Bronze is the read-only base table plus the increments
-    this warehouse appended; small tables (dimension, state) are rewritten as new versions."""
-
-    spark: SparkSession
-    root: str
-    base_bronze: str | None = None
-    dim_version: int = 0
-    state_version: int = 0
-    # True once every silver ticker is known to have a current dimension row; from then on only
-    # the tickers of new rows can be missing, so loads stop scanning all of silver for them.
-    dim_covers_silver: bool = False
-    pointer_saved: int = 0
-    _run: str = field(default_factory=lambda: uuid.uuid4().hex[:8], repr=False)
-    _scratch_seq: int = field(default=0, repr=False)
-
-    @property
-    def silver_path(self) -> str:
-        return f"{self.root}/silver"
+    """The tables of one warehouse.  Bronze is the read-only base table plus the rows this warehouse
+    appended.  Writes are seen through this object at once, and by others after `commit`."""
 
-    @property
-    def fact_path(self) -> str:
-        return f"{self.root}/fact_quote_1m"
+    def __init__(self, spark: SparkSession, root: str, base_bronze: str | None = None, snapshot: int | None = None):
+        self.spark, self.root, self.base_bronze = spark, root.rstrip("/"), base_bronze
+        self.tables = Snapshots(spark, root, snapshot)
 
     @property
     def appended_bronze_path(self) -> str:
         return f"{self.root}/bronze_appended"
 
-    def dim_path(self, version: int | None = None) -> str:
-        return f"{self.root}/dim_ticker/v{self.dim_version if version is None else version}"
-
-    def state_path(self, version: int | None = None) -> str:
-        return f"{self.root}/load_state/v{self.state_version if version is None else version}"
-
-    @property
-    def pointer_path(self) -> str:
-        return f"{self.root}/_current"
-
-    @property
-    def publishing_path(self) -> str:
-        return f"{self.root}/_publishing"
-
-    @classmethod
-    def open(cls, spark: SparkSession, root: str, base_bronze: str | None = None) -> "Warehouse":
-        """Reopen a warehouse written by an earlier process: its pointer table names the current
-        dimension and state versions."""
-        wh = cls(spark, root, base_bronze=base_bronze)
-        wh.finish_publishing()
-        if _exists(spark, wh.pointer_path):
-            row = spark.read.parquet(wh.pointer_path).orderBy(F.desc("saved")).first()
-            wh.pointer_saved = row["saved"]
-            wh.dim_version, wh.state_version = row["dim_version"], row["state_version"]
-            wh.dim_covers_silver = row["dim_covers_silver"]
-        return wh
-
-    def save_pointer(self) -> None:
-        """Record the current versions.  Written after the version it names, and beside the pointers
-        before it, so a reader always finds a whole one that names whole tables."""
-        self.pointer_saved += 1
-        self.spark.createDataFrame(
-            [(self.pointer_saved, self.dim_version, self.state_version, self.dim_covers_silver)],
-            "saved int, dim_version int, state_version int, dim_covers_silver boolean",
-        ).coalesce(1).write.mode("append").parquet(self.pointer_path)
-
-    def publish(self, staged: str, target: str, partition_cols: list[str]) -> None:
-        """Replace the partitions of `target` that the table at `staged` has.  The step is noted
-        first: if it breaks off with some partitions missing, `finish_publishing` repeats it."""
-        note = (staged, target, ",".join(partition_cols))
-        self.spark.createDataFrame([note], "staged string, target string, columns string").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(self.publishing_path)
-        self.finish_publishing()
-
-    def finish_publishing(self) -> None:
-        """Do the noted step, and note that nothing is left to do."""
-        if not _exists(self.spark, self.publishing_path):
-            return
-        notes = self.spark.read.parquet(self.publishing_path)
-        for note in notes.collect():
-            publish_partitions(self.spark.read.parquet(note["staged"]), note["target"], note["columns"].split(","))
-        self.spark.createDataFrame([], notes.schema).coalesce(1).write.mode("overwrite").parquet(self.publishing_path)
-
-    def scratch(self, name: str) -> str:
-        self._scratch_seq += 1
-        return f"{self.root}/_scratch/{name}-{self._run}-{self._scratch_seq}"
-
-    # -------------------------------------------------------------- readers
-
     def bronze(self) -> DataFrame:
-        parts = []
-        if self.base_bronze:
-            parts.append(self.spark.read.parquet(self.base_bronze).select(*BRONZE_COLUMNS))
-        if _exists(self.spark, self.appended_bronze_path):
-            parts.append(self.spark.read.parquet(self.appended_bronze_path).select(*BRONZE_COLUMNS))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        paths = [self.base_bronze] if self.base_bronze else []
+        parts = [self.spark.read.parquet(path) for path in paths]
+        if exists(self.spark, self.appended_bronze_path):
+            parts.append(self.spark.read.parquet(self.appended_bronze_path))
+        return reduce(DataFrame.unionByName, [part.select(*BRONZE_COLUMNS) for part in parts])
 
     def silver(self) -> DataFrame:
-        return self.spark.read.parquet(self.silver_path)
+        return self.tables.read("silver")
 
     def fact(self) -> DataFrame:
-        return self.spark.read.parquet(self.fact_path)
+        return self.tables.read("fact_quote_1m")
+
+    def newest_bars(self) -> DataFrame:
+        """Each ticker's last two bars."""
+        return self.tables.read("newest_bars")
 
     def dim(self) -> DataFrame:
-        return self.spark.read.parquet(self.dim_path())
+        return self.tables.read("dim_ticker")
 
-    def state(self) -> DataFrame:
-        return self.spark.read.parquet(self.state_path())
+    def state(self) -> DataFrame | None:
+        return self.tables.read("load_state") if self.tables.has("load_state") else None
 
-    # -------------------------------------------------------------- writers
+    def commit(self) -> None:
+        self.tables.commit()
 
     def write_dim(self, dim: DataFrame) -> None:
-        """Write a new dimension version; the dimension has one row per ticker version, so a
-        full rewrite is cheap and readers of the old version are unaffected."""
-        target = self.dim_version + 1
-        dim.select(*DIM_TICKER_COLUMNS).coalesce(1).write.mode("overwrite").parquet(self.dim_path(target))
-        self.dim_version = target
-        self.save_pointer()
+        self.tables.write("dim_ticker", dim.select(*DIM_TICKER_COLUMNS).coalesce(1))
 
     def write_state(self, state: DataFrame) -> None:
-        target = self.state_version + 1
-        state.select("state_key", "watermark", "updated_at").coalesce(1).write.mode("overwrite").parquet(
-            self.state_path(target)
-        )
-        self.state_version = target
-        self.save_pointer()
+        self.tables.write("load_state", state.select("state_key", "watermark", "updated_at").coalesce(1))
+
+    def write_silver(self, silver: DataFrame, replace: bool = False) -> DataFrame:
+        return self.tables.write("silver", clustered_silver(with_trade_date(silver.select(*SILVER_COLUMNS))), SILVER_PARTITIONS, replace)
+
+    def write_fact(self, fact: DataFrame, replace: bool = False) -> DataFrame:
+        return self.tables.write("fact_quote_1m", clustered_fact(fact.select(*FACT_COLUMNS)), FACT_PARTITIONS, replace)
+
+    def write_newest_bars(self, bars: DataFrame) -> None:
+        """Keep the last two of each ticker's `bars`."""
+        place = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("bucket_minute")))
+        newest = bars.select(*BAR_COLUMNS).withColumn("_place", place).where(F.col("_place") <= 2).drop("_place")
+        self.tables.write("newest_bars", newest)
 
 
 def create_warehouse(
     spark: SparkSession,
-    bronze_path: str,
+    bronze_path: str | None,
     dim_ticker: DataFrame,
     load_state: DataFrame | None,
     as_of,
@@ -206,14 +108,23 @@ def create_warehouse(
     if load_state is not None:
         wh.write_state(load_state)
     if build:
-        silver = silver_records(wh.bronze(), as_of)
-        write_silver_full(silver, wh.silver_path)
-        add_new_tickers(wh, wh.silver(), as_of)
-        write_fact_full(fact_rows(ohlcv_bars(wh.silver()), wh.dim(), as_of), wh.fact_path)
+        build_layers(wh, as_of)
+    wh.commit()
     return wh
 
 
-SILVER_PARTITIONS = ["trade_date", "trade_hour"]
+def build_layers(wh: Warehouse, as_of) -> None:
+    """Silver, new tickers, date dimension, fact and newest bars from all of bronze.  Keys follow from
+    the rows, and dimensions only grow, so building again changes nothing."""
+    wh.write_silver(silver_records(wh.bronze(), as_of), replace=True)
+    add_new_tickers(wh, wh.silver(), as_of)
+    add_new_dates(wh)
+    wh.write_fact(fact_rows(ohlcv_bars(wh.silver()), wh.dim(), as_of), replace=True)
+    wh.write_newest_bars(wh.fact())
+
+
+SILVER_PARTITIONS = ("trade_date", "trade_hour")
+FACT_PARTITIONS = ("date_sk",)
 
 
 def with_trade_date(silver: DataFrame) -> DataFrame:
@@ -237,7 +148,7 @@ def in_partitions(silver: DataFrame, touched: DataFrame) -> DataFrame:
     scan, however many there are; the exact hours are a semi-join."""
     pairs = touched.select(*SILVER_PARTITIONS).distinct()
     dates = [r["trade_date"] for r in pairs.select("trade_date").distinct().collect()]
-    return silver.where(F.col("trade_date").isin(dates)).join(pairs, SILVER_PARTITIONS, "left_semi")
+    return silver.where(F.col("trade_date").isin(dates)).join(pairs, list(SILVER_PARTITIONS), "left_semi")
 
 
 def clustered_fact(fact: DataFrame) -> DataFrame:
@@ -246,19 +157,11 @@ def clustered_fact(fact: DataFrame) -> DataFrame:
     )
 
 
-def write_silver_full(silver: DataFrame, path: str) -> None:
-    """Lay silver out by market-local date."""
-    clustered_silver(with_trade_date(silver)).write.mode("overwrite").partitionBy(*SILVER_PARTITIONS).parquet(path)
-
-
-def write_fact_full(fact: DataFrame, path: str) -> None:
-    clustered_fact(fact).write.mode("overwrite").partitionBy("date_sk").parquet(path)
-
-
 def fact_rows(bars: DataFrame, dim: DataFrame, as_of) -> DataFrame:
     """Attach the current dimension key and a surrogate row key derived from the business key,
-    so reloading a bar keeps its key.  Tickers without a current row keep a null key."""
-    current = dim.where(F.col("is_current")).select(F.col("ticker_code").alias("_code"), F.col("ticker_sk"))
+    so reloading a bar keeps its key.  Of several current rows the greatest key counts; tickers
+    without one keep a null key."""
+    current = dim.where(F.col("is_current")).groupBy(F.col("ticker_code").alias("_code")).agg(F.max("ticker_sk").alias("ticker_sk"))
     joined = bars.join(current, bars["ticker"] == current["_code"], "left")
     return joined.select(
         F.xxhash64(F.col("ticker"), F.col("bucket_minute")).alias("quote_1m_sk"),
@@ -284,14 +187,12 @@ def merge_silver(wh: Warehouse, updates: DataFrame, as_of, incoming_wins: bool =
     silver decides (latest ingest first), which makes the result independent of load order.
     `load_ts` keeps the stored value for keys that already existed.
     """
-    spark = wh.spark
     updates = with_trade_date(updates.select(*SILVER_COLUMNS))
     if updates.isEmpty():
         return
-    if _exists(spark, wh.silver_path):
+    existing = updates.limit(0)
+    if wh.tables.has("silver"):
         existing = in_partitions(wh.silver(), updates).select(*SILVER_COLUMNS, *SILVER_PARTITIONS)
-    else:
-        existing = updates.limit(0)
     both = existing.withColumn("_incoming", F.lit(0)).unionByName(updates.withColumn("_incoming", F.lit(1)))
     w = Window.partitionBy(*SILVER_KEY)
     order = [F.col("_incoming").desc()] if incoming_wins else version_order(as_of)
@@ -300,10 +201,8 @@ def merge_silver(wh: Warehouse, updates: DataFrame, as_of, incoming_wins: bool =
     ).withColumn("_rn", F.row_number().over(w.orderBy(*order, F.col("_incoming").desc())))
     merged = ranked.where(F.col("_rn") == 1).withColumn(
         "load_ts", F.coalesce(F.col("_stored_load"), F.col("load_ts"))
-    ).select(*SILVER_COLUMNS, *SILVER_PARTITIONS)
-    staged = wh.scratch("silver")
-    clustered_silver(merged).write.mode("overwrite").partitionBy(*SILVER_PARTITIONS).parquet(staged)
-    wh.publish(staged, wh.silver_path, SILVER_PARTITIONS)
+    )
+    wh.write_silver(merged)
 
 
 def touched_minutes(valid_rows: DataFrame) -> DataFrame:
@@ -316,9 +215,8 @@ def touched_minutes(valid_rows: DataFrame) -> DataFrame:
 
 def merge_fact(wh: Warehouse, touched: DataFrame, as_of) -> int:
     """Recompute every touched (ticker, minute) from all of silver and replace its bar, so a late
-    tick never leaves a partial bar; other bars of the touched dates stay as they are.  Returns
-    the number of bars written."""
-    spark = wh.spark
+    tick never leaves a partial bar; other bars of the touched dates stay as they are.  A ticker's last
+    two bars are then among its new ones and the two it had.  Returns the number of bars written."""
     local = local_time(F.col("bucket_minute"))
     touched = touched.withColumn("trade_date", F.to_date(local)).withColumn("trade_hour", F.hour(local))
     per_date = touched.groupBy("trade_date").agg(F.count(F.lit(1)).alias("n")).collect()
@@ -332,21 +230,16 @@ def merge_fact(wh: Warehouse, touched: DataFrame, as_of) -> int:
         (silver["ticker"] == F.col("_t")) & (F.date_trunc("minute", silver["event_time"]) == F.col("_m")),
         "left_semi",
     )
-    new_bars = fact_rows(ohlcv_bars(rows), wh.dim(), as_of)
-    date_keys = [int(d.strftime("%Y%m%d")) for d in dates]
-    if _exists(spark, wh.fact_path):
-        kept = (
-            wh.fact()
-            .where(F.col("date_sk").isin(date_keys))
-            .join(keys, ["ticker", "bucket_minute"], "left_anti")
-            .select(*FACT_COLUMNS)
-        )
-        merged = kept.unionByName(new_bars.select(*FACT_COLUMNS))
-    else:
-        merged = new_bars.select(*FACT_COLUMNS)
-    staged = wh.scratch("fact")
-    clustered_fact(merged).write.mode("overwrite").partitionBy("date_sk").parquet(staged)
-    wh.publish(staged, wh.fact_path, ["date_sk"])
+    new_bars = checkpoint(fact_rows(ohlcv_bars(rows), wh.dim(), as_of).select(*FACT_COLUMNS), "new-bars")
+    merged, newest = new_bars, new_bars.select(*BAR_COLUMNS)
+    if wh.tables.has("fact_quote_1m"):
+        date_keys = [int(d.strftime("%Y%m%d")) for d in dates]
+        others = wh.fact().where(F.col("date_sk").isin(date_keys)).join(keys, ["ticker", "bucket_minute"], "left_anti")
+        merged = merged.unionByName(others.select(*FACT_COLUMNS))
+    if wh.tables.has("newest_bars"):
+        newest = newest.unionByName(wh.newest_bars().join(keys, ["ticker", "bucket_minute"], "left_anti").select(*BAR_COLUMNS))
+    wh.write_fact(merged)
+    wh.write_newest_bars(newest)
     return sum(r["n"] for r in per_date)
 
 
@@ -360,15 +253,23 @@ def add_new_tickers(wh: Warehouse, silver: DataFrame, as_of) -> int:
     return count
 
 
+def add_new_dates(wh: Warehouse) -> None:
+    """Write the date dimension, or the days that it lacks."""
+    days = seed_dim_date(wh.spark)
+    if wh.tables.has("dim_date"):
+        old = wh.tables.read("dim_date")
+        days = add_missing_dates(old, days)
+        if days.count() == old.count():
+            return
+    wh.tables.write("dim_date", days.coalesce(1))
+
+
 def apply_bronze_rows(wh: Warehouse, bronze_rows: DataFrame, as_of, incoming_wins: bool = False) -> dict:
     """Silver upsert, then new tickers into the dimension, then the touched bars: one batch of
-    bronze rows through the warehouse, in that order."""
+    bronze rows through the warehouse, in that order.  The caller commits."""
     updates = silver_records(bronze_rows, as_of)
     merge_silver(wh, updates, as_of, incoming_wins=incoming_wins)
-    new_tickers = add_new_tickers(wh, updates if wh.dim_covers_silver else wh.silver(), as_of)
-    if not wh.dim_covers_silver:
-        wh.dim_covers_silver = True
-        wh.save_pointer()
+    new_tickers = add_new_tickers(wh, updates, as_of)
     bars = merge_fact(wh, touched_minutes(valid_bronze(bronze_rows)), as_of)
     return {"new_tickers": new_tickers, "bars_written": bars}
 
@@ -444,15 +345,12 @@ def sync_increment(
     The increment is written once and every later step reads that copy, so lineage stays short
     and each step sees the same rows.  Bronze receives it under a folder named by the starting
     mark: repeating a load that failed before the mark moved overwrites that folder instead of
-    appending twice.  The mark is written last.
+    appending twice.  The mark and all tables are committed together.
     """
     spark = wh.spark
-    wh.finish_publishing()
-    state = wh.state() if wh.state_version else None
+    state = wh.state()
     mark = load_mark(spark, state, as_of, state_key)
-    increment_path = wh.scratch("increment")
-    extract_increment(staging, mark, as_of, limit, cursor).write.mode("overwrite").parquet(increment_path)
-    increment = spark.read.parquet(increment_path)
+    increment = checkpoint(extract_increment(staging, mark, as_of, limit, cursor), "increment")
     stats = increment.agg(
         F.count(F.lit(1)).alias("n"), F.max(cursor_expr(cursor, as_of)).alias("wm")
     ).first()
@@ -461,7 +359,7 @@ def sync_increment(
         return {
             "extracted": 0,
             "bronze_appended": 0,
-            "silver_rows": wh.silver().count(),
+            "silver_rows": wh.tables.rows("silver"),
             "new_tickers": 0,
             "bars_written": 0,
             "watermark": mark,
@@ -476,10 +374,11 @@ def sync_increment(
     if state is not None:
         new_state = state.where(F.col("state_key") != state_key).unionByName(new_state)
     wh.write_state(new_state)
+    wh.commit()
     return {
         "extracted": extracted,
         "bronze_appended": extracted,
-        "silver_rows": wh.silver().count(),
+        "silver_rows": wh.tables.rows("silver"),
         "new_tickers": applied["new_tickers"],
         "bars_written": applied["bars_written"],
         "watermark": stats["wm"],
@@ -499,16 +398,12 @@ def catch_up(wh: Warehouse, staging: DataFrame, as_of, limit: int = SYNC_BATCH_L
 def backfill(wh: Warehouse, bronze: DataFrame, start: str, end: str, as_of) -> DataFrame:
     """Rebuild silver and the fact for market-local dates start..end from bronze, replacing only
     those date partitions; returns the rebuilt bars."""
-    spark = wh.spark
     in_range = in_local_dates(F.col("event_time"), start, end)
-    silver = with_trade_date(silver_records(bronze.where(in_range), as_of))
-    staged = wh.scratch("backfill-silver")
-    clustered_silver(silver).write.mode("overwrite").partitionBy(*SILVER_PARTITIONS).parquet(staged)
-    wh.publish(staged, wh.silver_path, SILVER_PARTITIONS)
-    rebuilt = spark.read.parquet(staged)
-    bars = fact_rows(ohlcv_bars(rebuilt), wh.dim(), as_of)
-    staged_fact = wh.scratch("backfill-fact")
-    clustered_fact(bars).write.mode("overwrite").partitionBy("date_sk").parquet(staged_fact)
-    wh.publish(staged_fact, wh.fact_path, ["date_sk"])
+    rebuilt = wh.write_silver(silver_records(bronze.where(in_range), as_of))
+    add_new_tickers(wh, rebuilt, as_of)
+    wh.write_fact(fact_rows(ohlcv_bars(rebuilt), wh.dim(), as_of))
+    # Bars may have gone, so the last ones are looked up anew.
+    wh.write_newest_bars(wh.fact())
+    wh.commit()
     lo, hi = (int(d.replace("-", "")) for d in (start, end))
     return wh.fact().where(F.col("date_sk").between(lo, hi)).select(*BAR_COLUMNS)

@@ -29,16 +29,20 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A table's path for stream readers.  They take a single file only by pattern; this one matches the
+    table's own name alone."""
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1_000) -> DataFrame:
     """Read one table as a stream: a single file or a folder of files, where new files become new
     micro-batches of at most `files_per_trigger` files.  The schema is fixed from the table."""
-    path = table_path(data_dir, name)
-    # A stream takes a single file only by pattern; this one matches the table's own name alone.
-    pattern = f"{path[:-1]}[{path[-1]}]"
     return (
         spark.readStream.schema(load(spark, data_dir, name).schema)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(pattern)
+        .parquet(stream_path(data_dir, name))
     )
 
 

@@ -26,14 +26,14 @@ def stream_warehouse(
     """Start the feed over a streaming bronze DataFrame."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        # Reopen from the pointer table, so a query restarted in a new process continues from
-        # the versions the previous one wrote.
-        current = Warehouse.open(wh.spark, wh.root, wh.base_bronze)
+        # Start from the newest snapshot: a batch that broke off before left no trace.
+        current = Warehouse(wh.spark, wh.root, wh.base_bronze)
         # The batch is read by every step (silver, dimension, bars); keep it for the batch's
         # duration instead of re-reading the source each time.
         rows = batch.persist()
         try:
             apply_bronze_rows(current, rows, as_of, incoming_wins=False)
+            current.commit()
         finally:
             rows.unpersist()
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import bars, change, dims, health, quality
 from quotelake.operators.silver import silver_records
-from quotelake.plans import jobs, warehouse
+from quotelake.plans import jobs, serving, snapshots, warehouse
 from quotelake.schemas import BAR_COLUMNS, BRONZE, DIM_TICKER, ENVELOPE, SILVER_COLUMNS
 from quotelake.sources import envelopes
 from quotelake.sources.provider import normalize_provider
@@ -88,12 +88,12 @@ def test_stream_warehouse_equals_one_batch_build_across_a_restart(spark, sf001,
     warehouse.create_warehouse(spark, None, load(spark, sf001, "ticker_dim"), None, AS_OF, root=root, build=False)
     for _ in range(2):
         # Each run stands for a new process: the warehouse is reopened from its folder.
-        wh = warehouse.Warehouse.open(spark, root)
+        wh = warehouse.Warehouse(spark, root)
         query = stream_wh.stream_warehouse(stream_table(spark, src, "bronze_quotes"), wh, checkpoint, AS_OF, available_now=True)
         query.awaitTermination()
         while later:
             later.pop(0)()
-    wh = warehouse.Warehouse.open(spark, root)
+    wh = warehouse.Warehouse(spark, root)
     bronze = load(spark, sf001, "bronze_quotes")
     expected_silver = silver_records(bronze, AS_OF)
     cols = [c for c in SILVER_COLUMNS if c != "load_ts"]
@@ -130,10 +130,13 @@ def test_catch_up_equals_one_full_load(spark, sf001, caught_up):
     assert_frames_match(wh.fact().select(*BAR_COLUMNS).toPandas(), bars.ohlcv_bars(expected).toPandas())
 
 
-def test_rerun_before_the_mark_moves_changes_nothing(spark, caught_up):
+def test_rerun_of_an_uncommitted_load_changes_nothing(spark, caught_up):
     wh, _, staging, as_of = caught_up
     before = (wh.bronze().count(), wh.silver().count(), wh.fact().count())
-    wh.state_version -= 1
+    assert wh.tables.rows("silver") == before[1]
+    # As if the last load had broken off just before its commit.
+    wh = warehouse.Warehouse(spark, wh.root, wh.base_bronze, wh.tables.number - 1)
+    assert wh.silver().count() < before[1]
     again = warehouse.sync_increment(wh, staging, as_of, limit=600)
     assert again["extracted"] > 0
     assert (wh.bronze().count(), wh.silver().count(), wh.fact().count()) == before
@@ -211,22 +214,28 @@ def test_merges_take_any_number_of_hours(spark, scratch):
     assert warehouse.in_partitions(silver, silver.where("trade_hour = 3")).count() == silver.where("trade_hour = 3").count()
 
 
-def test_publishing_is_finished_after_a_crash(spark, scratch, monkeypatch):
-    wh = warehouse.Warehouse(spark, scratch)
-    rows = lambda v: spark.createDataFrame([(v, 1), (v, 2)], "v int, part int")
-    rows(1).write.partitionBy("part").parquet(f"{scratch}/target")
-    rows(2).write.partitionBy("part").parquet(f"{scratch}/staged")
-
-    def crash(df, path, columns):
-        rows(0).limit(0).write.mode("overwrite").partitionBy("part").parquet(path)
-        raise RuntimeError("stopped while partitions were being replaced")
-
-    with monkeypatch.context() as m:
-        m.setattr(warehouse, "publish_partitions", crash)
-        with pytest.raises(RuntimeError):
-            wh.publish(f"{scratch}/staged", f"{scratch}/target", ["part"])
-    warehouse.Warehouse.open(spark, scratch)
-    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/target").collect())) == [(2, 1), (2, 2)]
+def test_readers_see_whole_snapshots(spark, scratch, monkeypatch):
+    monkeypatch.setattr(snapshots, "FULL_EVERY", 3)
+    rows = lambda v, parts: spark.createDataFrame([(v, p) for p in parts], "v int, part int")
+    seen = lambda tables: (sorted(map(tuple, tables.read("one").collect())), [r.v for r in tables.read("two").collect()])
+    writer, readers = snapshots.Snapshots(spark, scratch), []
+    for v in range(1, 8):
+        writer.write("one", rows(v, [v % 2, 5]), ("part",))
+        # A reader that opens now sees nothing of the load in progress.
+        assert snapshots.Snapshots(spark, scratch).number == v - 1
+        writer.write("two", rows(v, [0]))
+        assert writer.commit() == v
+        readers.append(snapshots.Snapshots(spark, scratch))
+    for v, reader in enumerate(readers, 1):
+        older = [(v - 1, (v - 1) % 2)] if v > 1 else []
+        assert seen(reader) == (sorted([*older, (v, v % 2), (v, 5)]), [v])
+        assert reader.rows("one") == 2 + len(older)
+    # A writer that stopped before its commit left no trace, and the next one starts anew.
+    writer.write("one", rows(99, [0, 1]), ("part",), replace=True)
+    assert seen(snapshots.Snapshots(spark, scratch)) == seen(readers[-1])
+    assert seen(snapshots.Snapshots(spark, scratch, 3)) == seen(readers[2])
+    writer.write("one", rows(0, []), ("part",), replace=True)
+    assert writer.read("one").columns == ["v", "part"] and writer.rows("one") == 0
 
 
 def test_every_bar_has_its_ticker_key(spark, sf0001):
