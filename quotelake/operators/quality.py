@@ -3,7 +3,9 @@ late arrivals, freshness percentiles, orphan facts, layer reconciliation and cou
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.calendar import local_date, market_status
@@ -12,7 +14,7 @@ from quotelake.functions.validation import valid_ticker
 from quotelake.operators.dims import seed_dim_date
 from quotelake.operators.quantiles import exact_percentile
 from quotelake.operators.universe import clean_symbol, watchlist_symbols
-from quotelake.operators.windows import keep_first
+from quotelake.operators.windows import earliest_covering, keep_first
 
 GATE_RULES = [
     "ticker_not_null",
@@ -26,15 +28,16 @@ GATE_RULES = [
 ]
 
 
-def quality_gates(bronze: DataFrame) -> DataFrame:
-    """Per rule: rows checked, violations and pass rate, every rule over all bronze rows.
+def _gate_totals(bronze: DataFrame, *by: Column) -> DataFrame:
+    """Rows checked and violations of every rule, over all rows or for each value of `by`, which must
+    follow from event_time.
 
     Two-level aggregation keyed by (upper ticker, event_time): the first level counts each key's
     rows and rule violations with partial aggregation on the map side, so a hot key costs one
     row per map task; the second sums them and counts rows beyond the first per key.
     """
     t, e, p, v = (F.col(c) for c in ("ticker", "event_time", "price", "volume"))
-    per_key = bronze.groupBy(F.upper(t).alias("_key_ticker"), e.alias("_key_time")).agg(
+    per_key = bronze.groupBy(*by, F.upper(t).alias("_key_ticker"), e.alias("_key_time")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(t.isNull()).alias("ticker_not_null"),
         F.count_if(e.isNull()).alias("event_time_not_null"),
@@ -45,11 +48,16 @@ def quality_gates(bronze: DataFrame) -> DataFrame:
         F.count_if(v.isNotNull() & (v < 0)).alias("volume_non_negative"),
     )
     keyed = F.col("_key_ticker").isNotNull() & F.col("_key_time").isNotNull()
-    totals = per_key.agg(
+    return per_key.groupBy(*[c for c in per_key.columns if by and c == "trade_date"]).agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("checked"),
         *[F.coalesce(F.sum(r), F.lit(0)).alias(r) for r in GATE_RULES[:-1]],
         F.coalesce(F.sum(F.when(keyed, F.col("_n") - 1).otherwise(0)), F.lit(0)).alias("key_unique"),
     )
+
+
+def quality_gates(bronze: DataFrame) -> DataFrame:
+    """Per rule: rows checked, violations and pass rate, every rule over all bronze rows."""
+    totals = _gate_totals(bronze)
     long = totals.unpivot("checked", GATE_RULES, "rule", "violations")
     rate = F.when(F.col("checked") == 0, F.lit(1.0)).otherwise(
         1.0 - F.col("violations").cast("double") / F.col("checked").cast("double")
@@ -249,3 +257,53 @@ def layer_counts(layers: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Warehouse freshness target: the 95th-percentile delay from staging to the warehouse, in seconds.
+WAREHOUSE_TARGET_SECONDS = 300
+
+
+def loading_lags(staging: DataFrame, runs: DataFrame, holidays: DataFrame, state_key: str) -> DataFrame:
+    """For staging rows polled while the market traded: their market-local date, and the seconds from
+    their arrival until the first load that covers them had finished; null while none has.  A load
+    covers every row that arrived up to its watermark."""
+    rows = staging.where(F.col("ingest_time").isNotNull()).select("time", "ingest_time")
+    trading = market_status(rows, "time", holidays).where(F.col("status") == "trading")
+    arrived = trading.select(local_date(F.col("time")).alias("trade_date"), "ingest_time")
+    done = runs.where((F.col("state_key") == state_key) & (F.col("status") == "ok") & F.col("finished_at").isNotNull() & F.col("watermark").isNotNull())
+    loaded = earliest_covering(arrived, "ingest_time", done, "watermark", "finished_at", "loaded_at")
+    return loaded.select("trade_date", seconds_between(F.col("ingest_time"), F.col("loaded_at")).alias("lag"))
+
+
+def warehouse_freshness_slo(lags: DataFrame) -> DataFrame:
+    """Per date: rows loaded and still pending, and the exact 95th-percentile lag against the target.
+    `lags` is read several times; pass a written table."""
+    counts = lags.groupBy("trade_date").agg(F.count("lag").alias("loaded_rows"), F.count_if(F.col("lag").isNull()).alias("pending_rows"))
+    p95 = exact_percentile(lags, "trade_date", "lag", FRESHNESS_PERCENTILE, width=1.0, out="p95_lag_seconds").drop("rows")
+    met = (F.col("p95_lag_seconds") <= WAREHOUSE_TARGET_SECONDS).alias("met")
+    return counts.join(p95, "trade_date", "left").select("trade_date", "loaded_rows", "pending_rows", "p95_lag_seconds", met)
+
+
+def slo_scorecard(staging_freshness: DataFrame, warehouse_freshness: DataFrame, runs: DataFrame, bronze: DataFrame, state_key: str) -> DataFrame:
+    """One row per objective and market-local date: its value, its target and whether it was met.
+
+    Freshness is the daily 95th-percentile lag in seconds, load success the share of load runs that
+    ended well, and quality the share of all checks of the quality gates that bronze rows passed.
+    """
+    ended_well = (F.col("status") == "ok").cast("double")
+    success = runs.where(F.col("state_key") == state_key).groupBy(local_date(F.col("started_at")).alias("trade_date")).agg(F.avg(ended_well).alias("value"))
+    gates = _gate_totals(bronze.where(F.col("event_time").isNotNull()), local_date(F.col("event_time")).alias("trade_date"))
+    violations = sum((F.col(rule) for rule in GATE_RULES), F.lit(0)).cast("double")
+    quality = gates.select("trade_date", (1 - violations / (F.col("checked") * len(GATE_RULES))).alias("value"))
+    value = F.col("value")
+    parts = [
+        (staging_freshness.withColumnRenamed("p95_lag_seconds", "value"), "staging_freshness", FRESHNESS_TARGET_SECONDS, value <= FRESHNESS_TARGET_SECONDS),
+        (warehouse_freshness.withColumnRenamed("p95_lag_seconds", "value"), "warehouse_freshness", WAREHOUSE_TARGET_SECONDS, value <= WAREHOUSE_TARGET_SECONDS),
+        (success, "load_success", 0.99, value >= 0.99),
+        (quality, "quality_checks", 0.999, value >= 0.999),
+    ]
+    rows = [
+        df.select("trade_date", F.lit(name).alias("objective"), value.cast("double").alias("value"), F.lit(float(target)).alias("target"), F.coalesce(met, F.lit(False)).alias("met"))
+        for df, name, target, met in parts
+    ]
+    return reduce(DataFrame.unionByName, rows)

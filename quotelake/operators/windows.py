@@ -53,3 +53,21 @@ def lag_across_chunks(
     return joined.withColumn(
         out, F.when(F.col("_first_in_chunk"), F.col("_prev_chunk_last")).otherwise(F.col(out))
     ).drop("_k", "_c", "_prev_chunk_last", "_first_in_chunk", "_chunk_last")
+
+
+def earliest_covering(rows: DataFrame, at: str, marks: DataFrame, mark: str, value: str, out: str) -> DataFrame:
+    """For each row of `rows`, the smallest `value` among `marks` whose `mark` is at or after the row's `at`;
+    null if there is none.
+
+    Both sides are sorted together within each minute, where a running minimum answers for marks of that
+    minute.  A summary with one row per minute answers for all later ones, so no row meets every mark.
+    """
+    own = rows.withColumns({"_at": F.col(at), "_value": F.lit(None).cast(marks.schema[value].dataType), "_is_row": F.lit(True)})
+    other = marks.select(F.col(mark).alias("_at"), F.col(value).alias("_value"), F.lit(False).alias("_is_row"))
+    both = own.unionByName(other, allowMissingColumns=True).withColumn("_minute", F.date_trunc("minute", "_at"))
+    after = Window.orderBy(F.desc("_minute")).rowsBetween(Window.unboundedPreceding, -1)
+    later = both.groupBy("_minute").agg(F.min("_value").alias("_least")).select("_minute", F.min("_least").over(after).alias("_later"))
+    # The default frame takes in marks of the same instant.
+    within = F.min("_value").over(Window.partitionBy("_minute").orderBy(F.desc("_at")))
+    placed = both.withColumn("_within", within).where("_is_row").join(later, "_minute")
+    return placed.select(*rows.columns, F.least("_within", "_later").alias(out))

@@ -365,6 +365,30 @@ def freshness_slo_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.freshness_slo(lags, approximate=True)
 
 
+def warehouse_freshness_slo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily 95th-percentile delay between a quote's arrival in staging and in the warehouse."""
+    staging, runs, holidays = (load(spark, data_dir, name) for name in ("staging_quotes", "load_runs", "market_holidays"))
+    lags = quality.loading_lags(staging, runs, holidays, warehouse.SYNC_STATE_KEY)
+    return quality.warehouse_freshness_slo(checkpoint(lags, "loading-lags"))
+
+
+def slo_scorecard(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every day scored against the service targets.  Each miss is written once to the table `alerts`
+    under `root`, however often the job runs."""
+    runs, bronze = load(spark, data_dir, "load_runs"), load(spark, data_dir, "bronze_quotes")
+    freshness = freshness_slo(spark, data_dir), warehouse_freshness_slo(spark, data_dir)
+    card = checkpoint(quality.slo_scorecard(*freshness, runs, bronze, warehouse.SYNC_STATE_KEY), "scorecard")
+    sinks.append_new(card.where(~F.col("met")), f"{root or scratch_root(spark, 'slo')}/alerts", ["trade_date", "objective"])
+    return card
+
+
+def replay_payloads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Bronze rows that disagree with the raw message they keep, written to a table of their own."""
+    path = f"{root or scratch_root(spark, 'replay')}/replayed"
+    envelopes.replay_payloads(load(spark, data_dir, "bronze_quotes")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def orphan_facts(spark: SparkSession, data_dir: str, as_of=WAREHOUSE_AS_OF) -> DataFrame:
     """Share of minute bars without a current ticker row or a date dimension row."""
     return quality.orphan_facts(ohlcv_bars(spark, data_dir, as_of), load(spark, data_dir, "ticker_dim"))
@@ -415,17 +439,8 @@ def stream_infer_change(spark: SparkSession, data_dir: str, as_of=PROCESSING_AS_
     """Provider rows read as a stream, with each ticker's last price kept as checkpointed state."""
     root = root or scratch_root(spark, "infer-change")
     raw = stream_table(spark, data_dir, "provider_quotes")
-    query = (
-        state.stream_infer_change(raw, as_of)
-        .writeStream.format("parquet")
-        .option("path", f"{root}/out")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{root}/out")
+    state.stream_infer_change(raw, root, as_of, available_now=True).awaitTermination()
+    return state.read_changes(spark, root)
 
 
 def stream_ingest_quotes(spark: SparkSession, data_dir: str, as_of=PROCESSING_AS_OF, root: str | None = None) -> DataFrame:

@@ -157,36 +157,47 @@ def to_rejects(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "payload", "reason")
 
 
+def _message_fields() -> list[Column]:
+    """Bronze's quote fields from a decoded message.  Fields decode independently: a missing, NaN or
+    wrongly typed field is null and the others still decode; text that is not a JSON object leaves
+    every field null."""
+    values = {
+        "event_time": parse_wire_time(F.col("ingest_time")),
+        "ticker": F.col("ticker"),
+        "price": to_price(F.col("price")),
+        "volume": F.col("volume").cast("bigint"),
+        "change": to_price(F.col("change")),
+        "percent_change": to_percent(F.col("percent_change")),
+        **{name: to_price(F.col(name)) for name in ("high", "low", "open_price", "close_price")},
+        "quote_time": F.col("quote_time"),
+        "data_source": F.col("data_source"),
+    }
+    return [F.when(F.col("_is_object"), value).alias(name) for name, value in values.items()]
+
+
 def to_bronze(envelopes: DataFrame) -> DataFrame:
-    """Every envelope as a bronze row with its lineage, validating nothing.
+    """Every envelope as a bronze row with its lineage, validating nothing."""
+    lineage = {"timestamp": "ingest_time", "topic": "kafka_topic", "partition": "kafka_partition", "offset": "kafka_offset", "payload": "raw_payload"}
+    landed = decode_quotes(envelopes).select(*_message_fields(), *[F.col(old).alias(new) for old, new in lineage.items()])
+    return landed.select(*BRONZE_COLUMNS)
 
-    Fields decode independently: a missing, NaN or wrongly typed field is null and the others
-    still decode; text that is not a JSON object leaves every decoded field null.
-    """
-    d = decode_quotes(envelopes)
-
-    def field(c: Column) -> Column:
-        return F.when(F.col("_is_object"), c)
-
-    return d.select(
-        field(parse_wire_time(F.col("ingest_time"))).alias("event_time"),
-        F.col("timestamp").alias("ingest_time"),
-        field(F.col("ticker")).alias("ticker"),
-        field(to_price(F.col("price"))).alias("price"),
-        field(F.col("volume")).cast("bigint").alias("volume"),
-        field(to_price(F.col("change"))).alias("change"),
-        field(to_percent(F.col("percent_change"))).alias("percent_change"),
-        field(to_price(F.col("high"))).alias("high"),
-        field(to_price(F.col("low"))).alias("low"),
-        field(to_price(F.col("open_price"))).alias("open_price"),
-        field(to_price(F.col("close_price"))).alias("close_price"),
-        field(F.col("quote_time")).alias("quote_time"),
-        field(F.col("data_source")).alias("data_source"),
-        F.col("topic").alias("kafka_topic"),
-        F.col("partition").alias("kafka_partition"),
-        F.col("offset").alias("kafka_offset"),
-        F.col("payload").alias("raw_payload"),
-    ).select(*BRONZE_COLUMNS)
+
+REPLAYED_FIELDS = ["event_time", "ticker", "price", "volume", "change", "percent_change", "high", "low", "open_price", "close_price", "quote_time", "data_source"]
+
+
+def replay_payloads(bronze: DataFrame) -> DataFrame:
+    """Bronze rows whose stored fields differ from the message they keep: their lineage, the issue
+    (`undecoded` if no field was stored, else `altered`), the names of the fields, and what the message
+    says of event_time, ticker, price and volume."""
+    lineage = ["kafka_topic", "kafka_partition", "kafka_offset"]
+    kept = bronze.where(F.col("raw_payload").isNotNull()).select(
+        *lineage, F.col("ingest_time").alias("landed_at"), F.struct(*REPLAYED_FIELDS).alias("stored"), F.col("raw_payload").alias("value")
+    )
+    replayed = decode_quotes(kept).select(*lineage, F.col("landed_at").alias("ingest_time"), "stored", *_message_fields())
+    differing = [F.when(~F.col(f"stored.{name}").eqNullSafe(F.col(name)), F.lit(name)) for name in REPLAYED_FIELDS]
+    nothing = F.coalesce(*[F.col(f"stored.{name}").cast("string") for name in REPLAYED_FIELDS]).isNull()
+    issue = F.when(nothing, F.lit("undecoded")).otherwise(F.lit("altered")).alias("issue")
+    return replayed.select(*lineage, "ingest_time", issue, F.concat_ws(",", *differing).alias("fields"), *REPLAYED_FIELDS[:4]).where("fields != ''")
 
 
 def wire_time_text(ts: Column, offset: str = MARKET_UTC_OFFSET) -> Column:

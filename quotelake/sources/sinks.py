@@ -58,3 +58,11 @@ def export_ticks_csv(ticks: DataFrame, path: str) -> DataFrame:
     text.write.mode("overwrite").option("header", True).csv(path)
     schema = ", ".join(f"{c} string" for c in RECENT_TICK_COLUMNS)
     return ticks.sparkSession.read.schema(schema).option("header", True).csv(path)
+
+
+def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose `keys` the table at `path` lacks, so that writing again adds nothing."""
+    spark = df.sparkSession
+    df.limit(0).write.mode("append").parquet(path)
+    known = spark.read.schema(df.schema).parquet(path).select(*keys)
+    df.join(known, keys, "left_anti").select(*df.columns).write.mode("append").parquet(path)

@@ -16,6 +16,7 @@ TABLES = (
     "watchlist_lines",
     "market_holidays",
     "load_state",
+    "load_runs",
 )
 
 

@@ -45,17 +45,12 @@ def split_table(source_dir: str, name: str, target_dir: str, order_col: str, par
 def test_stream_change_inference_survives_restarts(spark, sf001, scratch):
     src = f"{scratch}/src"
     later = split_table(sf001, "provider_quotes", src, "fetched_at", 4, first=2)
-    out, checkpoint = f"{scratch}/out", f"{scratch}/checkpoint"
     for _ in range(2):
-        stream = state.stream_infer_change(stream_table(spark, src, "provider_quotes"), AS_OF)
-        query = (
-            stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start()
-        )
-        query.awaitTermination()
+        raw = stream_table(spark, src, "provider_quotes", files_per_trigger=1)
+        state.stream_infer_change(raw, f"{scratch}/out", AS_OF, available_now=True).awaitTermination()
         while later:
             later.pop(0)()
-    streamed = spark.read.parquet(out)
+    streamed = state.read_changes(spark, f"{scratch}/out")
     batch = change.infer_change(normalize_provider(load(spark, sf001, "provider_quotes"), AS_OF)).select(
         "ticker", "fetched_at", "price", "change", "base", "percent_change"
     )
@@ -189,7 +184,11 @@ def test_stream_bars_equal_batch_bars_in_any_order(spark, sf001, scratch):
     for day in days:
         staging.where(F.to_date("time") == F.lit(day)).coalesce(1).write.mode("append").parquet(f"{scratch}/src/staging_quotes.parquet")
     stream = stream_table(spark, f"{scratch}/src", "staging_quotes", files_per_trigger=1)
-    stream_bars.write_bars(stream, f"{scratch}/bars", f"{scratch}/chk", available_now=True).awaitTermination()
+    stream_bars.write_bars(stream, f"{scratch}/bars", f"{scratch}/chk", available_now=True, merge_every=3).awaitTermination()
+    tables = snapshots.Snapshots(spark, f"{scratch}/bars")
+    assert tables.number == len(days) and len(tables.parts["partial_bars"]) <= 3
+    # A batch that is repeated after a stop counts once.
+    stream_bars._add_batch(tables, staging, len(days) - 1, "10 MINUTES", 3)
     got = stream_bars.read_bars(spark, f"{scratch}/bars")
     expected = bars.ohlcv_bars(staging.withColumnRenamed("time", "event_time")).select(*stream_bars.STREAM_BAR_COLUMNS)
     got_pd, exp_pd = got.toPandas(), expected.toPandas()
