@@ -51,7 +51,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
-    mix = mixing.mix_sources(load(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    mix = mixing.mix_sources(load(spark, data_dir, "documents"), keep=["doc_id", "source"])
     return mix.select("row.doc_id", "size", "source_size", "target", "taken", "row.source", "virtual_time")
 
 

@@ -1,7 +1,7 @@
 """Mixing of sources to target weights by weighted fair queueing.
 
 Every source sends its documents in a shuffled order, again and again.  A document's virtual time
-is the number of words its source has sent until the document's middle, divided by the source's
+is the number of words its source has sent when the document is finished, divided by the source's
 target.  Sorted by virtual time, sources advance at the pace of their targets, and the mix ends
 where it has as many words as all documents together.
 """
@@ -46,25 +46,26 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
 
 
 def _virtual_time(turn: int | Column) -> Column:
-    sent = F.lit(turn) * F.col("source_size") + F.col("sent") - F.col("size") / 2
+    sent = F.lit(turn) * F.col("source_size") + F.col("sent")
     return F.when(F.col("target") > 0, sent / F.col("target"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_PASSES, seed: int = 7) -> DataFrame:
-    """One row per row of `docs`: `row` (all its columns), size (words), source_size, target, times
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_PASSES, seed: int = 7, keep: list[str] | None = None) -> DataFrame:
+    """One row per row of `docs`: `row` (all its columns, or those in `keep`), size (words), source_size, target, times
     (how often the mix takes the document, at most `most`), taken (words, repeats counted) and
     virtual_time of the first time.
 
-    Documents are taken whole, so each source ends within about half a document of its target.  The
+    Documents are taken whole, so each source ends within about a document of its target.  The
     same rows and seed give the same mix.  Null text has no words, and documents without words are
     taken once if their turn comes.  A null source is a source of its own.  Repeated rows are
     documents of their own.
     """
     rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"),
         F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(_WORDS)), F.lit(0)).cast("bigint").alias("size"),
-        F.xxhash64(F.lit(seed), F.col("doc_id")).alias("shuffled"),
+        # Documents without an id are shuffled by their text.
+        F.xxhash64(F.lit(seed), F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col("text").cast("string"))).alias("shuffled"),
     )
     sizes = written(rows.select("source", "size", "shuffled"), "sizes")
     parts = 1 + sizes.count() // RANKED_ROWS

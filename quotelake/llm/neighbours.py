@@ -13,14 +13,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LINES = 48
-COLLISIONS = 30
+LINES = 128
+#: In how many windows a vector must lie to be compared.  A vector as far away as the worst answer lies
+#: in each of the last windows with probability 0.73, and in 82 of 128 with probability 0.98; nearer
+#: ones more likely.
+COLLISIONS = 82
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 4_096
-#: Half a window by the distance it is meant for.  A vector at that distance lies in a window with
-#: probability 0.87, and in 30 of 48 windows with probability 0.9999.
-REACH = 1.5
-WIDENING = 1.5
+#: Half of the last windows, by the distance of the worst answer.
+REACH = 1.1
+#: How much windows grow at least and at most in a round: the less, the more collisions there are.
+LEAST_WIDENING, MOST_WIDENING = 1.1, 2.0
 
 
 def _take_part(vector: Column) -> Column:
@@ -42,23 +45,31 @@ class SortedLines:
         """Indices and distances of about the `count` nearest vectors that are not banned."""
         centre = query @ self.lines
         available = len(self.vectors) - len(banned)
+        wanted = min(count, available)
         distance = np.full(len(self.vectors), np.inf)
         known = np.zeros(len(self.vectors), bool)
         known[banned] = True
         near = min(len(self.vectors), 4 * count) - 1
         half = float(np.median([np.partition(np.abs(s - c), near)[near] for s, c in zip(self.sorted[:8], centre, strict=False)]))
         half = half or float(np.abs(self.sorted - centre[:, None]).max()) / 1024 or 1.0
+        met = np.zeros(len(self.vectors), np.int64)
+        left = right = [int(np.searchsorted(s, c)) for s, c in zip(self.sorted, centre, strict=True)]
         while True:
-            windows = [(np.searchsorted(s, c - half), np.searchsorted(s, c + half, "right")) for s, c in zip(self.sorted, centre, strict=True)]
-            met = np.concatenate([order[i:j] for order, (i, j) in zip(self.order, windows, strict=True)])
-            fresh = np.flatnonzero((np.bincount(met, minlength=len(known)) >= COLLISIONS) & ~known)
+            # Windows only grow, so each round counts what it adds on both sides.
+            lower = [int(np.searchsorted(s, c - half)) for s, c in zip(self.sorted, centre, strict=True)]
+            upper = [int(np.searchsorted(s, c + half, "right")) for s, c in zip(self.sorted, centre, strict=True)]
+            added = [order[i:j] for order, *ends in zip(self.order, lower, left, right, upper, strict=True) for i, j in (ends[:2], ends[2:])]
+            met += np.bincount(np.concatenate(added), minlength=len(met))
+            left, right = lower, upper
+            fresh = np.flatnonzero((met >= COLLISIONS) & ~known)
             distance[fresh] = np.sqrt(((self.vectors[fresh] - query) ** 2).sum(axis=1))
             known[fresh] = True
             found = int(known.sum()) - len(banned)
-            if found >= min(count, available) and (found == available or half >= REACH * np.partition(distance, count - 1)[count - 1]):
+            enough = REACH * float(np.partition(distance, wanted - 1)[wanted - 1]) if found >= wanted else np.inf
+            if found == available or half >= enough:
                 answers = np.flatnonzero(np.isfinite(distance))
                 return answers, distance[answers]
-            half *= WIDENING
+            half = min(half * float(np.clip(0.9 * COLLISIONS / max(1, met[~known].max()), LEAST_WIDENING, MOST_WIDENING)), enough)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10) -> DataFrame:

@@ -85,7 +85,7 @@ class Encoder:
             edges = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
             coded = lists.flatten().dictionary_encode()
             del lists
-            ids, starts = self._each(coded.dictionary, 10_000)
+            ids, starts = self._each(coded.dictionary, 2_000)
             word = coded.indices.to_numpy()
             for i, j in row_chunks(edges, CHUNK_BYTES // 4):
                 own = word[edges[i] : edges[j]]
