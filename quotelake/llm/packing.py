@@ -120,22 +120,29 @@ def bin_completion(counts: dict[int, int], capacity: int, steps: int = SEARCH_ST
     size = sum(n for _, n in best)
     total = sum(x * n for x, n in counts.items())
     lower = -(-total // capacity)
-    stack: list[tuple[dict[int, int], int, Plan]] = [(counts, 0, [])]
+    # What was left before a step, the waste after it, the steps before it as a chain, and the step.
+    stack: list[tuple[dict[int, int], int, tuple | None, tuple | None]] = [(counts, 0, None, None)]
     quick_steps = steps
     while stack and size > lower and quick_steps > 0:
-        left, waste, plan = stack.pop()
+        left, waste, chain, step = stack.pop()
         quick_steps -= 1
         if waste > (size - 1) * capacity - total:
             continue
+        if step:
+            left, chain = _without(left, *step), (chain, step)
         if not left:
-            best, size = plan, sum(n for _, n in plan)
+            best = []
+            while chain:
+                chain, step = chain
+                best.insert(0, step)
+            size = sum(n for _, n in best)
             continue
         longest = max(left)
         rest = left | {longest: left[longest] - 1}
         for chosen in reversed(tight_fillings(rest, capacity - longest, 8) or [()]):
             fill = (longest, *chosen)
             times = min(left[x] // n for x, n in Counter(fill).items())
-            stack.append((_without(left, fill, times), waste + times * (capacity - sum(fill)), [*plan, (fill, times)]))
+            stack.append((left, waste + times * (capacity - sum(fill)), chain, (fill, times)))
 
     # The path to the plan in hand: what is left, the waste so far, the next uses, and the last one.
     path = [(counts, 0, _uses(counts, capacity), None)] if size > lower else []
