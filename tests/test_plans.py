@@ -67,7 +67,7 @@ def test_no_cross_joins_and_no_python(spark, sf0001, name):
 
 
 def test_latest_rows_are_trimmed_before_the_shuffle(spark, sf0001):
-    plan = plan_of(jobs.realtime_quotes(spark, sf0001))
+    plan = plan_of(jobs.current_quote_tick(spark, sf0001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
     tick_plan = plan_of(jobs.recent_ticks(spark, sf0001))
     assert "WindowGroupLimit" in tick_plan and "Partial" in tick_plan
@@ -86,3 +86,9 @@ def test_the_board_scans_bronze_once(spark, sf0001):
     plan = plan_of(jobs.realtime_quotes(spark, sf0001))
     scan_nodes = [line for line in plan.splitlines() if re.match(r"^\(\d+\) Scan parquet", line)]
     assert len(scan_nodes) == 1
+
+
+def test_boards_read_only_the_last_bars(spark, sf0001):
+    for job in (jobs.realtime_quotes, jobs.top_performers, jobs.ranked_movers, jobs.market_summary, jobs.sector_breadth):
+        plan = plan_of(job(spark, sf0001))
+        assert "newest_bars" in plan and "bronze_quotes" not in plan
