@@ -40,6 +40,15 @@ class SortedLines:
         projected = vectors @ self.lines
         self.order = np.ascontiguousarray(projected.argsort(axis=0).T)
         self.sorted = np.take_along_axis(projected.T, self.order, axis=1)
+        # All lines one after the other, far enough apart to be searched at once.
+        self.edge = float(np.abs(projected).max()) + 1
+        self.shifts = 2 * self.edge * np.arange(LINES)
+        self.together = (self.sorted + self.shifts[:, None]).ravel()
+
+    def places(self, values: np.ndarray, side: str = "left") -> np.ndarray:
+        """Where each line's value belongs among its vectors."""
+        inside = np.clip(values, -self.edge, self.edge) + self.shifts
+        return np.clip(np.searchsorted(self.together, inside, side) - len(self.vectors) * np.arange(LINES), 0, len(self.vectors))
 
     def nearest(self, query: np.ndarray, count: int, banned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Indices and distances of about the `count` nearest vectors that are not banned."""
@@ -53,11 +62,10 @@ class SortedLines:
         half = float(np.median([np.partition(np.abs(s - c), near)[near] for s, c in zip(self.sorted[:8], centre, strict=False)]))
         half = half or float(np.abs(self.sorted - centre[:, None]).max()) / 1024 or 1.0
         met = np.zeros(len(self.vectors), np.int64)
-        left = right = [int(np.searchsorted(s, c)) for s, c in zip(self.sorted, centre, strict=True)]
+        left = right = self.places(centre)
         while True:
             # Windows only grow, so each round counts what it adds on both sides.
-            lower = [int(np.searchsorted(s, c - half)) for s, c in zip(self.sorted, centre, strict=True)]
-            upper = [int(np.searchsorted(s, c + half, "right")) for s, c in zip(self.sorted, centre, strict=True)]
+            lower, upper = self.places(centre - half), self.places(centre + half, "right")
             added = [order[i:j] for order, *ends in zip(self.order, lower, left, right, upper, strict=True) for i, j in (ends[:2], ends[2:])]
             met += np.bincount(np.concatenate(added), minlength=len(met))
             left, right = lower, upper
