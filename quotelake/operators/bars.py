@@ -11,8 +11,8 @@ from quotelake.operators.windows import lag_across_chunks
 from quotelake.schemas import BAR_COLUMNS, PRICE, TURNOVER
 
 
-def ohlcv_bars(silver: DataFrame) -> DataFrame:
-    """Per ticker and UTC minute: open/close are the first/last price by event time, high/low the
+def ohlcv_bars(silver: DataFrame, *by: str) -> DataFrame:
+    """Per ticker and UTC minute, and each value of the columns `by`: open/close are the first/last price by event time, high/low the
     extremes of the quoted high/low, volume and turnover sums, and the number of source rows.
 
     One hash aggregate with partial aggregation before the shuffle; `min_by`/`max_by` replace the
@@ -20,7 +20,7 @@ def ohlcv_bars(silver: DataFrame) -> DataFrame:
     carries a large share of all rows is still spread across tasks.
     """
     bars = silver.groupBy(
-        "ticker", F.date_trunc("minute", F.col("event_time")).alias("bucket_minute")
+        *by, "ticker", F.date_trunc("minute", F.col("event_time")).alias("bucket_minute")
     ).agg(
         F.min_by("price", "event_time").alias("open_price"),
         F.max("high").alias("high_price"),
@@ -31,6 +31,7 @@ def ohlcv_bars(silver: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("source_rows"),
     )
     return bars.select(
+        *by,
         "ticker",
         "bucket_minute",
         date_key(F.col("bucket_minute")).alias("date_sk"),

@@ -144,6 +144,22 @@ def scd2_dim_ticker(dim: DataFrame, changes: DataFrame) -> DataFrame:
     return closed.unionByName(new_rows)
 
 
+def with_version_key(bars: DataFrame, dim: DataFrame) -> DataFrame:
+    """Bars with the `ticker_sk` of the listing in force at their minute: of several the one that began
+    last, then the greatest key.  A bar that none covers takes its ticker's first listing.
+
+    Each ticker's few versions travel as one list, so no bar is doubled or lost."""
+    version = F.struct("valid_from", "ticker_sk", "valid_to")
+    listed = dim.groupBy(F.col("ticker_code").alias("ticker")).agg(F.array_sort(F.collect_list(version)).alias("_versions"))
+
+    def covers(v):
+        return (v["valid_from"] <= F.col("bucket_minute")) & (v["valid_to"].isNull() | (v["valid_to"] > F.col("bucket_minute")))
+
+    covering = F.filter("_versions", covers)
+    chosen = F.coalesce(F.try_element_at(covering, F.lit(-1)), F.try_element_at("_versions", F.lit(1)))
+    return bars.join(listed, "ticker", "left").withColumn("ticker_sk", chosen["ticker_sk"]).drop("_versions")
+
+
 def date_dimension_bounds() -> tuple[int, int]:
     """First and last key of the seeded date dimension."""
     fmt = "%Y%m%d"

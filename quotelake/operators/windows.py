@@ -71,3 +71,22 @@ def earliest_covering(rows: DataFrame, at: str, marks: DataFrame, mark: str, val
     within = F.min("_value").over(Window.partitionBy("_minute").orderBy(F.desc("_at")))
     placed = both.withColumn("_within", within).where("_is_row").join(later, "_minute")
     return placed.select(*rows.columns, F.least("_within", "_later").alias(out))
+
+
+def latest_within(rows: DataFrame, at: str, marks: DataFrame, mark: str, value: str, key: str, minutes: int) -> DataFrame:
+    """Each row of `rows` with the `value` of the latest of `marks` with the same `key` that is at most
+    `minutes` older than the row's `at`, the greatest of several at that instant; null if there is none.
+
+    Time is cut into spans of that length.  The mark looked for lies in the row's own span or is the last
+    of the span before, so each span is a window of its own, with that one mark added.
+    """
+    length = minutes * 60
+    span = F.floor(F.unix_seconds("_at") / length)
+    other = marks.select(key, F.col(mark).alias("_at"), F.struct(F.col(mark).alias("at"), F.col(value).alias("value")).alias("_mark")).withColumn("_span", span)
+    carried = other.groupBy(key, (F.col("_span") + 1).alias("_span")).agg(F.max("_mark").alias("_mark")).withColumn("_at", F.col("_mark.at"))
+    own = rows.withColumn("_at", F.col(at)).withColumn("_span", span).withColumn("_is_row", F.lit(True))
+    both = own.unionByName(other, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
+    # The default frame takes in marks of the same instant.
+    latest = both.withColumn("_latest", F.max("_mark").over(Window.partitionBy(key, "_span").orderBy("_at"))).where("_is_row")
+    recent = F.unix_micros("_at") - F.unix_micros("_latest.at") <= length * 1_000_000
+    return latest.select(*rows.columns, F.when(recent, F.col("_latest.value")).alias(value))

@@ -9,6 +9,7 @@ Files of earlier snapshots stay, and readers that opened one keep it.  One write
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -75,9 +76,10 @@ class Snapshots:
         paths = [f"{folder}/version={version}/{partition}" for partition, (version, _) in sorted(self.parts[table].items())]
         return self.spark.read.option("basePath", folder).parquet(*paths).drop("version")
 
-    def write(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = (), replace: bool = False) -> DataFrame:
+    def write(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = (), replace: bool = False, within: Callable[[str], bool] | None = None) -> DataFrame:
         """Write the partitions of `df` in place of those that the table has; with `replace`, or without
-        partitions, in place of the whole table.  Returns the rows written."""
+        partitions, in place of the whole table.  Partitions that `within` accepts by their name go even
+        if `df` has no rows for them.  Returns the rows written."""
         version, folder = f"v{uuid.uuid4().hex}", f"{self.root}/{table}"
         path = f"{folder}/version={version}"
         df.write.partitionBy(*partition_by).parquet(path)
@@ -88,11 +90,12 @@ class Snapshots:
         elif not partition_by:
             written = {"": self.spark.read.parquet(path).count()}
         old = self.parts.get(table, {})
-        if not written and (replace or not old):
+        replaced = {p for p in old if replace or (p and within and within(p))}
+        if not written and replaced == set(old):
             # No partition tells the columns of an empty table, so a file without rows does.
             df.limit(0).coalesce(1).write.mode("overwrite").parquet(path)
             written = {"": 0}
-        gone = [p for p in old if p not in written and (replace or not partition_by or (p == "" and written))]
+        gone = [p for p in old if p not in written and (p in replaced or not partition_by or (p == "" and written))]
         for partition in gone:
             self._set(table, partition, None)
         for partition, rows in written.items():

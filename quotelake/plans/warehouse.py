@@ -11,15 +11,17 @@ before it leaves no trace and is simply repeated.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.calendar import in_local_dates, local_date, local_time
+from quotelake.functions.calendar import date_key, in_local_dates, local_date, local_time
 from quotelake.functions.expressions import MICROS_PER_HOUR, ts_lit
+from quotelake.operators.audit import changed_bars
 from quotelake.operators.bars import ohlcv_bars
-from quotelake.operators.dims import add_missing_dates, merge_dim_ticker, seed_dim_date
+from quotelake.operators.dims import add_missing_dates, merge_dim_ticker, scd2_dim_ticker, seed_dim_date, with_version_key
 from quotelake.operators.dims import new_tickers as new_ticker_codes
 from quotelake.operators.silver import SILVER_KEY, silver_records, valid_bronze, version_order
 from quotelake.schemas import BAR_COLUMNS, BRONZE_COLUMNS, DIM_TICKER_COLUMNS, LOAD_STATE, SILVER_COLUMNS, STAGING_COLUMNS
@@ -79,11 +81,23 @@ class Warehouse:
     def write_state(self, state: DataFrame) -> None:
         self.tables.write("load_state", state.select("state_key", "watermark", "updated_at").coalesce(1))
 
-    def write_silver(self, silver: DataFrame, replace: bool = False) -> DataFrame:
-        return self.tables.write("silver", clustered_silver(with_trade_date(silver.select(*SILVER_COLUMNS))), SILVER_PARTITIONS, replace)
+    def write_silver(self, silver: DataFrame, replace: bool = False, dates: tuple[str, str] | None = None) -> DataFrame:
+        """Replace the hours of these rows, all hours of the `dates` first and last, or all of silver."""
+        rows = clustered_silver(with_trade_date(silver.select(*SILVER_COLUMNS)))
+        return self.tables.write("silver", rows, SILVER_PARTITIONS, replace, dates and _of_dates(*dates))
 
-    def write_fact(self, fact: DataFrame, replace: bool = False) -> DataFrame:
-        return self.tables.write("fact_quote_1m", clustered_fact(fact.select(*FACT_COLUMNS)), FACT_PARTITIONS, replace)
+    def write_fact(self, fact: DataFrame, replace: bool = False, dates: tuple[str, str] | None = None) -> DataFrame:
+        """Replace the dates of these rows, all `dates` from first to last, or the whole fact."""
+        return self.tables.write("fact_quote_1m", clustered_fact(fact.select(*FACT_COLUMNS)), FACT_PARTITIONS, replace, dates and _of_dates(*dates))
+
+    def counted(self, bronze: DataFrame) -> DataFrame:
+        """Bronze rows without those of withdrawn feeds.  Each withdrawal is one that a person asked for, so
+        there are few."""
+        if self.tables.has("withdrawals"):
+            for feed in self.tables.read("withdrawals").collect():
+                withdrawn = (F.col("data_source") == feed["data_source"]) & in_local_dates(F.col("event_time"), str(feed["first_date"]), str(feed["last_date"]))
+                bronze = bronze.where(~F.coalesce(withdrawn, F.lit(False)))
+        return bronze
 
     def write_newest_bars(self, bars: DataFrame) -> None:
         """Keep the last two of each ticker's `bars`."""
@@ -92,6 +106,12 @@ class Warehouse:
         self.tables.write("newest_bars", newest)
 
 
+def _of_dates(first: str, last: str) -> Callable[[str], bool]:
+    """Whether a partition, named by a date or its key, lies between two ISO dates."""
+    low, high = first.replace("-", ""), last.replace("-", "")
+    return lambda partition: low <= partition.split("/")[0].split("=")[1].replace("-", "") <= high
+
+
 def create_warehouse(
     spark: SparkSession,
     bronze_path: str | None,
@@ -116,7 +136,7 @@ def create_warehouse(
 def build_layers(wh: Warehouse, as_of) -> None:
     """Silver, new tickers, date dimension, fact and newest bars from all of bronze.  Keys follow from
     the rows, and dimensions only grow, so building again changes nothing."""
-    wh.write_silver(silver_records(wh.bronze(), as_of), replace=True)
+    wh.write_silver(silver_records(wh.counted(wh.bronze()), as_of), replace=True)
     add_new_tickers(wh, wh.silver(), as_of)
     add_new_dates(wh)
     wh.write_fact(fact_rows(ohlcv_bars(wh.silver()), wh.dim(), as_of), replace=True)
@@ -267,6 +287,7 @@ def add_new_dates(wh: Warehouse) -> None:
 def apply_bronze_rows(wh: Warehouse, bronze_rows: DataFrame, as_of, incoming_wins: bool = False) -> dict:
     """Silver upsert, then new tickers into the dimension, then the touched bars: one batch of
     bronze rows through the warehouse, in that order.  The caller commits."""
+    bronze_rows = wh.counted(bronze_rows)
     updates = silver_records(bronze_rows, as_of)
     merge_silver(wh, updates, as_of, incoming_wins=incoming_wins)
     new_tickers = add_new_tickers(wh, updates, as_of)
@@ -399,11 +420,60 @@ def backfill(wh: Warehouse, bronze: DataFrame, start: str, end: str, as_of) -> D
     """Rebuild silver and the fact for market-local dates start..end from bronze, replacing only
     those date partitions; returns the rebuilt bars."""
     in_range = in_local_dates(F.col("event_time"), start, end)
-    rebuilt = wh.write_silver(silver_records(bronze.where(in_range), as_of))
+    rebuilt = wh.write_silver(silver_records(wh.counted(bronze.where(in_range)), as_of), dates=(start, end))
     add_new_tickers(wh, rebuilt, as_of)
-    wh.write_fact(fact_rows(ohlcv_bars(rebuilt), wh.dim(), as_of))
+    wh.write_fact(fact_rows(ohlcv_bars(rebuilt), wh.dim(), as_of), dates=(start, end))
     # Bars may have gone, so the last ones are looked up anew.
     wh.write_newest_bars(wh.fact())
     wh.commit()
     lo, hi = (int(d.replace("-", "")) for d in (start, end))
     return wh.fact().where(F.col("date_sk").between(lo, hi)).select(*BAR_COLUMNS)
+
+
+# ------------------------------------------------------------------ corrections
+
+
+def withdraw_feed(wh: Warehouse, data_source: str, start: str, end: str, as_of) -> DataFrame:
+    """Take a feed's quotes of market-local dates start..end out of silver and the fact, and let the quotes
+    they had replaced count again.  Bronze keeps its rows; the withdrawal is recorded, so that later loads
+    and rebuilds leave them out too.  Returns the bars that are gone or differ, with both sides."""
+    lo, hi = (int(d.replace("-", "")) for d in (start, end))
+    before = wh.fact().where(F.col("date_sk").between(lo, hi))
+    withdrawal = wh.spark.createDataFrame([(data_source, start, end)], "data_source string, first string, last string").select(
+        "data_source", F.to_date("first").alias("first_date"), F.to_date("last").alias("last_date")
+    )
+    if wh.tables.has("withdrawals"):
+        withdrawal = withdrawal.union(wh.tables.read("withdrawals")).distinct()
+    wh.tables.write("withdrawals", withdrawal.coalesce(1))
+    return changed_bars(before, backfill(wh, wh.bronze(), start, end, as_of))
+
+
+def repair_missed_quotes(wh: Warehouse, staging: DataFrame, mark, as_of) -> DataFrame:
+    """Load the valid staging quotes up to the load `mark` that silver lacks, and rebuild their bars.  The
+    mark stays as it is.  Returns each bar that gained quotes, how many, and its close and volume before
+    and after."""
+    skipped = staging_as_bronze(staging.where(F.col("time") <= F.lit(mark).cast("timestamp")))
+    lacking = wh.counted(valid_bronze(skipped)).join(wh.silver().select(*SILVER_KEY), SILVER_KEY, "left_anti")
+    # Repeating a repair that failed before its commit overwrites these rows.
+    path = f"{wh.appended_bronze_path}/load_id=missed-{wh.tables.number}"
+    lacking.select(*BRONZE_COLUMNS).write.mode("overwrite").parquet(path)
+    missed, before = wh.spark.read.schema(lacking.select(*BRONZE_COLUMNS).schema).parquet(path), wh.fact()
+    minute = F.date_trunc("minute", F.col("event_time"))
+    added = missed.groupBy("ticker", minute.alias("bucket_minute"), date_key(minute).alias("date_sk")).agg(F.count_distinct("event_time").alias("added_quotes"))
+    apply_bronze_rows(wh, missed, as_of)
+    wh.commit()
+    # The date in the key lets the fact's scan skip all dates without missed quotes.
+    bar = ["ticker", "bucket_minute", "date_sk"]
+    sides = [fact.select(*bar, F.col("close_price").alias(f"{side}_close"), F.col("volume").alias(f"{side}_volume")) for fact, side in ((before, "old"), (wh.fact(), "new"))]
+    repaired = added.join(sides[0], bar, "left").join(sides[1], bar, "left")
+    return repaired.select("ticker", "bucket_minute", "added_quotes", "old_close", "new_close", "old_volume", "new_volume")
+
+
+def rekey_fact(wh: Warehouse, changes: DataFrame) -> DataFrame:
+    """Apply listing changes to the ticker dimension and tie every bar to the listing in force at its time.
+    Returns the bars with that listing.  Running it again changes nothing."""
+    wh.write_dim(scd2_dim_ticker(wh.dim(), changes))
+    wh.write_fact(with_version_key(wh.fact().drop("ticker_sk"), wh.dim()), replace=True)
+    wh.commit()
+    listings = wh.dim().select("ticker_sk", "exchange", "sector", "industry")
+    return wh.fact().select("ticker", "bucket_minute", "ticker_sk").join(listings, "ticker_sk", "left").select("ticker", "bucket_minute", *listings.columns)

@@ -125,18 +125,22 @@ def classify(envelopes: DataFrame, as_of) -> DataFrame:
     return decode_quotes(envelopes).withColumn("reason", reject_reason(as_of))
 
 
+def event_time(as_of) -> Column:
+    """The event time of a decoded message: its wire ingest time, or `as_of` where that is blank."""
+    return F.when(_blank(F.col("ingest_time")), ts_lit(as_of)).otherwise(parse_wire_time(F.col("ingest_time")))
+
+
 def to_staging(classified: DataFrame, as_of) -> DataFrame:
     """Accepted messages as staging rows: defaults filled, wire ingest time as the event time,
     numbers rounded half-up to staging's decimals, and `as_of` as the insert time."""
     as_of_ts = ts_lit(as_of)
     accepted = classified.where(F.col("reason").isNull())
-    wire_time = F.when(_blank(F.col("ingest_time")), as_of_ts).otherwise(parse_wire_time(F.col("ingest_time")))
     quote_time = F.when(
         _blank(F.col("quote_time")), F.date_format(local_time(as_of_ts, MARKET_UTC_OFFSET), "HH:mm:ss")
     ).otherwise(F.col("quote_time"))
     source = F.when(_blank(F.col("data_source")), F.lit(STAGING_DEFAULT_SOURCE)).otherwise(F.col("data_source"))
     return accepted.select(
-        wire_time.alias("time"),
+        event_time(as_of).alias("time"),
         "ticker",
         to_price(F.col("price")).alias("price"),
         F.col("volume").cast("bigint").alias("volume"),

@@ -11,6 +11,7 @@ TABLES = (
     "bronze_quotes",
     "quote_envelopes",
     "provider_quotes",
+    "provider_calls",
     "ticker_dim",
     "ticker_changes",
     "watchlist_lines",
