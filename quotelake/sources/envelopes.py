@@ -82,7 +82,11 @@ def decode_quotes(envelopes: DataFrame) -> DataFrame:
         mistyped = mistyped | wrong
         fields.append(F.when(~wrong, F.col(f"_wire.{f}")).alias(f))
     malformed = ~F.col("_is_object") | F.col("_wire").isNull() | F.col(f"_wire.{_CORRUPT}").isNotNull() | mistyped
-    return decoded.select("*", *fields, malformed.alias("_malformed")).drop("_wire", "_parsed")
+    # A filter on plain columns would move below them and decode each message again for every field it
+    # names; exploded rows are decoded once.
+    message = F.explode(F.array(F.struct("_is_object", *fields, malformed.alias("_malformed"))))
+    kept = [c for c in decoded.columns if c not in ("_parsed", "_is_object", "_wire")]
+    return decoded.select(*[F.col(f"`{c}`") for c in kept], message.alias("_message")).select(*[F.col(f"`{c}`") for c in kept], "_message.*")
 
 
 def _blank(c: Column) -> Column:

@@ -10,6 +10,8 @@ import re
 import pytest
 
 from quotelake.plans import jobs
+from quotelake.sources import envelopes
+from quotelake.sources.tables import load
 
 # Jobs whose plans are read without running them (those that write tables run eagerly).
 READ_ONLY_JOBS = [
@@ -92,3 +94,10 @@ def test_boards_read_only_the_last_bars(spark, sf0001):
     for job in (jobs.realtime_quotes, jobs.top_performers, jobs.ranked_movers, jobs.market_summary, jobs.sector_breadth):
         plan = plan_of(job(spark, sf0001))
         assert "newest_bars" in plan and "bronze_quotes" not in plan
+
+
+def test_filters_on_decoded_fields_do_not_decode_again(spark, sf0001):
+    rejected = envelopes.to_rejects(envelopes.classify(load(spark, sf0001, "quote_envelopes"), jobs.PROCESSING_AS_OF))
+    for df in (envelopes.replay_payloads(load(spark, sf0001, "bronze_quotes")), rejected):
+        conditions = re.findall(r"Condition ?: .*", plan_of(df))
+        assert conditions and not re.search("json|variant", " ".join(conditions), re.IGNORECASE)
