@@ -55,11 +55,12 @@ def best_fit(counts: dict[int, int], capacity: int) -> Plan:
     return [x for fills in rooms.values() for x in fills]
 
 
-def fillings(counts: dict[int, int], room: int) -> Iterator[tuple[int, ...] | None]:
+def fillings(counts: dict[int, int], room: int, placed: int = 0) -> Iterator[tuple[int, ...] | None]:
     """All undominated ways to fill `room`, and None after each step that finds none, so that the
     caller can bound the steps.  A filling is dominated if a piece of it can be exchanged for a longer
-    one that still fits, or if one more piece fits."""
-    lengths = sorted((x for x, n in counts.items() if n and x <= room), reverse=True)
+    one that still fits, or if one more piece fits.  One piece of length `placed` is no longer there.
+    `counts` may change between two steps if it is as before at each."""
+    lengths = sorted((x for x, n in counts.items() if n > (x == placed) and x <= room), reverse=True)
     stack: list[tuple[int, int, tuple[int, ...]]] = [(0, room, ())]
     while stack:
         at, left, chosen = stack.pop()
@@ -67,22 +68,22 @@ def fillings(counts: dict[int, int], room: int) -> Iterator[tuple[int, ...] | No
             at += 1
         if at == len(lengths):
             spare = counts.copy()
-            for x in chosen:
+            for x in (placed, *chosen) if placed else chosen:
                 spare[x] -= 1
             dominated = any(n and any(x < y <= x + left for x in (0, *chosen)) for y, n in spare.items())
             yield None if dominated else chosen
             continue
         length = lengths[at]
         stack.append((at + 1, left, chosen))
-        if chosen.count(length) < counts[length]:
+        if chosen.count(length) < counts[length] - (length == placed):
             stack.append((at, left - length, (*chosen, length)))
         yield None
 
 
-def tight_fillings(counts: dict[int, int], room: int, limit: int) -> list[tuple[int, ...]]:
+def tight_fillings(counts: dict[int, int], room: int, limit: int, placed: int = 0) -> list[tuple[int, ...]]:
     """The first `limit` fillings, or those up to one without waste, least waste first."""
     found: list[tuple[int, ...]] = []
-    for chosen in islice(fillings(counts, room), 50 * limit):
+    for chosen in islice(fillings(counts, room, placed), 50 * limit):
         if chosen is not None:
             found.append(chosen)
             if len(found) == limit or sum(chosen) == room:
@@ -90,15 +91,18 @@ def tight_fillings(counts: dict[int, int], room: int, limit: int) -> list[tuple[
     return sorted(found, key=lambda x: (room - sum(x), len(x)))
 
 
-def _without(counts: dict[int, int], fill: tuple[int, ...], times: int) -> dict[int, int]:
-    need = Counter(fill)
-    return {x: n - need[x] * times for x, n in counts.items() if n > need[x] * times}
+def _take(counts: dict[int, int], fill: tuple[int, ...], times: int) -> None:
+    """Take the pieces of `times` sequences out of `counts`, or put them back if `times` is negative."""
+    for x in fill:
+        counts[x] = counts.get(x, 0) - times
+        if not counts[x]:
+            del counts[x]
 
 
 def _uses(counts: dict[int, int], capacity: int) -> Iterator[tuple[tuple[int, ...], int] | None]:
     """Every filling around the longest piece, with every number of sequences that can have it."""
     longest = max(counts)
-    for chosen in fillings(counts | {longest: counts[longest] - 1}, capacity - longest):
+    for chosen in fillings(counts, capacity - longest, longest):
         if chosen is None:
             yield None
             continue
@@ -120,39 +124,45 @@ def bin_completion(counts: dict[int, int], capacity: int, steps: int = SEARCH_ST
     size = sum(n for _, n in best)
     total = sum(x * n for x, n in counts.items())
     lower = -(-total // capacity)
-    # What was left before a step, the waste after it, the steps before it as a chain, and the step.
-    stack: list[tuple[dict[int, int], int, tuple | None, tuple | None]] = [(counts, 0, None, None)]
+    # Both searches keep one record of what is left and put pieces back when they go back, since a copy
+    # for each step would take much memory.  First: the number of steps before a step, the waste after
+    # it, and the step.
+    left, taken = counts.copy(), []
+    stack: list[tuple[int, int, tuple | None]] = [(0, 0, None)]
     quick_steps = steps
     while stack and size > lower and quick_steps > 0:
-        left, waste, chain, step = stack.pop()
+        depth, waste, step = stack.pop()
         quick_steps -= 1
         if waste > (size - 1) * capacity - total:
             continue
+        while len(taken) > depth:
+            fill, times = taken.pop()
+            _take(left, fill, -times)
         if step:
-            left, chain = _without(left, *step), (chain, step)
+            _take(left, *step)
+            taken.append(step)
         if not left:
-            best = []
-            while chain:
-                chain, step = chain
-                best.insert(0, step)
+            best = taken.copy()
             size = sum(n for _, n in best)
             continue
         longest = max(left)
-        rest = left | {longest: left[longest] - 1}
-        for chosen in reversed(tight_fillings(rest, capacity - longest, 8) or [()]):
+        for chosen in reversed(tight_fillings(left, capacity - longest, 8, longest) or [()]):
             fill = (longest, *chosen)
             times = min(left[x] // n for x, n in Counter(fill).items())
-            stack.append((left, waste + times * (capacity - sum(fill)), chain, (fill, times)))
+            stack.append((len(taken), waste + times * (capacity - sum(fill)), (fill, times)))
 
-    # The path to the plan in hand: what is left, the waste so far, the next uses, and the last one.
-    path = [(counts, 0, _uses(counts, capacity), None)] if size > lower else []
+    # The path to the plan in hand: the waste so far, the next uses, and the last one.
+    left = counts.copy()
+    path = [(0, _uses(left, capacity), None)] if size > lower else []
     while path and size > lower and steps > 0:
         steps -= 1
-        left, waste, uses, _ = path[-1]
+        waste, uses, last = path[-1]
         try:
             use = next(uses)
         except StopIteration:
             path.pop()
+            if last:
+                _take(left, last[0], -last[1])
             continue
         if use is None:
             continue
@@ -160,12 +170,13 @@ def bin_completion(counts: dict[int, int], capacity: int, steps: int = SEARCH_ST
         waste += times * (capacity - sum(fill))
         if waste > (size - 1) * capacity - total:
             continue
-        after = _without(left, fill, times)
-        if after:
-            path.append((after, waste, _uses(after, capacity), use))
+        _take(left, fill, times)
+        if left:
+            path.append((waste, _uses(left, capacity), use))
         else:
             best = [*(x for *_, x in path[1:]), use]
             size = sum(n for _, n in best)
+            _take(left, fill, -times)
     return best
 
 

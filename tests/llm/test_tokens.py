@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -97,3 +98,14 @@ def test_search_beats_best_fit():
 def test_search_covers_all_plans():
     # Three full sequences exist, 4+3+3 twice and 3+3+2+2, but no tight filling used as often as it fits leads there.
     assert sum(n for _, n in bin_completion({4: 2, 3: 6, 2: 2}, 10)) == 3
+
+
+def test_plan_search_keeps_no_copy_of_the_lengths_for_each_step():
+    counts = {length: 1 for length in range(334, 1000)}
+    tracemalloc.start()
+    try:
+        plan = bin_completion(counts, 1000, steps=600)
+        assert tracemalloc.get_traced_memory()[1] < 10_000_000
+    finally:
+        tracemalloc.stop()
+    assert sorted(x for fill, times in plan for x in fill * times) == sorted(counts)
