@@ -97,6 +97,8 @@ def test_board_from_the_topic_is_the_same_however_it_is_read(spark, sf0001, scra
     # A load that is repeated finds nothing new.
     wh = warehouse.Warehouse(spark, f"{scratch}/run/warehouse")
     assert serving.load_staged_batches(wh, f"{scratch}/run/staging", as_of) == 0
+    # The history is built once, after the loads of the first run.
+    assert not warehouse.Warehouse(spark, wh.root, snapshot=1).tables.has("silver")
 
 
 def test_warehouse_freshness_equals_plain_lookup(spark, sf001):
