@@ -137,6 +137,71 @@ def test_rerun_of_an_uncommitted_load_changes_nothing(spark, caught_up):
     assert (wh.bronze().count(), wh.silver().count(), wh.fact().count()) == before
 
 
+def test_catch_up_leaves_every_round_as_a_single_load_would(spark, sf0001, scratch):
+    """All rounds are written together, yet each can be read, and gone on from, with its own mark."""
+    as_of, bronze = jobs.SYNC_AS_OF, f"{scratch}/bronze"
+    staging = load(spark, sf0001, "staging_quotes").where("time between '2026-05-07 06:00' and '2026-05-08 03:00'")
+    # Later corrections of the same quotes, made up for the test.
+    corrected = staging.withColumn("ingest_time", F.expr("ingest_time + interval 3 hours")).withColumn("price", (F.col("price") + 1).cast("decimal(18,4)"))
+    staging.unionByName(corrected).coalesce(1).write.parquet(f"{scratch}/staging")
+    staging = spark.read.parquet(f"{scratch}/staging")
+    load(spark, sf0001, "bronze_quotes").where("event_time > '2026-05-07 06:00'").coalesce(1).write.parquet(bronze)
+    dim = load(spark, sf0001, "ticker_dim").where("ticker_sk % 3 = 0")
+    wh = warehouse.create_warehouse(spark, bronze, dim, load(spark, sf0001, "load_state"), as_of, root=f"{scratch}/wh")
+    start, tables = wh.tables.number, sorted(["silver", "fact_quote_1m", "newest_bars", "dim_ticker", "load_state", "dim_date"])
+    pending = staging.where("coalesce(ingest_time, timestamp '2026-05-12 02:00') > '2026-05-07 08:00'").count()
+    limit = pending // 3 + 1
+    rounds = warehouse.catch_up(wh, staging, as_of, limit)
+    assert len(rounds) == 3 and sum(r["extracted"] for r in rounds) == pending
+    assert len({version for version, _ in wh.tables.parts["silver"].values()}) <= 2
+    landed = wh.bronze().count()
+
+    def seen(at):
+        assert sorted(at.tables.parts) == sorted(tables)
+        frames = {t: at.tables.read(t).toPandas() for t in tables}
+        assert {t: len(f) for t, f in frames.items()} == {t: at.tables.rows(t) for t in tables}
+        return {t: f[sorted(f.columns)] for t, f in frames.items()}
+
+    after = [seen(warehouse.Warehouse(spark, wh.root, bronze, start + i)) for i in (1, 2, 3)]
+    # One load after the second round, then each load from the start.
+    for first in (2, 0):
+        single = warehouse.Warehouse(spark, wh.root, bronze, start + first)
+        for expected, tables_then in list(zip(rounds, after))[first:]:
+            got = warehouse.sync_increment(single, staging, as_of, limit)
+            assert (got["extracted"], got["watermark"]) == (expected["extracted"], expected["watermark"])
+            for name, frame in seen(single).items():
+                assert_frames_match(frame, tables_then[name])
+        assert single.bronze().count() == landed
+
+
+def test_steps_written_together_are_snapshots(spark, scratch):
+    tables = snapshots.Snapshots(spark, scratch)
+    row = f"part int, v int, {snapshots.SINCE} int, {snapshots.UNTIL} int"
+    tables.write("t", spark.createDataFrame([], "part int, v int"), ("part",))
+    tables.commit()
+    tables.write_steps("t", spark.createDataFrame([(1, 10, 1, 3), (1, 11, 3, None), (2, 20, 2, None)], row), ("part",))
+    assert tables.rows("t") == 0 and tables.commit_steps(3) == 4
+    tables.write("t", spark.createDataFrame([(2, 21)], "part int, v int"), ("part",))
+    tables.commit()
+    for number, expected in enumerate([[], [10], [10, 20], [11, 20], [11, 21]], 1):
+        then = snapshots.Snapshots(spark, scratch, number)
+        assert sorted(r["v"] for r in then.read("t").collect()) == expected and then.rows("t") == len(expected)
+
+
+def test_increments_are_cut_across_ranges_and_ties(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "CURSORS_PER_TASK", 7)
+    seconds = [1, 2, 2, 2, 3, 4, 5, 5, 6, 7, 8, 8, 8, 8, 8, 9, 10, 11, 12, 12, 13]
+    at = [dt.datetime(2024, 1, 2, 3, 0, s) for s in seconds]
+    for limit in (1, 2, 3, 5, 21, 50):
+        rounds = warehouse.load_rounds(spark.createDataFrame([(t,) for t in at], "cursor timestamp"), limit)
+        expected, left = [], at
+        while left:
+            cut = left[:limit][-1]
+            expected.append((cut, sum(t <= cut for t in left)))
+            left = [t for t in left if t > cut]
+        assert [(r["watermark"], r["extracted"]) for r in rounds] == expected
+
+
 def test_merging_the_same_rows_twice_equals_once(spark, sf001, scratch):
     bronze = load(spark, sf001, "bronze_quotes")
     late = bronze.where(F.col("ingest_time") >= F.lit("2026-05-01").cast("timestamp"))
